@@ -1,0 +1,37 @@
+"""ASCII folding executed in Python workers.
+
+This module imports only the standard library and pandas, and is shipped to
+the workers by value, so executors do not need the package installed.
+"""
+
+from __future__ import annotations
+
+import unicodedata
+
+
+def fold_text(value):
+    """NFKD-decompose ``value`` and drop every non-ASCII character."""
+    if value is None:
+        return None
+    return unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode("ascii")
+
+
+def fold_series(series):
+    return series.map(fold_text, na_action="ignore")
+
+
+_UDF = None
+
+
+def fold_udf():
+    """The folding pandas UDF, created once per process."""
+    global _UDF
+    if _UDF is None:
+        from pyspark import cloudpickle
+        from pyspark.sql import functions as F
+        from pyspark.sql import types as T
+        import sys
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+        _UDF = F.pandas_udf(fold_series, T.StringType())
+    return _UDF
