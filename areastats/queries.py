@@ -9,11 +9,13 @@ whole jobs also write their outputs under the session's output folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from areastats.plans import census, checks, jobs, reports
 from areastats.plans import model as m
 from areastats.plans.rules import DEFAULT_RULES, first_flag_rules
 from areastats.session import output_dir
+from areastats.sources import landing
 from areastats.sources.tables import read_inputs, read_table
 
 
@@ -201,3 +203,58 @@ def registry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model, audits and reports, each written once; (output, rows) per output."""
     return jobs.area_analysis_run(spark, read_inputs(spark, data_dir), output_dir(spark, "run"))
+
+
+# ---------------------------------------------------------------- landed files
+
+
+def _landed_workbooks(spark: SparkSession, data_dir: str, where, name: str) -> DataFrame:
+    files = read_table(spark, data_dir, "raw_files").where(where)
+    return landing.land(landing.decode_workbooks(files), output_dir(spark, "landing", name))
+
+
+def ingest_library_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed library records parsed from the landed CSV files, with file and record position."""
+    files = read_table(spark, data_dir, "raw_files").where(F.col("path").endswith(".csv"))
+    landed = landing.land(landing.parse_library_files(files), output_dir(spark, "landing", "library_csv"))
+    return landing.library_records(landed)
+
+
+def library_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Library CSV records set aside because their field count differs from the header."""
+    files = read_table(spark, data_dir, "raw_files").where(F.col("path").endswith(".csv"))
+    landed = landing.land(landing.parse_library_files(files), output_dir(spark, "landing", "library_csv"))
+    return landing.library_quarantine(landed)
+
+
+def ingest_census_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed workbook decoded to one row of cell texts per non-empty sheet row."""
+    landed = _landed_workbooks(spark, data_dir, landing.is_workbook(), "workbook_cells")
+    return landing.decoded_cells(landed)
+
+
+def workbook_decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed workbooks that could not be decoded, with the error."""
+    landed = _landed_workbooks(spark, data_dir, landing.is_workbook(), "workbook_cells")
+    return landing.decode_failures(landed)
+
+
+def census_cells_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded census workbooks as (file, row_no, label, value)."""
+    landed = _landed_workbooks(
+        spark, data_dir, landing.is_workbook() & F.col("path").contains("/poblacion/"), "census_workbook_cells"
+    )
+    return landing.census_cells_from_workbooks(landing.decoded_cells(landed))
+
+
+def population_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed census workbooks to one population row per department section."""
+    return m.build_population(census_cells_from_workbooks(spark, data_dir))
+
+
+def ingest_school_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed school records read from the landed registry workbooks."""
+    landed = _landed_workbooks(spark, data_dir, F.col("path").contains("/establecimientos/"), "school_workbook_cells")
+    records, quarantine = landing.school_records(landing.decoded_cells(landed))
+    landing.land(quarantine, output_dir(spark, "landing", "school_workbook_quarantine"))
+    return landing.land(records, output_dir(spark, "landing", "school_records"))
