@@ -37,34 +37,48 @@ def assign_sections(
     order_by: str = "row_no",
     offset_col: str = "offset",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    track: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Give each row the payload of the nearest marker at or above it.
 
     Adds ``marker_row_no`` (the marker's ``order_by`` value), one column per
     ``payload`` entry (evaluated on the marker row) and ``offset_col``, the
-    distance from the marker (0 on the marker itself).  Rows above the first
-    marker of their partition are dropped.
+    distance from the marker (0 on the marker itself).  For each ``track``
+    entry it also adds a column with the ``order_by`` value of the latest
+    earlier row of the partition for which that condition holds (NULL if
+    none).  Rows above the first marker of their partition are dropped.
+
+    One window pass over (partition, bucket) does all of it; earlier buckets
+    contribute through a table with one row per bucket.
     """
     parts = list(partition_by)
     names = list(payload)
-    marker = F.struct(F.col(order_by).alias(MARKER_ROW), *[payload[n].alias(n) for n in names])
-    tagged = df.withColumn(_B, F.floor(F.col(order_by) / F.lit(bucket_width)).cast("long")).withColumn(
+    track = dict(track or {})
+    order = F.col(order_by)
+    marker = F.struct(order.alias(MARKER_ROW), *[payload[n].alias(n) for n in names])
+    tagged = df.withColumn(_B, F.floor(order / F.lit(bucket_width)).cast("long")).withColumn(
         "__sec_marker", F.when(is_marker, marker)
     )
-
-    in_bucket = (
-        Window.partitionBy(*parts, _B)
-        .orderBy(F.col(order_by))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for name, cond in track.items():
+        tagged = tagged.withColumn("__hit_" + name, F.when(F.coalesce(cond, F.lit(False)), order))
+
+    upto_here = Window.partitionBy(*parts, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_here = Window.partitionBy(*parts, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    tagged = tagged.withColumn(_LOCAL, F.last("__sec_marker", ignorenulls=True).over(upto_here))
+    for name in track:
+        tagged = tagged.withColumn("__local_" + name, F.max("__hit_" + name).over(before_here))
+
+    # One row per bucket: its last marker and latest tracked rows, then the same over all earlier buckets.
+    per_bucket = tagged.groupBy(*parts, _B).agg(
+        F.max("__sec_marker").alias(_LAST), *[F.max("__hit_" + n).alias("__last_" + n) for n in track]
     )
-    tagged = tagged.withColumn(_LOCAL, F.last("__sec_marker", ignorenulls=True).over(in_bucket))
-
-    # One row per bucket: its last marker (if any), then the last marker of all earlier buckets.
-    per_bucket = tagged.groupBy(*parts, _B).agg(F.max("__sec_marker").alias(_LAST))
-    earlier = (
-        Window.partitionBy(*parts).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*parts).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(
+        *parts,
+        _B,
+        F.last(_LAST, ignorenulls=True).over(earlier).alias(_CARRY),
+        *[F.max("__last_" + n).over(earlier).alias("__carry_" + n) for n in track],
     )
-    carry = per_bucket.select(*parts, _B, F.last(_LAST, ignorenulls=True).over(earlier).alias(_CARRY))
 
     section = F.coalesce(F.col(_LOCAL), F.col(_CARRY))
     out = (
@@ -75,42 +89,64 @@ def assign_sections(
             *df.columns,
             F.col("__sec." + MARKER_ROW).alias(MARKER_ROW),
             *[F.col("__sec." + n).alias(n) for n in names],
-            (F.col(order_by) - F.col("__sec." + MARKER_ROW)).alias(offset_col),
+            (order - F.col("__sec." + MARKER_ROW)).alias(offset_col),
+            *[F.coalesce(F.col("__local_" + n), F.col("__carry_" + n)).alias(n) for n in track],
         )
     )
     return out
 
 
+def section_part(
+    offset_col: str,
+    is_footer: Column,
+    previous_footer_like: str,
+    first_detail_offset: int = 3,
+) -> Column:
+    """Where a section-tagged row stands: 'head', 'detail', 'footer' or 'after'.
+
+    The footer is the first row at offset ``first_detail_offset`` or more for
+    which ``is_footer`` holds; ``previous_footer_like`` is the tracked order
+    value of the latest earlier row for which it holds.  Rows at or past the
+    first detail offset and before the footer are details; rows after the
+    footer belong to no part of the section's body.
+    """
+    offset = F.col(offset_col)
+    previous = F.col(previous_footer_like)
+    first_body_row = F.col(MARKER_ROW) + F.lit(first_detail_offset)
+    before_footer = previous.isNull() | (previous < first_body_row)
+    footer_like = F.coalesce(is_footer, F.lit(False))
+    return (
+        F.when(offset < first_detail_offset, F.lit("head"))
+        .when(before_footer & footer_like, F.lit("footer"))
+        .when(before_footer, F.lit("detail"))
+        .otherwise(F.lit("after"))
+    )
+
+
 def split_section_footer(
-    sections: DataFrame,
-    section_keys: Sequence[str],
+    df: DataFrame,
+    is_marker: Column,
     is_footer: Column,
-    value_col: str = "value",
+    partition_by: Sequence[str] = ("file",),
     order_by: str = "row_no",
-    offset_col: str = "offset",
+    value_col: str = "value",
     first_detail_offset: int = 3,
 ) -> tuple[DataFrame, DataFrame]:
     """Separate each section's detail rows from its footer.
 
-    The footer is the first row at offset ``first_detail_offset`` or more for
-    which ``is_footer`` holds.  Returns ``(details, footers)``: the rows at or
-    past ``first_detail_offset`` that come before the footer (all of them when
+    Returns ``(details, footers)``: the rows at or past
+    ``first_detail_offset`` that come before the footer (all of them when
     there is none), and one row per section with ``footer_row_no`` and
-    ``footer_value`` (NULL when the section has no footer).  Rows after the
-    footer belong to neither.
+    ``footer_value`` (NULL when the section has no footer).
     """
-    keys = list(section_keys)
-    body = sections.where(F.col(offset_col) >= first_detail_offset)
-    candidate = F.when(is_footer, F.struct(F.col(order_by).alias("r"), F.col(value_col).alias("v")))
-    footers = body.groupBy(*keys).agg(F.min(candidate).alias("__footer")).select(
-        *keys,
-        F.col("__footer.r").alias("footer_row_no"),
-        F.col("__footer.v").alias("footer_value"),
-    )
-    details = (
-        body.join(footers.select(*keys, "footer_row_no"), keys, "left")
-        .where(F.col("footer_row_no").isNull() | (F.col(order_by) < F.col("footer_row_no")))
-        .drop("footer_row_no")
+    parts = list(partition_by)
+    sections = assign_sections(
+        df, is_marker, {}, partition_by=parts, order_by=order_by, track={"__prev_footer": is_footer}
+    ).withColumn("__part", section_part("offset", is_footer, "__prev_footer", first_detail_offset))
+    details = sections.where(F.col("__part") == "detail").drop("__part", "__prev_footer")
+    footer = F.when(F.col("__part") == "footer", F.struct(F.col(order_by).alias("r"), F.col(value_col).alias("v")))
+    footers = sections.groupBy(*parts, MARKER_ROW).agg(F.max(footer).alias("__f")).select(
+        *parts, MARKER_ROW, F.col("__f.r").alias("footer_row_no"), F.col("__f.v").alias("footer_value")
     )
     return details, footers
 

@@ -22,20 +22,13 @@ def census_sections(census_cells: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 def census_section_footers(census_cells: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per section: the printed total's row and value, and the number of detail rows before it."""
-    sections = m.census_sections(census_cells, rules)
-    details, footers = m.section_footers(sections, rules)
-    counts = details.groupBy("file", MARKER_ROW).agg(F.count(F.lit(1)).alias("detail_rows"))
-    markers = sections.where(F.col("offset") == 0).select("file", MARKER_ROW, F.col("section_code").alias("department_id"))
-    return (
-        markers.join(footers, ["file", MARKER_ROW], "left")
-        .join(counts, ["file", MARKER_ROW], "left")
-        .select(
-            "file",
-            "department_id",
-            "footer_row_no",
-            integer_or_null("footer_value").alias("printed_total"),
-            F.coalesce(F.col("detail_rows"), F.lit(0)).cast("long").alias("detail_rows"),
-        )
+    summary = m.section_summary(m.census_sections(census_cells, rules), rules)
+    return summary.select(
+        "file",
+        F.col("section_code").alias("department_id"),
+        "footer_row_no",
+        integer_or_null("footer_value").alias("printed_total"),
+        F.col("detail_rows").cast("long").alias("detail_rows"),
     )
 
 

@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 
 from areastats.functions.codes import parent_code, trailing_code
 from areastats.functions.text import ascii_fold, email_provider, integer_or_null, is_integer_text, year_prefix
-from areastats.operators.aggregates import banded_sums, first_per_key
+from areastats.operators.aggregates import first_per_key
 from areastats.operators.ids import assign_row_id
 from areastats.operators.relational import any_flag_set, flags_to_bridge, override_rows, reconcile_codes
-from areastats.operators.sections import MARKER_ROW, assign_sections, split_section_footer
+from areastats.operators.sections import MARKER_ROW, assign_sections, section_part
 from areastats.plans.rules import DEFAULT_RULES, Rules
 from areastats.sources.tables import Inputs
 
@@ -117,9 +117,17 @@ def is_marker(rules: Rules = DEFAULT_RULES, label: str = "label"):
     return F.coalesce(c.startswith(rules.marker_prefix) & c.rlike(rf"[0-9]{{{rules.code_width}}}$"), F.lit(False))
 
 
+FOOTER_TRACK = "previous_footer_like"
+
+
 def census_sections(census_cells: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every row at or below its file's first marker, tagged with its section and offset."""
-    return assign_sections(
+    """Every row at or below its file's first marker, tagged with its section, offset and part.
+
+    ``part`` is 'head' (marker, blank and caption rows), 'detail' (an age
+    row), 'footer' (the printed total) or 'after' (rows below the footer).
+    """
+    footer_like = ~is_integer_text("label")
+    sections = assign_sections(
         census_cells,
         is_marker(rules),
         {
@@ -129,17 +137,39 @@ def census_sections(census_cells: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
         partition_by=["file"],
         order_by="row_no",
         offset_col="offset",
+        bucket_width=rules.section_bucket_rows,
+        track={FOOTER_TRACK: footer_like},
     )
+    part = section_part("offset", footer_like, FOOTER_TRACK, rules.first_detail_offset)
+    return sections.withColumn("part", part).drop(FOOTER_TRACK)
 
 
-def section_footers(sections: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """Detail rows and per-section footers of tagged census rows."""
-    return split_section_footer(
-        sections,
-        ["file", MARKER_ROW],
-        ~is_integer_text("label"),
-        value_col="value",
-        first_detail_offset=rules.first_detail_offset,
+def section_summary(sections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per section: code, name, band sums, footer row and value, detail row count.
+
+    A single aggregation over the tagged rows; the footer is the one row
+    whose part is 'footer'.
+    """
+    detail = F.col("part") == "detail"
+    age = F.col("label").try_cast("long")
+    people = F.coalesce(integer_or_null("value"), F.lit(0))
+    footer = F.when(F.col("part") == "footer", F.struct(F.col("row_no").alias("r"), F.col("value").alias("v")))
+    return sections.groupBy("file", MARKER_ROW, "section_code", "section_name").agg(
+        *[
+            F.coalesce(F.sum(F.when(detail & age.between(lo, hi), people)), F.lit(0)).cast("long").alias(band)
+            for band, (lo, hi) in rules.bands.items()
+        ],
+        F.max(footer).alias("__footer"),
+        F.count_if(detail).alias("detail_rows"),
+    ).select(
+        "file",
+        MARKER_ROW,
+        "section_code",
+        "section_name",
+        *rules.bands,
+        F.col("__footer.r").alias("footer_row_no"),
+        F.col("__footer.v").alias("footer_value"),
+        "detail_rows",
     )
 
 
@@ -148,33 +178,14 @@ def build_population(census_cells: DataFrame, rules: Rules = DEFAULT_RULES, keep
 
     With ``keep_marker_row`` the marker's ``row_no`` is kept as ``marker_row_no``.
     """
-    sections = census_sections(census_cells, rules)
-    details, footers = section_footers(sections, rules)
-    people = details.select(
-        "file",
-        MARKER_ROW,
-        F.col("label").try_cast("long").alias("age"),
-        F.coalesce(integer_or_null("value"), F.lit(0)).alias("people"),
-    )
-    sums = banded_sums(people, ["file", MARKER_ROW], "age", "people", rules.bands)
-    markers = census_cells.where(is_marker(rules)).select(
+    summary = section_summary(census_sections(census_cells, rules), rules)
+    return summary.select(
         "file",
-        F.col("row_no").alias(MARKER_ROW),
-        trailing_code("label", rules.code_width).alias("department_id"),
-        F.col("value").alias("department"),
-    )
-    band_names = list(rules.bands)
-    return (
-        markers.join(sums, ["file", MARKER_ROW], "left")
-        .join(footers, ["file", MARKER_ROW], "left")
-        .select(
-            "file",
-            *([MARKER_ROW] if keep_marker_row else []),
-            "department_id",
-            "department",
-            *[F.coalesce(F.col(b), F.lit(0)).cast("long").alias(b) for b in band_names],
-            integer_or_null("footer_value").alias("pop_total"),
-        )
+        *([MARKER_ROW] if keep_marker_row else []),
+        F.col("section_code").alias("department_id"),
+        F.col("section_name").alias("department"),
+        *rules.bands,
+        integer_or_null("footer_value").alias("pop_total"),
     )
 
 

@@ -38,6 +38,8 @@ class Rules:
     marker_prefix: str = "AREA"
     code_width: int = 5
     first_detail_offset: int = 3
+    # Width, in report rows, of the slices a long report file is split into for section tagging.
+    section_bucket_rows: int = 1 << 20
     # The capital: a province of its own whose districts ("communes") carry codes 2001-2999,
     # summarised by one added department row.
     capital_code: int = 2000

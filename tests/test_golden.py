@@ -195,3 +195,15 @@ def test_section_order_does_not_move_populations(spark):
     cells = spark.createDataFrame([("r.xlsx", i, lbl, val) for i, (lbl, val) in enumerate(laid)], CENSUS_CELLS)
     population = {r.department_id: r.pop_total for r in m.build_population(cells).collect()}
     assert population == {2007: 100, 2014: 300, 6007: 500, 6014: 50, 94008: 200, 94015: 250}
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 5, 64])
+def test_population_does_not_depend_on_slicing(spark, inputs, bucket_rows):
+    from dataclasses import replace
+
+    from areastats.plans.rules import DEFAULT_RULES
+
+    sliced = replace(DEFAULT_RULES, section_bucket_rows=bucket_rows)
+    assert sorted(m.build_population(inputs.census_cells, sliced).collect()) == sorted(
+        m.build_population(inputs.census_cells).collect()
+    )

@@ -23,3 +23,19 @@ def test_matches_reference_sql_sf0001(spark, sf0001, name):
 def test_matches_reference_sql_odd(spark, odd, name):
     actual = getattr(queries, name)(spark, odd).collect()
     assert_same_rows(actual, duckdb_rows(odd, SQL[name]))
+
+
+@pytest.mark.parametrize("name", ["build_population", "census_section_footers"])
+def test_sliced_census_matches_reference_sql(spark, odd, name):
+    """Section tagging over small slices of each report gives the same result."""
+    from dataclasses import replace
+
+    from areastats.plans import census
+    from areastats.plans import model as m
+    from areastats.plans.rules import DEFAULT_RULES
+    from areastats.sources.tables import read_table
+
+    rules = replace(DEFAULT_RULES, section_bucket_rows=97)
+    cells = read_table(spark, odd, "census_cells")
+    df = m.build_population(cells, rules) if name == "build_population" else census.census_section_footers(cells, rules)
+    assert_same_rows(df.collect(), duckdb_rows(odd, SQL[name]))
