@@ -89,53 +89,50 @@ def group_median(df: DataFrame, keys: str | Sequence[str], col: str, alias: str
 
 
 def box_stats(df: DataFrame, keys: str | Sequence[str], col: str, whisker: float = 1.5) -> DataFrame:
-    """Box-plot statistics per group.
+    """Box-plot statistics per group of observations.
 
     Quartiles are linearly interpolated (``percentile``).  A whisker is the most
     extreme observed value within ``whisker`` IQRs of its quartile, held at the
     quartile when no value lies between them; values beyond the whiskers are
     outliers, listed ascending.  Output: keys, n, mean, q1, median, q3,
     whisker_low, whisker_high, outliers.
+
+    One aggregation: each group's values are gathered once, sorted, and the
+    whiskers and outliers are read from that array.  Meant for observations
+    that are themselves aggregates (one per department, say), so a group is
+    bounded by the size of a dimension, not of the facts.
     """
     keys = _cols(keys)
     v = F.col(col)
-    quartiles = df.groupBy(*keys).agg(
+    stats = df.where(v.isNotNull()).groupBy(*keys).agg(
         F.count(v).alias("n"),
         F.avg(v.cast("double")).alias("mean"),
         F.percentile(v, [0.25, 0.5, 0.75]).alias("__q"),
-    ).select(
+        F.array_sort(F.collect_list(v)).alias("__values"),
+    )
+    q1, q3 = F.col("__q")[0], F.col("__q")[2]
+    iqr = q3 - q1
+    low_fence = q1 - F.lit(whisker) * iqr
+    high_fence = q3 + F.lit(whisker) * iqr
+    values = F.col("__values")
+    whisker_low = F.least(F.array_min(F.filter(values, lambda x: x >= low_fence)).cast("double"), q1)
+    whisker_high = F.greatest(F.array_max(F.filter(values, lambda x: x <= high_fence)).cast("double"), q3)
+    with_whiskers = stats.select(
         *keys,
         "n",
         "mean",
-        F.col("__q")[0].alias("q1"),
+        q1.alias("q1"),
         F.col("__q")[1].alias("median"),
-        F.col("__q")[2].alias("q3"),
-    )
-    iqr = F.col("q3") - F.col("q1")
-    low_fence = F.col("q1") - F.lit(whisker) * iqr
-    high_fence = F.col("q3") + F.lit(whisker) * iqr
-    joined = df.where(v.isNotNull()).join(quartiles, keys)
-    whiskers = joined.groupBy(*keys).agg(
-        F.min(F.when(v >= low_fence, v)).alias("__lo"),
-        F.max(F.when(v <= high_fence, v)).alias("__hi"),
-        F.first("q1").alias("__q1"),
-        F.first("q3").alias("__q3"),
-    ).select(
-        *keys,
-        F.least(F.col("__lo").cast("double"), F.col("__q1")).alias("whisker_low"),
-        F.greatest(F.col("__hi").cast("double"), F.col("__q3")).alias("whisker_high"),
+        q3.alias("q3"),
+        whisker_low.alias("whisker_low"),
+        whisker_high.alias("whisker_high"),
+        "__values",
     )
-    outliers = (
-        joined.join(whiskers, keys)
-        .groupBy(*keys)
-        .agg(
-            F.sort_array(
-                F.collect_list(F.when((v < F.col("whisker_low")) | (v > F.col("whisker_high")), v))
-            ).alias("outliers")
-        )
+    outliers = F.filter(
+        values, lambda x: (x < F.col("whisker_low")) | (x > F.col("whisker_high"))
     )
-    return quartiles.join(whiskers, keys).join(outliers, keys).select(
-        *keys, "n", "mean", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
+    return with_whiskers.select(
+        *keys, "n", "mean", "q1", "median", "q3", "whisker_low", "whisker_high", outliers.alias("outliers")
     )
 
 

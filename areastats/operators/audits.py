@@ -72,7 +72,10 @@ def audit_name_mismatch(
     dim = dimension.select(F.col(key), F.col(dimension_name).alias("model_department"))
     joined = fact.select(*keep, key, F.col(fact_name).alias("registry_department")).join(dim, key, "inner")
     a, b = F.col("registry_department"), F.col("model_department")
-    if fold:
-        a, b = ascii_fold(a), ascii_fold(b)
     differs = F.coalesce(F.lower(a) != F.lower(b), F.lit(False))
-    return joined.where(differs).select(*keep, key, "registry_department", "model_department")
+    found = joined.where(differs)
+    if fold:
+        # Names equal ignoring case stay equal after folding, so only the rows that differ
+        # before folding go through the (Python) folding function.
+        found = found.where(F.coalesce(F.lower(ascii_fold(a)) != F.lower(ascii_fold(b)), F.lit(False)))
+    return found.select(*keep, key, "registry_department", "model_department")

@@ -56,20 +56,20 @@ def assign_sections(
     track = dict(track or {})
     order = F.col(order_by)
     marker = F.struct(order.alias(MARKER_ROW), *[payload[n].alias(n) for n in names])
-    tagged = df.withColumn(_B, F.floor(order / F.lit(bucket_width)).cast("long")).withColumn(
+    base = df.withColumn(_B, F.floor(order / F.lit(bucket_width)).cast("long")).withColumn(
         "__sec_marker", F.when(is_marker, marker)
     )
     for name, cond in track.items():
-        tagged = tagged.withColumn("__hit_" + name, F.when(F.coalesce(cond, F.lit(False)), order))
+        base = base.withColumn("__hit_" + name, F.when(F.coalesce(cond, F.lit(False)), order))
 
     upto_here = Window.partitionBy(*parts, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_here = Window.partitionBy(*parts, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    tagged = tagged.withColumn(_LOCAL, F.last("__sec_marker", ignorenulls=True).over(upto_here))
+    tagged = base.withColumn(_LOCAL, F.last("__sec_marker", ignorenulls=True).over(upto_here))
     for name in track:
         tagged = tagged.withColumn("__local_" + name, F.max("__hit_" + name).over(before_here))
 
     # One row per bucket: its last marker and latest tracked rows, then the same over all earlier buckets.
-    per_bucket = tagged.groupBy(*parts, _B).agg(
+    per_bucket = base.groupBy(*parts, _B).agg(
         F.max("__sec_marker").alias(_LAST), *[F.max("__hit_" + n).alias("__last_" + n) for n in track]
     )
     earlier = Window.partitionBy(*parts).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)

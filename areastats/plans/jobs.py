@@ -10,6 +10,7 @@ written tables.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,19 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(tables: Mapping[str, tuple[DataFrame, str]], parallel: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs; return each stored table by name.
+
+    Small tables leave most executor slots idle, so submitting their jobs
+    side by side shortens the wall time without changing any result.
+    """
+    if parallel <= 1 or len(tables) <= 1:
+        return {name: write_table(df, path) for name, (df, path) in tables.items()}
+    with ThreadPoolExecutor(max_workers=min(parallel, len(tables))) as pool:
+        futures = {name: pool.submit(write_table, df, path) for name, (df, path) in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _row_counts(spark: SparkSession, written: Mapping[str, str], name_col: str) -> DataFrame:
     """One row per written table: its name and stored row count."""
     parts = [
@@ -41,14 +55,16 @@ def _row_counts(spark: SparkSession, written: Mapping[str, str], name_col: str)
 def build_model_tables(
     spark: SparkSession, inputs: Inputs, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> tuple[DataFrame, Model]:
-    """Write the six model tables; return (table, rows) and the stored model."""
+    """Write the six model tables; return (table, rows) and the stored model.
+
+    The department dimension is written first; the other tables are
+    independent of each other and are written side by side.
+    """
     model = build_model(spark, inputs, rules)
-    written: dict[str, str] = {}
-    stored: dict[str, DataFrame] = {}
-    for name in ("provinces", "departments", "libraries", "schools", "levels", "school_levels"):
-        path = f"{out_dir}/{name}"
-        stored[name] = write_table(getattr(model, name), path)
-        written[name] = path
+    written = {name: f"{out_dir}/{name}" for name in Model.NAMES}
+    stored = {"departments": write_table(model.departments, written["departments"])}
+    rest = {name: (getattr(model, name), written[name]) for name in Model.NAMES if name != "departments"}
+    stored.update(write_tables(rest))
     return _row_counts(spark, written, "table"), Model(**stored)
 
 
@@ -68,11 +84,9 @@ def registry_quality_report(
 ) -> tuple[DataFrame, dict[str, str]]:
     """Write each check's findings and a summary of (check, findings); findings never fail the job."""
     model = model or build_model(spark, inputs, rules)
-    written: dict[str, str] = {}
-    for name, findings in registry_checks(inputs, model, rules).items():
-        path = f"{out_dir}/checks/{name}"
-        write_table(findings, path)
-        written[name] = path
+    found = registry_checks(inputs, model, rules)
+    written = {name: f"{out_dir}/checks/{name}" for name in found}
+    write_tables({name: (df, written[name]) for name, df in found.items()})
     summary = _row_counts(spark, written, "check").withColumnRenamed("rows", "findings")
     summary_path = f"{out_dir}/registry_quality_report"
     stored = write_table(summary, summary_path)
@@ -108,17 +122,26 @@ def area_analysis_run(
     _, audit_paths = registry_quality_report(spark, inputs, f"{out_dir}/audits", model, rules)
     written.update(audit_paths)
 
-    def put(name: str, df: DataFrame) -> DataFrame:
-        path = f"{out_dir}/reports/{name}"
-        written[name] = path
-        return write_table(df, path)
-
-    by_level = put("schools_by_level", reports.schools_by_level(model, rules))
-    put("libraries_since", reports.libraries_since(model, rules))
-    covered = put("coverage", reports.coverage(model, rules))
-    put("top_email_provider", reports.top_email_provider(model))
-    put("libraries_by_province", reports.libraries_by_province(model))
-    put("supply_vs_population", reports.supply_vs_population(by_level))
-    put("school_distribution", reports.school_distribution(model, rules))
-    put("rates_per_thousand", reports.rates_per_thousand(covered))
+    def path(name: str) -> str:
+        written[name] = f"{out_dir}/reports/{name}"
+        return written[name]
+
+    first = write_tables(
+        {
+            "schools_by_level": (reports.schools_by_level(model, rules), path("schools_by_level")),
+            "coverage": (reports.coverage(model, rules), path("coverage")),
+            "libraries_since": (reports.libraries_since(model, rules), path("libraries_since")),
+            "top_email_provider": (reports.top_email_provider(model), path("top_email_provider")),
+            "libraries_by_province": (reports.libraries_by_province(model), path("libraries_by_province")),
+            "school_distribution": (reports.school_distribution(model, rules), path("school_distribution")),
+        }
+    )
+    write_tables(
+        {
+            "supply_vs_population": (
+                reports.supply_vs_population(first["schools_by_level"]), path("supply_vs_population")
+            ),
+            "rates_per_thousand": (reports.rates_per_thousand(first["coverage"]), path("rates_per_thousand")),
+        }
+    )
     return _row_counts(spark, written, "output")

@@ -40,7 +40,7 @@ class Model:
     NAMES = ("provinces", "departments", "libraries", "schools", "levels", "school_levels")
 
     def __init__(self, **tables):
-        unknown = set(tables) - set(self.NAMES)
+        unknown = set(tables) - set(self.NAMES) - {"library_facts"}
         if unknown:
             raise TypeError(f"unknown model tables: {sorted(unknown)}")
         self._sources = tables
@@ -59,6 +59,11 @@ class Model:
     levels = property(lambda self: self._get("levels"))
     school_levels = property(lambda self: self._get("school_levels"))
 
+    @property
+    def library_facts(self) -> DataFrame:
+        """Library rows for counting: the libraries table, or the same rows without ids when given."""
+        return self._get("library_facts") if "library_facts" in self._sources else self.libraries
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self._get(name) for name in self.NAMES}
 
@@ -79,6 +84,16 @@ def build_libraries(library_registry: DataFrame) -> DataFrame:
     )
 
 
+def library_facts(library_registry: DataFrame) -> DataFrame:
+    """The library columns reports count by, one row per registry row, without the dense id."""
+    return library_registry.select(
+        "department_id",
+        "department",
+        email_provider("email").alias("email_provider"),
+        year_prefix("founded").alias("founded_year"),
+    )
+
+
 def build_provinces(library_registry: DataFrame) -> DataFrame:
     """First province name seen (smallest ``row_no``) for each non-NULL province code."""
     return first_per_key(library_registry, "province_id", "row_no", ["province"])
@@ -223,19 +238,52 @@ def build_departments(
     """
     spark = population.sparkSession
     recoded = reconcile_communes(population, schools, rules)
-    folded = recoded.select(
-        "department_id",
-        ascii_fold("department").alias("department"),
-        parent_code("department_id").alias("province_id"),
-        *POPULATION_COLUMNS,
-    )
     lo, hi = rules.capital_range
-    capital = folded.where(F.col("department_id").between(lo, hi)).agg(
+    code = F.col("department_id")
+    # Each section is kept as itself and, when it lies in the capital, also contributes to the
+    # capital row; one aggregation then yields both, so the census is processed once.
+    section_key = [c for c in ("file", MARKER_ROW, "source_code") if c in recoded.columns]
+    measures = [F.col(c).alias(c) for c in POPULATION_COLUMNS]
+    own = F.struct(
+        F.lit(False).alias("is_total"),
+        *[F.col(c).alias(c) for c in section_key],
+        code.alias("department_id"),
+        F.col("department").alias("department"),
+        *measures,
+    )
+    total = F.when(
+        F.coalesce(code.between(lo, hi), F.lit(False)),
+        F.struct(
+            F.lit(True).alias("is_total"),
+            *[F.lit(None).cast(recoded.schema[c].dataType).alias(c) for c in section_key],
+            F.lit(rules.capital_code).cast("long").alias("department_id"),
+            F.lit(rules.capital_department).alias("department"),
+            *measures,
+        ),
+    )
+    entries = recoded.select(F.explode(F.array_compact(F.array(own, total))).alias("e")).select("e.*")
+    key_schema = [T.StructField(c, recoded.schema[c].dataType) for c in section_key]
+    always_total = spark.createDataFrame(
+        [(True, *[None] * len(section_key), rules.capital_code, rules.capital_department, None, None, None, None)],
+        T.StructType(
+            [
+                T.StructField("is_total", T.BooleanType()),
+                *key_schema,
+                T.StructField("department_id", T.LongType()),
+                T.StructField("department", T.StringType()),
+                *[T.StructField(c, T.LongType()) for c in POPULATION_COLUMNS],
+            ]
+        ),
+    )
+    summed = entries.unionByName(always_total).groupBy("is_total", *section_key, "department_id", "department").agg(
         *[F.sum(c).cast("long").alias(c) for c in POPULATION_COLUMNS]
-    ).select(
-        F.lit(rules.capital_code).cast("long").alias("department_id"),
-        F.lit(rules.capital_department).alias("department"),
-        F.lit(rules.capital_province_id).cast("long").alias("province_id"),
+    )
+    folded = summed.select(
+        "department_id",
+        F.when(F.col("is_total"), F.col("department")).otherwise(ascii_fold("department")).alias("department"),
+        F.when(F.col("is_total"), F.lit(rules.capital_province_id).cast("long"))
+        .otherwise(parent_code("department_id"))
+        .alias("province_id"),
         *POPULATION_COLUMNS,
     )
     schema = T.StructType(
@@ -247,9 +295,9 @@ def build_departments(
         ]
     )
     extra = spark.createDataFrame(
-        [(code, name, prov, 0, 0, 0, 0) for code, name, prov in rules.extra_departments], schema
+        [(code_, name, prov, 0, 0, 0, 0) for code_, name, prov in rules.extra_departments], schema
     )
-    departments = folded.unionByName(capital).unionByName(extra)
+    departments = folded.unionByName(extra)
     patch_schema = T.StructType(
         [
             T.StructField("province_id", T.LongType()),
@@ -271,8 +319,11 @@ def build_model(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULE
     schools = build_schools(inputs.school_registry, rules)
     return Model(
         provinces=lambda: build_provinces(inputs.library_registry),
-        departments=lambda: build_departments(build_population(inputs.census_cells, rules), schools, rules),
+        departments=lambda: build_departments(
+            build_population(inputs.census_cells, rules, keep_marker_row=True), schools, rules
+        ),
         libraries=lambda: build_libraries(inputs.library_registry),
+        library_facts=lambda: library_facts(inputs.library_registry),
         schools=schools,
         levels=lambda: build_levels(spark, rules),
         school_levels=lambda: build_school_levels(inputs.school_registry, rules),

@@ -117,7 +117,7 @@ def supply_vs_population(by_level: DataFrame) -> DataFrame:
 def libraries_since(model: Model, rules: Rules = DEFAULT_RULES, year: int | None = None) -> DataFrame:
     """Per department not named like a commune, libraries founded in or after ``year``."""
     year = rules.founded_since if year is None else year
-    counts = _count_by(model.libraries.where(F.col("founded_year") >= year), F.col("department_id"), "libraries")
+    counts = _count_by(model.library_facts.where(F.col("founded_year") >= year), F.col("department_id"), "libraries")
     named_commune = F.coalesce(F.col("department").startswith(rules.commune_report_prefix), F.lit(False))
     departments = _with_province(model.departments.where(~named_commune), model.provinces)
     return (
@@ -130,7 +130,7 @@ def libraries_since(model: Model, rules: Rules = DEFAULT_RULES, year: int | None
 
 def top_email_provider(model: Model) -> DataFrame:
     """Per department, the e-mail provider held by the most library rows (ties: smallest)."""
-    top = most_frequent(model.libraries.where(F.col("department_id").isNotNull()), "department_id", "email_provider")
+    top = most_frequent(model.library_facts.where(F.col("department_id").isNotNull()), "department_id", "email_provider")
     return (
         _with_province(model.departments, model.provinces)
         .join(top, "department_id", "inner")
@@ -141,7 +141,7 @@ def top_email_provider(model: Model) -> DataFrame:
 
 def libraries_by_province(model: Model) -> DataFrame:
     """Library rows per province, reached through the library's department."""
-    counts = _count_by(model.libraries.where(F.col("department_id").isNotNull()), F.col("department_id"), "n")
+    counts = _count_by(model.library_facts.where(F.col("department_id").isNotNull()), F.col("department_id"), "n")
     return (
         _with_province(model.departments, model.provinces)
         .join(counts, "department_id", "inner")
@@ -166,29 +166,43 @@ def coverage(model: Model, rules: Rules = DEFAULT_RULES, capital_population: str
     code = F.col("department_id")
     area = F.when(code.between(lo, hi), F.lit(rules.capital_code).cast("long")).otherwise(code)
     schools = _distinct_schools_by(model.schools, area, "schools")
-    libraries = _count_by(model.libraries, area, "libraries")
+    libraries = _count_by(model.library_facts, area, "libraries")
 
-    in_capital = F.coalesce(code.between(lo, hi), F.lit(False))
-    departments = _with_province(model.departments.where(~in_capital), model.provinces).select(
-        "province", "department_id", "department", F.col("pop_total").alias("population")
-    )
+    # One pass over the departments: each row outside the capital stands for itself, each
+    # capital row counted for population contributes to the single capital row.
     first = lo + 1 if capital_population == "communes" else lo
-    capital = (
-        model.departments.where(code.between(first, hi))
+    own = F.when(
+        ~F.coalesce(code.between(lo, hi), F.lit(False)),
+        F.struct(F.lit(False).alias("is_total"), code.alias("department_id"), F.col("department").alias("department"),
+                 F.col("province_id").alias("province_id"), F.col("pop_total").alias("pop_total")),
+    )
+    total = F.when(
+        F.coalesce(code.between(first, hi), F.lit(False)),
+        F.struct(F.lit(True).alias("is_total"), F.lit(rules.capital_code).cast("long").alias("department_id"),
+                 F.lit(rules.capital_department).alias("department"), F.lit(None).cast("long").alias("province_id"),
+                 F.col("pop_total").alias("pop_total")),
+    )
+    spark = model.departments.sparkSession
+    always_total = spark.createDataFrame(
+        [(True, rules.capital_code, rules.capital_department, None, None)],
+        "is_total boolean, department_id bigint, department string, province_id bigint, pop_total bigint",
+    )
+    rows = (
+        model.departments.select(F.explode(F.array_compact(F.array(own, total))).alias("e"))
+        .select("e.*")
+        .unionByName(always_total)
+        .groupBy("is_total", "department_id", "department", "province_id")
         .agg(F.sum("pop_total").cast("long").alias("population"))
-        .select(
-            F.lit(rules.capital_province).alias("province"),
-            F.lit(rules.capital_code).cast("long").alias("department_id"),
-            F.lit(rules.capital_department).alias("department"),
-            "population",
-        )
     )
+    placed = rows.join(model.provinces.select("province_id", "province"), "province_id", "left").where(
+        F.col("is_total") | F.col("province").isNotNull()
+    )
+    province = F.when(F.col("is_total"), F.lit(rules.capital_province)).otherwise(F.col("province"))
     return (
-        departments.unionByName(capital)
+        placed.select(province.alias("province"), "department_id", "department", "population")
         .join(schools, "department_id", "left")
         .join(libraries, "department_id", "left")
-        .select("province", "department_id", "department", _zero("schools"), _zero("libraries"),
-                F.col("population").cast("long").alias("population"))
+        .select("province", "department_id", "department", _zero("schools"), _zero("libraries"), "population")
         .orderBy(F.col("schools").desc(), F.col("libraries").desc(), F.col("province").asc_nulls_last(),
                  F.col("department").asc_nulls_last(), "department_id")
     )
