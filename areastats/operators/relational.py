@@ -28,6 +28,15 @@ def column_range(df: DataFrame, start: str | int, stop: str | int | None = None)
     return df.select(*names[slice(start, stop)])
 
 
+def filter_compare(df: DataFrame, **conditions) -> DataFrame:
+    """Filter on equalities and closed ranges: ``col=value`` or ``col=(low, high)``; all must hold."""
+    cond = F.lit(True)
+    for name, value in conditions.items():
+        c = F.col(name)
+        cond = cond & (c.between(*value) if isinstance(value, tuple) else c == value)
+    return df.where(cond)
+
+
 def filter_any_flag(df: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Keep rows where at least one flag equals 1; a NULL flag counts as unset."""
     return df.where(any_flag_set(flags))

@@ -1,0 +1,51 @@
+"""Readers for registry files kept on shared storage, and small lookup tables.
+
+``scan_csv`` uses Spark's own CSV source: quoted fields with commas, doubled
+quotes and line breaks are read with ``multiLine``, the schema is declared, and
+missing-value tokens become NULL.  A multi-line CSV file is read whole by one
+task, so parallelism comes from the number of files.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from areastats.sources.delimited import MISSING_TOKENS
+
+
+def scan_csv(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    schema: T.StructType,
+    missing_tokens: Iterable[str] = MISSING_TOKENS,
+) -> DataFrame:
+    """Read headed CSV files with a declared schema; adds the source file path as ``path``."""
+    raw_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    df = (
+        spark.read.option("header", "true")
+        .option("multiLine", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .schema(raw_schema)
+        .csv(path)
+    )
+    tokens = sorted(set(missing_tokens) - {""})
+    columns = []
+    for field in schema.fields:
+        c = F.col(field.name)
+        text = F.when(c.isin(tokens) | (c == ""), F.lit(None).cast("string")).otherwise(c)
+        if isinstance(field.dataType, T.StringType):
+            columns.append(text.alias(field.name))
+        else:
+            columns.append(text.try_cast(field.dataType).alias(field.name))
+    return df.select(F.col("_metadata.file_path").alias("path"), *columns)
+
+
+def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
+    """A small constant lookup table (for example the school levels)."""
+    return spark.createDataFrame(list(rows), schema)
