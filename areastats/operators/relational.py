@@ -43,10 +43,17 @@ def filter_any_flag(df: DataFrame, flags: Sequence[str]) -> DataFrame:
 
 
 def any_flag_set(flags: Sequence[str]) -> Column:
-    cond = F.lit(False)
+    """At least one flag equals 1, for use in filters and ``when``.
+
+    Written as a plain disjunction of equalities (NULL where no flag is 1 and
+    some are NULL, which a filter treats as false) so that the Parquet scan
+    can evaluate it.
+    """
+    cond = None
     for flag in flags:
-        cond = cond | F.coalesce(F.col(flag) == 1, F.lit(False))
-    return cond
+        term = F.col(flag) == 1
+        cond = term if cond is None else cond | term
+    return cond if cond is not None else F.lit(False)
 
 
 def filter_pattern(df: DataFrame, col: str, pattern: str, kind: str = "like", negate: bool = False) -> DataFrame:

@@ -32,6 +32,24 @@ def census_section_footers(census_cells: DataFrame, rules: Rules = DEFAULT_RULES
     )
 
 
+def census_total_mismatch(census_cells: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Sections whose printed total is missing or differs from the sum of their age rows.
+
+    ``counted_total`` sums the people of every detail row (all ages, not only
+    the school bands); ``difference`` is printed minus counted.
+    """
+    summary = m.section_summary(m.census_sections(census_cells, rules), rules)
+    printed = integer_or_null("footer_value")
+    return summary.select(
+        "file",
+        F.col("section_code").alias("department_id"),
+        F.col("section_name").alias("department"),
+        printed.alias("printed_total"),
+        "counted_total",
+        (printed - F.col("counted_total")).alias("difference"),
+    ).where(F.col("printed_total").isNull() | (F.col("difference") != 0))
+
+
 def reconcile_commune_codes(population: DataFrame, schools: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Commune sections with the registry code they take, the candidate count and the outcome."""
     return (

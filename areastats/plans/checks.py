@@ -42,3 +42,24 @@ def library_name_mismatch(library_registry: DataFrame, departments: DataFrame, f
 def school_name_mismatch(schools: DataFrame, departments: DataFrame) -> DataFrame:
     """Cleaned school rows whose department name differs, ignoring case, from the conformed name."""
     return audit_name_mismatch(schools, departments, "department_id", "department", "department", keep=["school_id"])
+
+
+def unplaced_registry_rows(library_registry: DataFrame, schools: DataFrame, departments: DataFrame) -> DataFrame:
+    """Cleaned school rows and library rows whose department code is missing or unknown.
+
+    Reports count facts through the conformed departments, so these rows are
+    counted nowhere; listing them shows what the reconciliation still misses.
+    Output: source ('school' or 'library'), record_id (school_id or row_no),
+    department_id, department.
+    """
+    from pyspark.sql import functions as F
+
+    known = departments.select("department_id").distinct()
+    facts = schools.select(
+        F.lit("school").alias("source"), F.col("school_id").alias("record_id"), "department_id", "department"
+    ).unionByName(
+        library_registry.select(
+            F.lit("library").alias("source"), F.col("row_no").alias("record_id"), "department_id", "department"
+        )
+    )
+    return facts.join(known, "department_id", "left_anti").select("source", "record_id", "department_id", "department")

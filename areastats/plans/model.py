@@ -104,8 +104,7 @@ def build_provinces(library_registry: DataFrame) -> DataFrame:
 
 def kept_school_rows(school_registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Registry rows of regular schools that offer at least one level."""
-    regular = F.coalesce(F.col(rules.regular_flag) == 1, F.lit(False))
-    return school_registry.where(regular & any_flag_set(rules.any_level_flags))
+    return school_registry.where((F.col(rules.regular_flag) == 1) & any_flag_set(rules.any_level_flags))
 
 
 def build_schools(school_registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -176,6 +175,7 @@ def section_summary(sections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         ],
         F.max(footer).alias("__footer"),
         F.count_if(detail).alias("detail_rows"),
+        F.coalesce(F.sum(F.when(detail, people)), F.lit(0)).cast("long").alias("counted_total"),
     ).select(
         "file",
         MARKER_ROW,
@@ -185,6 +185,7 @@ def section_summary(sections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         F.col("__footer.r").alias("footer_row_no"),
         F.col("__footer.v").alias("footer_value"),
         "detail_rows",
+        "counted_total",
     )
 
 

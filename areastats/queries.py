@@ -76,6 +76,11 @@ def census_section_footers(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.census_section_footers(read_table(spark, data_dir, "census_cells"))
 
 
+def census_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Census sections whose printed total is missing or differs from the sum of their ages."""
+    return census.census_total_mismatch(read_table(spark, data_dir, "census_cells"))
+
+
 def reconcile_commune_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each of the capital's census communes was recoded to a registry code."""
     inputs = read_inputs(spark, data_dir)
@@ -126,6 +131,12 @@ def school_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.school_name_mismatch(model.schools, model.departments)
 
 
+def unplaced_registry_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """School and library rows whose department code matches no conformed department."""
+    model = _model(spark, data_dir)
+    return checks.unplaced_registry_rows(read_table(spark, data_dir, "library_registry"), model.schools, model.departments)
+
+
 # ---------------------------------------------------------------- reports
 
 
