@@ -207,3 +207,33 @@ def test_population_does_not_depend_on_slicing(spark, inputs, bucket_rows):
     assert sorted(m.build_population(inputs.census_cells, sliced).collect()) == sorted(
         m.build_population(inputs.census_cells).collect()
     )
+
+
+def test_attach_by_position_aligned(spark, inputs):
+    from areastats.plans import census
+
+    got = census.attach_population_by_position(inputs.census_cells, m.build_schools(inputs.school_registry)).collect()
+    got = sorted((r.ordinal, r.department_id, r.section_code, r.pop_total, r.names_agree) for r in got)
+    assert got == [
+        (0, 2101, 2007, 100, True),
+        (1, 2102, 2014, 300, True),
+        (2, 6007, 6007, 500, True),
+        (3, 6014, 6014, 50, True),
+        (4, 94008, 94008, 200, True),
+        (5, 94015, 94015, 250, True),
+    ]
+
+
+def test_attach_by_position_shifts_when_a_commune_has_no_school(spark, inputs):
+    """A commune without a matching school drops out of the list and every later population shifts."""
+    from pyspark.sql import functions as F
+
+    from areastats.plans import census
+
+    schools = m.build_schools(inputs.school_registry.where(F.col("department") != "Comuna 1"))
+    got = sorted(
+        (r.ordinal, r.department, r.section_department, r.names_agree)
+        for r in census.attach_population_by_position(inputs.census_cells, schools).collect()
+    )
+    assert got[0] == (0, "Comuna 2", "Comuna 1", False)
+    assert got[-1] == (5, None, "Ushuaia", False)
