@@ -144,26 +144,18 @@ def reconcile_codes(
     a_code = authority_code or code
     lookup = (
         authority.where(F.col(a_code).isNotNull() & F.col(a_name).isNotNull())
-        .select(F.col(a_name).alias("__name"), F.col(a_code).alias("__code"))
-        .distinct()
-        .groupBy("__name")
-        .agg(F.min("__code").alias("__min_code"), F.count(F.lit(1)).alias("__candidates"))
+        .groupBy(F.col(a_name).alias("__name"))
+        .agg(F.expr(f"min(`{a_code}`) AS __min_code"), F.expr(f"size(collect_set(`{a_code}`)) AS __candidates"))
     )
     tagged = df.withColumn("__in_scope", F.coalesce(where, F.lit(False)))
     joined = tagged.join(lookup, (tagged[name] == lookup["__name"]) & tagged["__in_scope"], "left")
-    candidates = F.when(F.col("__in_scope"), F.coalesce(F.col("__candidates"), F.lit(0)))
-    status = (
-        F.when(~F.col("__in_scope"), F.lit(None).cast("string"))
-        .when(F.col("__candidates").isNull(), F.lit("unmatched"))
-        .when(F.col("__candidates") == 1, F.lit("matched"))
-        .otherwise(F.lit("ambiguous"))
-    )
-    return joined.select(
-        *[c for c in df.columns if c != code],
-        F.col(code).alias("source_code"),
-        F.coalesce(F.col("__min_code"), F.col(code)).alias(code),
-        candidates.cast("long").alias("candidates"),
-        status.alias("status"),
+    return joined.selectExpr(
+        *[f"`{c}`" for c in df.columns if c != code],
+        f"`{code}` AS source_code",
+        f"coalesce(__min_code, `{code}`) AS `{code}`",
+        "CAST(CASE WHEN __in_scope THEN coalesce(__candidates, 0) END AS BIGINT) AS candidates",
+        "CASE WHEN NOT __in_scope THEN CAST(NULL AS STRING) WHEN __candidates IS NULL THEN 'unmatched' "
+        "WHEN __candidates = 1 THEN 'matched' ELSE 'ambiguous' END AS status",
     )
 
 

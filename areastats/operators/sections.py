@@ -29,6 +29,11 @@ _LAST = "__sec_last"
 MARKER_ROW = "marker_row_no"
 
 
+def _q(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def assign_sections(
     df: DataFrame,
     is_marker: Column,
@@ -54,72 +59,72 @@ def assign_sections(
     parts = list(partition_by)
     names = list(payload)
     track = dict(track or {})
-    order = F.col(order_by)
-    marker = F.struct(order.alias(MARKER_ROW), *[payload[n].alias(n) for n in names])
-    base = df.withColumn(_B, F.floor(order / F.lit(bucket_width)).cast("long")).withColumn(
-        "__sec_marker", F.when(is_marker, marker)
+    order = _q(order_by)
+    keys = ", ".join(_q(p) for p in [*parts, _B])
+    part_keys = ", ".join(_q(p) for p in parts)
+    marker = F.struct(F.col(order_by).alias(MARKER_ROW), *[payload[n].alias(n) for n in names])
+    base = df.select(
+        "*",
+        F.expr(f"CAST(floor({order} / {int(bucket_width)}) AS BIGINT)").alias(_B),
+        F.when(is_marker, marker).alias("__sec_marker"),
+        *[F.when(F.coalesce(cond, F.lit(False)), F.col(order_by)).alias("__hit_" + name) for name, cond in track.items()],
+    )
+    in_bucket = f"PARTITION BY {keys} ORDER BY {order}"
+    tagged = base.selectExpr(
+        "*",
+        f"last(__sec_marker, true) OVER ({in_bucket} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {_LOCAL}",
+        *[
+            f"max(`__hit_{n}`) OVER ({in_bucket} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS `__local_{n}`"
+            for n in track
+        ],
     )
-    for name, cond in track.items():
-        base = base.withColumn("__hit_" + name, F.when(F.coalesce(cond, F.lit(False)), order))
-
-    upto_here = Window.partitionBy(*parts, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_here = Window.partitionBy(*parts, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    tagged = base.withColumn(_LOCAL, F.last("__sec_marker", ignorenulls=True).over(upto_here))
-    for name in track:
-        tagged = tagged.withColumn("__local_" + name, F.max("__hit_" + name).over(before_here))
 
     # One row per bucket: its last marker and latest tracked rows, then the same over all earlier buckets.
     per_bucket = base.groupBy(*parts, _B).agg(
-        F.max("__sec_marker").alias(_LAST), *[F.max("__hit_" + n).alias("__last_" + n) for n in track]
+        F.expr(f"max(__sec_marker) AS {_LAST}"), *[F.expr(f"max(`__hit_{n}`) AS `__last_{n}`") for n in track]
     )
-    earlier = Window.partitionBy(*parts).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(
-        *parts,
+    earlier = f"PARTITION BY {part_keys} ORDER BY {_B} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carry = per_bucket.selectExpr(
+        *[_q(p) for p in parts],
         _B,
-        F.last(_LAST, ignorenulls=True).over(earlier).alias(_CARRY),
-        *[F.max("__last_" + n).over(earlier).alias("__carry_" + n) for n in track],
+        f"last({_LAST}, true) OVER ({earlier}) AS {_CARRY}",
+        *[f"max(`__last_{n}`) OVER ({earlier}) AS `__carry_{n}`" for n in track],
     )
 
-    section = F.coalesce(F.col(_LOCAL), F.col(_CARRY))
-    out = (
+    section = f"coalesce({_LOCAL}, {_CARRY})"
+    return (
         tagged.join(carry, [*parts, _B], "left")
-        .withColumn("__sec", section)
-        .where(F.col("__sec").isNotNull())
-        .select(
-            *df.columns,
-            F.col("__sec." + MARKER_ROW).alias(MARKER_ROW),
-            *[F.col("__sec." + n).alias(n) for n in names],
-            (order - F.col("__sec." + MARKER_ROW)).alias(offset_col),
-            *[F.coalesce(F.col("__local_" + n), F.col("__carry_" + n)).alias(n) for n in track],
+        .where(F.expr(f"{section} IS NOT NULL"))
+        .selectExpr(
+            *[_q(c) for c in df.columns],
+            f"{section}.{MARKER_ROW} AS {MARKER_ROW}",
+            *[f"{section}.{_q(n)} AS {_q(n)}" for n in names],
+            f"{order} - {section}.{MARKER_ROW} AS {_q(offset_col)}",
+            *[f"coalesce(`__local_{n}`, `__carry_{n}`) AS {_q(n)}" for n in track],
         )
     )
-    return out
 
 
 def section_part(
     offset_col: str,
-    is_footer: Column,
+    footer_like: str,
     previous_footer_like: str,
     first_detail_offset: int = 3,
 ) -> Column:
     """Where a section-tagged row stands: 'head', 'detail', 'footer' or 'after'.
 
-    The footer is the first row at offset ``first_detail_offset`` or more for
-    which ``is_footer`` holds; ``previous_footer_like`` is the tracked order
-    value of the latest earlier row for which it holds.  Rows at or past the
-    first detail offset and before the footer are details; rows after the
-    footer belong to no part of the section's body.
+    The footer is the first row at offset ``first_detail_offset`` or more
+    whose ``footer_like`` SQL condition holds; ``previous_footer_like`` is
+    the tracked order value of the latest earlier row for which it holds.
+    Rows at or past the first detail offset and before the footer are
+    details; rows after the footer belong to no part of the section's body.
     """
-    offset = F.col(offset_col)
-    previous = F.col(previous_footer_like)
-    first_body_row = F.col(MARKER_ROW) + F.lit(first_detail_offset)
-    before_footer = previous.isNull() | (previous < first_body_row)
-    footer_like = F.coalesce(is_footer, F.lit(False))
-    return (
-        F.when(offset < first_detail_offset, F.lit("head"))
-        .when(before_footer & footer_like, F.lit("footer"))
-        .when(before_footer, F.lit("detail"))
-        .otherwise(F.lit("after"))
+    first = int(first_detail_offset)
+    before_footer = f"({_q(previous_footer_like)} IS NULL OR {_q(previous_footer_like)} < {MARKER_ROW} + {first})"
+    return F.expr(
+        f"CASE WHEN {_q(offset_col)} < {first} THEN 'head' "
+        f"WHEN {before_footer} AND coalesce({footer_like}, false) THEN 'footer' "
+        f"WHEN {before_footer} THEN 'detail' ELSE 'after' END"
     )
 
 
@@ -142,8 +147,9 @@ def split_section_footer(
     parts = list(partition_by)
     sections = assign_sections(
         df, is_marker, {}, partition_by=parts, order_by=order_by, track={"__prev_footer": is_footer}
-    ).withColumn("__part", section_part("offset", is_footer, "__prev_footer", first_detail_offset))
-    details = sections.where(F.col("__part") == "detail").drop("__part", "__prev_footer")
+    ).withColumn("__footer_like", is_footer)
+    sections = sections.withColumn("__part", section_part("offset", "__footer_like", "__prev_footer", first_detail_offset))
+    details = sections.where(F.col("__part") == "detail").drop("__part", "__prev_footer", "__footer_like")
     footer = F.when(F.col("__part") == "footer", F.struct(F.col(order_by).alias("r"), F.col(value_col).alias("v")))
     footers = sections.groupBy(*parts, MARKER_ROW).agg(F.max(footer).alias("__f")).select(
         *parts, MARKER_ROW, F.col("__f.r").alias("footer_row_no"), F.col("__f.v").alias("footer_value")

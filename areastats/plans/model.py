@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from areastats.functions.codes import parent_code, trailing_code
-from areastats.functions.text import ascii_fold, email_provider, integer_or_null, is_integer_text, year_prefix
+from areastats.functions.text import ascii_fold, email_provider, integer_or_null, year_prefix
 from areastats.operators.aggregates import first_per_key
 from areastats.operators.ids import assign_row_id
-from areastats.operators.relational import any_flag_set, flags_to_bridge, override_rows, reconcile_codes
+from areastats.operators.relational import flags_to_bridge, override_rows, reconcile_codes
 from areastats.operators.sections import MARKER_ROW, assign_sections, section_part
 from areastats.plans.rules import DEFAULT_RULES, Rules
 from areastats.sources.tables import Inputs
@@ -104,7 +103,8 @@ def build_provinces(library_registry: DataFrame) -> DataFrame:
 
 def kept_school_rows(school_registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Registry rows of regular schools that offer at least one level."""
-    return school_registry.where((F.col(rules.regular_flag) == 1) & any_flag_set(rules.any_level_flags))
+    levels = " OR ".join(f"`{flag}` = 1" for flag in rules.any_level_flags)
+    return school_registry.where(F.expr(f"`{rules.regular_flag}` = 1 AND ({levels})"))
 
 
 def build_schools(school_registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -127,8 +127,13 @@ def build_levels(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def is_marker(rules: Rules = DEFAULT_RULES, label: str = "label"):
-    c = F.col(label)
-    return F.coalesce(c.startswith(rules.marker_prefix) & c.rlike(rf"[0-9]{{{rules.code_width}}}$"), F.lit(False))
+    """A census section marker: the label starts with the marker text and ends in the code digits."""
+    return F.expr(
+        f"coalesce(startswith(`{label}`, '{rules.marker_prefix}') AND `{label}` RLIKE '[0-9]{{{rules.code_width}}}$', false)"
+    )
+
+
+INTEGER_SQL = "^[+-]?[0-9]+$"
 
 
 FOOTER_TRACK = "previous_footer_like"
@@ -140,22 +145,23 @@ def census_sections(census_cells: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     ``part`` is 'head' (marker, blank and caption rows), 'detail' (an age
     row), 'footer' (the printed total) or 'after' (rows below the footer).
     """
-    footer_like = ~is_integer_text("label")
+    footer_like = f"NOT coalesce(label RLIKE '{INTEGER_SQL}', false)"
+    width = rules.code_width
     sections = assign_sections(
         census_cells,
         is_marker(rules),
         {
-            "section_code": trailing_code("label", rules.code_width),
+            "section_code": F.expr(f"CASE WHEN right(label, {width}) RLIKE '^[0-9]{{{width}}}$' THEN CAST(right(label, {width}) AS BIGINT) END"),
             "section_name": F.col("value"),
         },
         partition_by=["file"],
         order_by="row_no",
         offset_col="offset",
         bucket_width=rules.section_bucket_rows,
-        track={FOOTER_TRACK: footer_like},
+        track={FOOTER_TRACK: F.expr(footer_like)},
     )
     part = section_part("offset", footer_like, FOOTER_TRACK, rules.first_detail_offset)
-    return sections.withColumn("part", part).drop(FOOTER_TRACK)
+    return sections.select(*[c for c in sections.columns if c != FOOTER_TRACK], part.alias("part"))
 
 
 def section_summary(sections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -164,26 +170,25 @@ def section_summary(sections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     A single aggregation over the tagged rows; the footer is the one row
     whose part is 'footer'.
     """
-    detail = F.col("part") == "detail"
-    age = F.col("label").try_cast("long")
-    people = F.coalesce(integer_or_null("value"), F.lit(0))
-    footer = F.when(F.col("part") == "footer", F.struct(F.col("row_no").alias("r"), F.col("value").alias("v")))
+    people = f"coalesce(CASE WHEN value RLIKE '{INTEGER_SQL}' THEN try_cast(value AS BIGINT) END, 0)"
+    bands = [
+        f"CAST(coalesce(sum(CASE WHEN part = 'detail' AND try_cast(label AS BIGINT) BETWEEN {int(lo)} AND {int(hi)} "
+        f"THEN {people} END), 0) AS BIGINT) AS `{band}`"
+        for band, (lo, hi) in rules.bands.items()
+    ]
     return sections.groupBy("file", MARKER_ROW, "section_code", "section_name").agg(
-        *[
-            F.coalesce(F.sum(F.when(detail & age.between(lo, hi), people)), F.lit(0)).cast("long").alias(band)
-            for band, (lo, hi) in rules.bands.items()
-        ],
-        F.max(footer).alias("__footer"),
-        F.count_if(detail).alias("detail_rows"),
-        F.coalesce(F.sum(F.when(detail, people)), F.lit(0)).cast("long").alias("counted_total"),
-    ).select(
+        *[F.expr(b) for b in bands],
+        F.expr("max(CASE WHEN part = 'footer' THEN named_struct('r', row_no, 'v', value) END) AS __footer"),
+        F.expr("count_if(part = 'detail') AS detail_rows"),
+        F.expr(f"CAST(coalesce(sum(CASE WHEN part = 'detail' THEN {people} END), 0) AS BIGINT) AS counted_total"),
+    ).selectExpr(
         "file",
         MARKER_ROW,
         "section_code",
         "section_name",
-        *rules.bands,
-        F.col("__footer.r").alias("footer_row_no"),
-        F.col("__footer.v").alias("footer_value"),
+        *[f"`{b}`" for b in rules.bands],
+        "__footer.r AS footer_row_no",
+        "__footer.v AS footer_value",
         "detail_rows",
         "counted_total",
     )
@@ -240,51 +245,39 @@ def build_departments(
     spark = population.sparkSession
     recoded = reconcile_communes(population, schools, rules)
     lo, hi = rules.capital_range
-    code = F.col("department_id")
     # Each section is kept as itself and, when it lies in the capital, also contributes to the
     # capital row; one aggregation then yields both, so the census is processed once.
     section_key = [c for c in ("file", MARKER_ROW, "source_code") if c in recoded.columns]
-    measures = [F.col(c).alias(c) for c in POPULATION_COLUMNS]
-    own = F.struct(
-        F.lit(False).alias("is_total"),
-        *[F.col(c).alias(c) for c in section_key],
-        code.alias("department_id"),
-        F.col("department").alias("department"),
-        *measures,
-    )
-    total = F.when(
-        F.coalesce(code.between(lo, hi), F.lit(False)),
-        F.struct(
-            F.lit(True).alias("is_total"),
-            *[F.lit(None).cast(recoded.schema[c].dataType).alias(c) for c in section_key],
-            F.lit(rules.capital_code).cast("long").alias("department_id"),
-            F.lit(rules.capital_department).alias("department"),
-            *measures,
-        ),
-    )
-    entries = recoded.select(F.explode(F.array_compact(F.array(own, total))).alias("e")).select("e.*")
-    key_schema = [T.StructField(c, recoded.schema[c].dataType) for c in section_key]
-    always_total = spark.createDataFrame(
-        [(True, *[None] * len(section_key), rules.capital_code, rules.capital_department, None, None, None, None)],
-        T.StructType(
-            [
-                T.StructField("is_total", T.BooleanType()),
-                *key_schema,
-                T.StructField("department_id", T.LongType()),
-                T.StructField("department", T.StringType()),
-                *[T.StructField(c, T.LongType()) for c in POPULATION_COLUMNS],
-            ]
-        ),
+    types = dict(recoded.dtypes)
+    measures = ", ".join(f"'{c}', {c}" for c in POPULATION_COLUMNS)
+    own_keys = ", ".join(f"'{c}', `{c}`" for c in section_key)
+    total_keys = ", ".join(f"'{c}', CAST(NULL AS {types[c]})" for c in section_key)
+    capital = f"'{rules.capital_department}'"
+    entries = recoded.selectExpr(
+        "explode(array_compact(array("
+        f"named_struct('is_total', false, {own_keys}, 'department_id', department_id, "
+        f"'department', department, {measures}), "
+        f"CASE WHEN department_id BETWEEN {int(lo)} AND {int(hi)} THEN named_struct('is_total', true, {total_keys}, "
+        f"'department_id', CAST({int(rules.capital_code)} AS BIGINT), 'department', {capital}, {measures}) END"
+        "))) AS e"
+    ).select("e.*")
+    always_total = spark.range(1).selectExpr(
+        "true AS is_total",
+        *[f"CAST(NULL AS {types[c]}) AS `{c}`" for c in section_key],
+        f"CAST({int(rules.capital_code)} AS BIGINT) AS department_id",
+        f"{capital} AS department",
+        *[f"CAST(NULL AS BIGINT) AS {c}" for c in POPULATION_COLUMNS],
     )
     summed = entries.unionByName(always_total).groupBy("is_total", *section_key, "department_id", "department").agg(
-        *[F.sum(c).cast("long").alias(c) for c in POPULATION_COLUMNS]
+        *[F.expr(f"CAST(sum({c}) AS BIGINT) AS {c}") for c in POPULATION_COLUMNS]
     )
     folded = summed.select(
         "department_id",
         F.when(F.col("is_total"), F.col("department")).otherwise(ascii_fold("department")).alias("department"),
-        F.when(F.col("is_total"), F.lit(rules.capital_province_id).cast("long"))
-        .otherwise(parent_code("department_id"))
-        .alias("province_id"),
+        F.expr(
+            f"CASE WHEN is_total THEN CAST({int(rules.capital_province_id)} AS BIGINT) "
+            "ELSE CAST(floor(CAST(department_id AS DECIMAL(20, 0)) / 1000) AS BIGINT) END"
+        ).alias("province_id"),
         *POPULATION_COLUMNS,
     )
     schema = T.StructType(

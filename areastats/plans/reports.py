@@ -39,7 +39,7 @@ def _distinct_schools_by(schools: DataFrame, key: Column, alias: str) -> DataFra
 
 
 def _zero(col: str) -> Column:
-    return F.coalesce(F.col(col), F.lit(0)).cast("long").alias(col)
+    return F.expr(f"CAST(coalesce(`{col}`, 0) AS BIGINT) AS `{col}`")
 
 
 # ---------------------------------------------------------------- schools by level
@@ -54,9 +54,9 @@ def schools_by_level(model: Model, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .distinct()
         .groupBy("department_id")
         .agg(
-            F.count_if(F.col("level_id") == 0).alias("kindergartens"),
-            F.count_if(F.col("level_id") == 1).alias("primaries"),
-            F.count_if(F.col("level_id") == 2).alias("secondaries"),
+            F.expr("count_if(level_id = 0) AS kindergartens"),
+            F.expr("count_if(level_id = 1) AS primaries"),
+            F.expr("count_if(level_id = 2) AS secondaries"),
         )
     )
     departments = _with_province(
@@ -171,28 +171,28 @@ def coverage(model: Model, rules: Rules = DEFAULT_RULES, capital_population: str
     # One pass over the departments: each row outside the capital stands for itself, each
     # capital row counted for population contributes to the single capital row.
     first = lo + 1 if capital_population == "communes" else lo
-    own = F.when(
-        ~F.coalesce(code.between(lo, hi), F.lit(False)),
-        F.struct(F.lit(False).alias("is_total"), code.alias("department_id"), F.col("department").alias("department"),
-                 F.col("province_id").alias("province_id"), F.col("pop_total").alias("pop_total")),
-    )
-    total = F.when(
-        F.coalesce(code.between(first, hi), F.lit(False)),
-        F.struct(F.lit(True).alias("is_total"), F.lit(rules.capital_code).cast("long").alias("department_id"),
-                 F.lit(rules.capital_department).alias("department"), F.lit(None).cast("long").alias("province_id"),
-                 F.col("pop_total").alias("pop_total")),
-    )
+    capital = f"CAST({int(rules.capital_code)} AS BIGINT)"
+    name = rules.capital_department.replace("'", "''")
     spark = model.departments.sparkSession
-    always_total = spark.createDataFrame(
-        [(True, rules.capital_code, rules.capital_department, None, None)],
-        "is_total boolean, department_id bigint, department string, province_id bigint, pop_total bigint",
+    always_total = spark.range(1).selectExpr(
+        "true AS is_total", f"{capital} AS department_id", f"'{name}' AS department",
+        "CAST(NULL AS BIGINT) AS province_id", "CAST(NULL AS BIGINT) AS pop_total",
     )
     rows = (
-        model.departments.select(F.explode(F.array_compact(F.array(own, total))).alias("e"))
+        model.departments.selectExpr(
+            "explode(array_compact(array("
+            f"CASE WHEN NOT coalesce(department_id BETWEEN {int(lo)} AND {int(hi)}, false) THEN named_struct("
+            "'is_total', false, 'department_id', department_id, 'department', department, "
+            "'province_id', province_id, 'pop_total', pop_total) END, "
+            f"CASE WHEN department_id BETWEEN {int(first)} AND {int(hi)} THEN named_struct("
+            f"'is_total', true, 'department_id', {capital}, 'department', '{name}', "
+            "'province_id', CAST(NULL AS BIGINT), 'pop_total', pop_total) END"
+            "))) AS e"
+        )
         .select("e.*")
         .unionByName(always_total)
         .groupBy("is_total", "department_id", "department", "province_id")
-        .agg(F.sum("pop_total").cast("long").alias("population"))
+        .agg(F.expr("CAST(sum(pop_total) AS BIGINT) AS population"))
     )
     placed = rows.join(model.provinces.select("province_id", "province"), "province_id", "left").where(
         F.col("is_total") | F.col("province").isNotNull()
