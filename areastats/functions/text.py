@@ -1,9 +1,10 @@
 """Text column functions.
 
-All but ``ascii_fold`` are built-in Spark expressions, so they stay inside
-whole-stage code generation.  Spark has no Unicode normalization function, so
-``ascii_fold`` is an Arrow-batched pandas UDF; callers apply it to small
-dimension tables or to the rows that need it.
+Every function here is a Spark expression evaluated in the JVM; none starts a
+Python worker.  Spark SQL has no Unicode normalization function, so
+``ascii_fold`` calls the ICU4J normalizer that ships with Spark through
+``reflect``; the others are built-ins and stay inside whole-stage code
+generation.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from areastats.functions import folding
-
 ColumnOrName = Column | str
 
 # Text between the last '@' and the first '.' after it, the dot being required.
 _PROVIDER_PATTERN = r"@([^@.]*)\.[^@]*$"
 _INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# ICU4J is a Spark dependency; its static decompose(text, compat) with compat=true is NFKD.
+_NORMALIZER_CLASS = "com.ibm.icu.text.Normalizer"
+_NON_ASCII_PATTERN = r"[^\x00-\x7F]"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -59,9 +61,12 @@ def ascii_fold(text: ColumnOrName) -> Column:
     """Canonical (compatibility) decomposition, then every non-ASCII character dropped.
 
     ``'Ñandú'`` gives ``'Nandu'``, ``'1º'`` gives ``'1o'`` and ``'Straße'`` gives
-    ``'Strae'``.  NULL stays NULL.
+    ``'Strae'``.  NULL stays NULL.  The decomposition follows the Unicode
+    version of the ICU4J release on the classpath.
     """
-    return folding.fold_udf()(_col(text))
+    c = _col(text)
+    decomposed = F.reflect(F.lit(_NORMALIZER_CLASS), F.lit("decompose"), c, F.lit(True))
+    return F.when(c.isNotNull(), F.regexp_replace(decomposed, _NON_ASCII_PATTERN, ""))
 
 
 def differs_ignore_case(a: ColumnOrName, b: ColumnOrName) -> Column:

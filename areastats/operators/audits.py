@@ -76,6 +76,6 @@ def audit_name_mismatch(
     found = joined.where(differs)
     if fold:
         # Names equal ignoring case stay equal after folding, so only the rows that differ
-        # before folding go through the (Python) folding function.
+        # before folding are folded.
         found = found.where(F.coalesce(F.lower(ascii_fold(a)) != F.lower(ascii_fold(b)), F.lit(False)))
     return found.select(*keep, key, "registry_department", "model_department")

@@ -1,4 +1,4 @@
-"""Plan checks: no pair-producing joins, no row-at-a-time Python, filters reach the scans."""
+"""Plan checks: no pair-producing joins, no Python in table queries, filters reach the scans."""
 
 from __future__ import annotations
 
@@ -28,14 +28,10 @@ def test_plan_has_no_pair_joins_or_row_python(spark, sf0001, name):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+    assert "ArrowEvalPython" not in plan
 
 
 def test_school_filters_reach_the_scan(spark, sf0001):
     plan = executed_plan(queries.build_schools(spark, sf0001))
     assert "PushedFilters: [IsNotNull(regular), EqualTo(regular,1)" in plan
     assert "ReadSchema: struct<school_id:bigint,department_id:bigint,department:string,regular:int" in plan
-
-
-def test_only_folding_runs_python(spark, sf0001):
-    assert "ArrowEvalPython" not in executed_plan(queries.build_schools(spark, sf0001))
-    assert "ArrowEvalPython" in executed_plan(queries.build_departments(spark, sf0001))
