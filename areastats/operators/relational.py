@@ -101,6 +101,20 @@ def flags_to_bridge(
     )
 
 
+def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap however
+    large ``df`` is; pass a stored table (written or checkpointed) so that the
+    count does not recompute its plan.  Beyond the bound the join strategy is
+    left to Spark, which with adaptive execution measures both sides at run
+    time and splits skewed partitions.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def override_rows(
     df: DataFrame,
     patches: DataFrame,

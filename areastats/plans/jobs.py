@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areastats.operators.relational import broadcast_if_bounded
 from areastats.plans import checks, reports
 from areastats.plans.model import Model, build_model
 from areastats.plans.rules import DEFAULT_RULES, Rules
@@ -60,9 +61,10 @@ def build_model_tables(
     The department dimension is written first; the other tables are
     independent of each other and are written side by side.
     """
-    model = build_model(spark, inputs, rules)
+    model = build_model(spark, inputs, rules, store_dimension=False)
     written = {name: f"{out_dir}/{name}" for name in Model.NAMES}
-    stored = {"departments": write_table(model.departments, written["departments"])}
+    departments = write_table(model.departments, written["departments"])
+    stored = {"departments": broadcast_if_bounded(departments, rules.dimension_broadcast_rows)}
     rest = {name: (getattr(model, name), written[name]) for name in Model.NAMES if name != "departments"}
     stored.update(write_tables(rest))
     return _row_counts(spark, written, "table"), Model(**stored)

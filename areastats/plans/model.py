@@ -20,9 +20,10 @@ from pyspark.sql import types as T
 from areastats.functions.text import ascii_fold, email_provider, integer_or_null, year_prefix
 from areastats.operators.aggregates import first_per_key
 from areastats.operators.ids import assign_row_id
-from areastats.operators.relational import flags_to_bridge, override_rows, reconcile_codes
+from areastats.operators.relational import broadcast_if_bounded, flags_to_bridge, override_rows, reconcile_codes
 from areastats.operators.sections import MARKER_ROW, assign_sections, section_part
 from areastats.plans.rules import DEFAULT_RULES, Rules
+from areastats.session import stored_or_none
 from areastats.sources.tables import Inputs
 
 POPULATION_COLUMNS = ["pop_kindergarten", "pop_primary", "pop_secondary", "pop_total"]
@@ -308,14 +309,39 @@ def build_departments(
 # ---------------------------------------------------------------- whole model
 
 
-def build_model(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> Model:
-    """All six model tables over the same inputs, each built when first used."""
+def department_dimension(departments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The department dimension as joins should see it: stored once, broadcast when small.
+
+    Its rows come from the census sections, so registry growth does not grow
+    it; the bounded count still checks the size before it is broadcast to the
+    row-level joins of the audits.  Without a checkpoint folder the plan is
+    returned as is and Spark picks the joins.
+    """
+    stored = stored_or_none(departments)
+    if stored is None:
+        return departments
+    return broadcast_if_bounded(stored, rules.dimension_broadcast_rows)
+
+
+
+def build_model(
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES, store_dimension: bool = True
+) -> Model:
+    """All six model tables over the same inputs, each built when first used.
+
+    With ``store_dimension`` the departments are stored and size-checked
+    (``department_dimension``); a job that writes the model itself passes
+    False and checks the written table instead.
+    """
     schools = build_schools(inputs.school_registry, rules)
+
+    def departments() -> DataFrame:
+        built = build_departments(build_population(inputs.census_cells, rules, keep_marker_row=True), schools, rules)
+        return department_dimension(built, rules) if store_dimension else built
+
     return Model(
         provinces=lambda: build_provinces(inputs.library_registry),
-        departments=lambda: build_departments(
-            build_population(inputs.census_cells, rules, keep_marker_row=True), schools, rules
-        ),
+        departments=departments,
         libraries=lambda: build_libraries(inputs.library_registry),
         library_facts=lambda: library_facts(inputs.library_registry),
         schools=schools,

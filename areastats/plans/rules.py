@@ -66,6 +66,9 @@ class Rules:
     )
     # Libraries are counted from this founding year on.
     founded_since: int = 1950
+    # The department dimension is broadcast to joins with registry rows when a bounded count
+    # finds at most this many rows (a country has hundreds to a few thousand departments).
+    dimension_broadcast_rows: int = 100_000
 
 
 DEFAULT_RULES = Rules()

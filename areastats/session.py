@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.areastats.output.dir"
 
@@ -33,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "areastats", **conf
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Checkpoint files of small stored dimensions are removed once no plan refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -67,3 +69,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir() or fallback
+
+
+def stored_or_none(df: DataFrame) -> DataFrame | None:
+    """``df`` stored with a reliable checkpoint, or None when the session has no checkpoint folder.
+
+    The checkpoint is written to the shared folder the session names, so the
+    stored rows survive the loss of an executor, and later plans read them
+    instead of recomputing ``df``.
+    """
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        return None
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    return df.checkpoint(eager=True)

@@ -35,3 +35,9 @@ def test_school_filters_reach_the_scan(spark, sf0001):
     plan = executed_plan(queries.build_schools(spark, sf0001))
     assert "PushedFilters: [IsNotNull(regular), EqualTo(regular,1)" in plan
     assert "ReadSchema: struct<school_id:bigint,department_id:bigint,department:string,regular:int" in plan
+
+
+def test_registry_rows_meet_a_broadcast_department_dimension(spark, sf0001):
+    plan = executed_plan(queries.school_name_mismatch(spark, sf0001))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
