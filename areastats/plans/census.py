@@ -81,8 +81,10 @@ def attach_population_by_position(census_cells: DataFrame, schools: DataFrame, r
     communes = (
         population.where(F.col("department").startswith(prefix))
         .join(
+            # Distinct (name, code) pairs first: the join then meets one row per code, not per school.
             schools.select(F.col("department"), F.col("department_id").alias("school_code"))
-            .where(F.col("school_code").isNotNull()),
+            .where(F.col("school_code").isNotNull() & F.col("department").startswith(prefix))
+            .distinct(),
             "department",
             "inner",
         )
