@@ -159,7 +159,7 @@ def reconcile_codes(
     lookup = (
         authority.where(F.col(a_code).isNotNull() & F.col(a_name).isNotNull())
         .groupBy(F.col(a_name).alias("__name"))
-        .agg(F.expr(f"min(`{a_code}`) AS __min_code"), F.expr(f"size(collect_set(`{a_code}`)) AS __candidates"))
+        .agg(F.expr(f"min(`{a_code}`) AS __min_code"), F.expr(f"count(DISTINCT `{a_code}`) AS __candidates"))
     )
     tagged = df.withColumn("__in_scope", F.coalesce(where, F.lit(False)))
     joined = tagged.join(lookup, (tagged[name] == lookup["__name"]) & tagged["__in_scope"], "left")
