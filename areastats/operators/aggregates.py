@@ -97,42 +97,46 @@ def box_stats(df: DataFrame, keys: str | Sequence[str], col: str, whisker: float
     outliers, listed ascending.  Output: keys, n, mean, q1, median, q3,
     whisker_low, whisker_high, outliers.
 
-    One aggregation: each group's values are gathered once, sorted, and the
-    whiskers and outliers are read from that array.  Meant for observations
-    that are themselves aggregates (one per department, say), so a group is
-    bounded by the size of a dimension, not of the facts.
+    Two aggregations and no gathered group: the first gives counts, means and
+    quartiles (``percentile`` keeps one count per distinct value); the fences
+    are joined back to the observations, and the second takes the whiskers as
+    conditional minimum and maximum.  A value lies beyond its whisker exactly
+    when it lies beyond its fence, so only the outliers are ever collected.
+    NULL group keys form a group of their own.
     """
     keys = _cols(keys)
-    v = F.col(col)
-    stats = df.where(v.isNotNull()).groupBy(*keys).agg(
-        F.count(v).alias("n"),
-        F.avg(v.cast("double")).alias("mean"),
-        F.percentile(v, [0.25, 0.5, 0.75]).alias("__q"),
-        F.array_sort(F.collect_list(v)).alias("__values"),
+    obs = df.where(F.col(col).isNotNull()).select(*keys, F.col(col).alias("__v"))
+    quartiles = obs.groupBy(*keys).agg(
+        F.count("__v").alias("n"),
+        F.avg(F.col("__v").cast("double")).alias("mean"),
+        F.percentile("__v", [0.25, 0.5, 0.75]).alias("__q"),
     )
     q1, q3 = F.col("__q")[0], F.col("__q")[2]
-    iqr = q3 - q1
-    low_fence = q1 - F.lit(whisker) * iqr
-    high_fence = q3 + F.lit(whisker) * iqr
-    values = F.col("__values")
-    whisker_low = F.least(F.array_min(F.filter(values, lambda x: x >= low_fence)).cast("double"), q1)
-    whisker_high = F.greatest(F.array_max(F.filter(values, lambda x: x <= high_fence)).cast("double"), q3)
-    with_whiskers = stats.select(
-        *keys,
+    fences = quartiles.select(
+        *[F.col(k).alias("__k_" + k) for k in keys],
         "n",
         "mean",
         q1.alias("q1"),
         F.col("__q")[1].alias("median"),
         q3.alias("q3"),
-        whisker_low.alias("whisker_low"),
-        whisker_high.alias("whisker_high"),
-        "__values",
+        (q1 - F.lit(whisker) * (q3 - q1)).alias("__low"),
+        (q3 + F.lit(whisker) * (q3 - q1)).alias("__high"),
     )
-    outliers = F.filter(
-        values, lambda x: (x < F.col("whisker_low")) | (x > F.col("whisker_high"))
-    )
-    return with_whiskers.select(
-        *keys, "n", "mean", "q1", "median", "q3", "whisker_low", "whisker_high", outliers.alias("outliers")
+    same_group = [F.col(k).eqNullSafe(F.col("__k_" + k)) for k in keys]
+    condition = same_group[0]
+    for c in same_group[1:]:
+        condition = condition & c
+    v = F.col("__v")
+    beyond = (v < F.col("__low")) | (v > F.col("__high"))
+    return (
+        obs.join(fences, condition, "inner")
+        .groupBy(*keys, "n", "mean", "q1", "median", "q3")
+        .agg(
+            F.least(F.min(F.when(v >= F.col("__low"), v)).cast("double"), F.col("q1")).alias("whisker_low"),
+            F.greatest(F.max(F.when(v <= F.col("__high"), v)).cast("double"), F.col("q3")).alias("whisker_high"),
+            F.array_sort(F.collect_list(F.when(beyond, v))).alias("outliers"),
+        )
+        .select(*keys, "n", "mean", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
     )
 
 
