@@ -62,10 +62,10 @@ def query_bodies() -> dict[str, str]:
     bodies["schools_by_level_first_flag"] = by_level.format(school_levels="school_levels_first_flag")
     cov = _read("coverage")
     bodies["coverage"] = cov.format(capital_from=2001)
-    bodies["coverage_reference_compat"] = cov.format(capital_from=2000)
+    bodies["coverage_capital_counted_twice"] = cov.format(capital_from=2000)
     rates = _read("rates_per_thousand")
     bodies["rates_per_thousand"] = rates.format(coverage=bodies["coverage"])
-    bodies["rates_per_thousand_reference_compat"] = rates.format(coverage=bodies["coverage_reference_compat"])
+    bodies["rates_per_thousand_capital_counted_twice"] = rates.format(coverage=bodies["coverage_capital_counted_twice"])
     bodies["supply_vs_population"] = _read("supply_vs_population").format(schools_by_level=bodies["schools_by_level"])
     levels = "SELECT * FROM (VALUES (0, 'kindergarten'), (1, 'primary'), (2, 'secondary')) AS t(level_id, level)"
     model = {name: (levels if name == "levels" else f"SELECT * FROM {name}") for name in MODEL_TABLES}

@@ -161,7 +161,7 @@ def coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.coverage(_model(spark, data_dir))
 
 
-def coverage_reference_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_capital_counted_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """coverage with the capital's population summed over its total row and its communes."""
     return reports.coverage(_model(spark, data_dir), capital_population="all")
 
@@ -191,8 +191,8 @@ def rates_per_thousand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rates_per_thousand(reports.coverage(_model(spark, data_dir)))
 
 
-def rates_per_thousand_reference_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rates over coverage_reference_compat, with the capital's doubled population."""
+def rates_per_thousand_capital_counted_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates over coverage_capital_counted_twice, with the capital's doubled population."""
     return reports.rates_per_thousand(reports.coverage(_model(spark, data_dir), capital_population="all"))
 
 

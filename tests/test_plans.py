@@ -12,7 +12,7 @@ READ_ONLY = [
     "library_name_mismatch_folded", "school_name_mismatch", "schools_by_level", "libraries_since", "coverage",
     "build_provinces", "build_schools", "build_school_levels", "build_population", "build_departments",
     "top_email_provider", "libraries_by_province", "supply_vs_population", "school_distribution",
-    "rates_per_thousand", "coverage_reference_compat", "schools_by_level_first_flag", "dedupe_school_registry",
+    "rates_per_thousand", "coverage_capital_counted_twice", "schools_by_level_first_flag", "dedupe_school_registry",
     "census_sections", "census_section_footers", "reconcile_commune_codes", "census_total_mismatch",
     "unplaced_registry_rows",
 ]
