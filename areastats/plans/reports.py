@@ -45,8 +45,12 @@ def _zero(col: str) -> Column:
 # ---------------------------------------------------------------- schools by level
 
 
-def schools_by_level(model: Model, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per department (the capital as its communes), schools at each level beside that level's population."""
+def schools_by_level(model: Model, rules: Rules = DEFAULT_RULES, ordered: bool = True) -> DataFrame:
+    """Per department (the capital as its communes), schools at each level beside that level's population.
+
+    Rows are sorted by province, then most primaries first; ``ordered=False``
+    skips that global sort for callers that reorder the rows themselves.
+    """
     placed = model.schools.where(F.col("school_id").isNotNull()).select("school_id", "department_id").distinct()
     by_level = (
         placed.join(model.school_levels, "school_id", "inner")
@@ -63,25 +67,24 @@ def schools_by_level(model: Model, rules: Rules = DEFAULT_RULES) -> DataFrame:
         model.departments.where(~F.coalesce(F.col("department_id") == rules.capital_code, F.lit(False))),
         model.provinces,
     )
-    return (
-        departments.join(by_level, "department_id", "left")
-        .select(
-            "province",
-            "department_id",
-            "department",
-            _zero("kindergartens"),
-            "pop_kindergarten",
-            _zero("primaries"),
-            "pop_primary",
-            _zero("secondaries"),
-            "pop_secondary",
-        )
-        .orderBy(
-            F.col("province").asc_nulls_last(),
-            F.col("primaries").desc(),
-            F.col("department").asc_nulls_last(),
-            "department_id",
-        )
+    rows = departments.join(by_level, "department_id", "left").select(
+        "province",
+        "department_id",
+        "department",
+        _zero("kindergartens"),
+        "pop_kindergarten",
+        _zero("primaries"),
+        "pop_primary",
+        _zero("secondaries"),
+        "pop_secondary",
+    )
+    if not ordered:
+        return rows
+    return rows.orderBy(
+        F.col("province").asc_nulls_last(),
+        F.col("primaries").desc(),
+        F.col("department").asc_nulls_last(),
+        "department_id",
     )
 
 

@@ -178,7 +178,7 @@ def libraries_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supply_vs_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """schools_by_level as (population, schools) points, one series per level."""
-    return reports.supply_vs_population(reports.schools_by_level(_model(spark, data_dir)))
+    return reports.supply_vs_population(reports.schools_by_level(_model(spark, data_dir), ordered=False))
 
 
 def school_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
