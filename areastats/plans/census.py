@@ -11,6 +11,7 @@ from areastats.operators.relational import attach_aligned
 from areastats.operators.sections import MARKER_ROW
 from areastats.plans import model as m
 from areastats.plans.rules import DEFAULT_RULES, Rules
+from areastats.session import stored_or_none
 
 
 def census_sections(census_cells: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -66,6 +67,11 @@ def reconcile_commune_codes(population: DataFrame, schools: DataFrame, rules: Ru
     )
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    stored = stored_or_none(df)
+    return df if stored is None else stored
+
+
 def attach_population_by_position(census_cells: DataFrame, schools: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Populations attached to departments by position, as a spreadsheet concatenation would.
 
@@ -76,7 +82,9 @@ def attach_population_by_position(census_cells: DataFrame, schools: DataFrame, r
     the n-th population; ``names_agree`` shows where the two orders line up.
     Both sides are numbered with dense ids, so no step gathers a whole side.
     """
-    population = m.build_population(census_cells, rules, keep_marker_row=True)
+    # Both lists are read several times (numbering counts them first), so each is stored once
+    # when the session has a checkpoint folder instead of re-running the census pipeline.
+    population = _stored(m.build_population(census_cells, rules, keep_marker_row=True))
     prefix = rules.commune_prefix.rstrip()
     communes = (
         population.where(F.col("department").startswith(prefix))
@@ -93,7 +101,7 @@ def attach_population_by_position(census_cells: DataFrame, schools: DataFrame, r
     others = population.where(~F.coalesce(F.col("department").startswith(rules.commune_prefix), F.lit(False))).select(
         "department", "department_id"
     )
-    listed = communes.unionByName(others).distinct()
+    listed = _stored(communes.unionByName(others).distinct())
     left = assign_row_id(listed, ["department_id", "department"], id_col="ordinal")
     sections = population.select(
         F.col("file").alias("section_file"),
