@@ -63,3 +63,36 @@ def unplaced_registry_rows(library_registry: DataFrame, schools: DataFrame, depa
         )
     )
     return facts.join(known, "department_id", "left_anti").select("source", "record_id", "department_id", "department")
+
+
+def departments_without_population(departments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Conformed departments whose census population cannot carry a rate.
+
+    Rates per 1,000 people skip departments with no usable total, so they vanish
+    from those reports without a trace; this lists them for review first.  A
+    department is listed once, under the first reason that applies:
+    'missing_total' (no printed total, or one that is not a number),
+    'zero_total' (a printed total of 0, as for rows added by the rules), or
+    'no_school_age_rows' (no census row falls in any school-age band).
+    Output: department_id, department, province_id, pop_total,
+    school_age_population (the sum of the bands), reason.
+
+    The dimension holds one row per department, so this is a narrow projection
+    and filter over it: no shuffle beyond building the dimension.
+    """
+    from functools import reduce
+    from operator import add
+
+    from pyspark.sql import functions as F
+
+    school_age = reduce(add, [F.coalesce(F.col(c), F.lit(0)) for c in rules.bands]).cast("bigint")
+    total = F.col("pop_total")
+    reason = (
+        F.when(total.isNull(), "missing_total")
+        .when(total == 0, "zero_total")
+        .when(school_age == 0, "no_school_age_rows")
+    )
+    return departments.select(
+        "department_id", "department", "province_id", "pop_total",
+        school_age.alias("school_age_population"), reason.alias("reason"),
+    ).where(F.col("reason").isNotNull())

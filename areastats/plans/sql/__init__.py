@@ -54,7 +54,7 @@ def query_bodies() -> dict[str, str]:
         "build_libraries", "build_provinces", "build_schools", "build_school_levels",
         "build_population", "build_departments", "dedupe_school_registry",
         "census_sections", "census_section_footers", "reconcile_commune_codes",
-        "census_total_mismatch", "unplaced_registry_rows",
+        "census_total_mismatch", "unplaced_registry_rows", "departments_without_population",
     ]
     bodies = {name: _read(name) for name in plain}
     by_level = _read("schools_by_level")

@@ -137,6 +137,11 @@ def unplaced_registry_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.unplaced_registry_rows(read_table(spark, data_dir, "library_registry"), model.schools, model.departments)
 
 
+def departments_without_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed departments with no usable census total or no school-age rows."""
+    return checks.departments_without_population(_model(spark, data_dir).departments)
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -14,7 +14,7 @@ READ_ONLY = [
     "top_email_provider", "libraries_by_province", "supply_vs_population", "school_distribution",
     "rates_per_thousand", "coverage_capital_counted_twice", "schools_by_level_first_flag", "dedupe_school_registry",
     "census_sections", "census_section_footers", "reconcile_commune_codes", "census_total_mismatch",
-    "unplaced_registry_rows",
+    "unplaced_registry_rows", "departments_without_population",
 ]
 
 
@@ -41,3 +41,32 @@ def test_registry_rows_meet_a_broadcast_department_dimension(spark, sf0001):
     plan = executed_plan(queries.school_name_mismatch(spark, sf0001))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_departments_without_population_reasons(spark):
+    from areastats.plans.checks import departments_without_population
+
+    rows = [
+        (1001, "Usable", 1, 10, 20, 30, 100),
+        (1002, "No total", 1, 10, 20, 30, None),
+        (1003, "Zero total", 1, 0, 0, 0, 0),
+        (1004, "Only adults", 1, 0, 0, 0, 500),
+        (1005, "Bands missing", 1, None, None, None, 40),
+        (1006, "One band", 1, None, 7, None, 7),
+        (None, None, None, None, None, None, None),
+    ]
+    schema = (
+        "department_id bigint, department string, province_id bigint, pop_kindergarten bigint, "
+        "pop_primary bigint, pop_secondary bigint, pop_total bigint"
+    )
+    found = {
+        r.department: (r.reason, r.school_age_population)
+        for r in departments_without_population(spark.createDataFrame(rows, schema)).collect()
+    }
+    assert found == {
+        "No total": ("missing_total", 60),
+        "Zero total": ("zero_total", 0),
+        "Only adults": ("no_school_age_rows", 0),
+        "Bands missing": ("no_school_age_rows", 0),
+        None: ("missing_total", 0),
+    }
