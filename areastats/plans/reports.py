@@ -225,6 +225,42 @@ def rates_per_thousand(coverage_rows: DataFrame, per: int = 1000) -> DataFrame:
     )
 
 
+def rate_correlation(rates: DataFrame) -> DataFrame:
+    """Pearson correlation of schools and libraries per 1,000 people across departments.
+
+    The study's question is whether areas well served by schools are also well
+    served by libraries; this measures it per province and over the whole
+    country (scope 'all', province NULL).  ``departments`` counts the rate rows
+    that carry both rates.  The correlation is NULL where it is undefined:
+    fewer than two departments, or a rate that is the same in all of them.
+    Output: scope, province, departments, correlation.
+
+    The input holds one row per department and ``corr`` aggregates partially
+    before the shuffle, so this adds one small exchange to the rates plan.
+    """
+    both = F.col("schools_per_1000").isNotNull() & F.col("libraries_per_1000").isNotNull()
+    x = F.when(both, F.col("schools_per_1000"))
+    y = F.when(both, F.col("libraries_per_1000"))
+    # corr() divides by zero on a constant rate, which ANSI mode turns into an error;
+    # covariance over the root of the variances is the same ratio, NULL where undefined.
+    r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return (
+        rates.rollup("province")
+        .agg(
+            F.grouping("province").alias("is_all"),
+            F.count(F.when(both, 1)).alias("departments"),
+            r.alias("correlation"),
+        )
+        .select(
+            F.when(F.col("is_all") == 1, "all").otherwise("province").alias("scope"),
+            "province",
+            "departments",
+            "correlation",
+        )
+        .orderBy(F.col("scope").desc(), F.col("province").asc_nulls_last())
+    )
+
+
 # ---------------------------------------------------------------- distribution
 
 

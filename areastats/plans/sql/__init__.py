@@ -66,6 +66,7 @@ def query_bodies() -> dict[str, str]:
     rates = _read("rates_per_thousand")
     bodies["rates_per_thousand"] = rates.format(coverage=bodies["coverage"])
     bodies["rates_per_thousand_capital_counted_twice"] = rates.format(coverage=bodies["coverage_capital_counted_twice"])
+    bodies["rate_correlation"] = _read("rate_correlation").format(rates=bodies["rates_per_thousand"])
     bodies["supply_vs_population"] = _read("supply_vs_population").format(schools_by_level=bodies["schools_by_level"])
     levels = "SELECT * FROM (VALUES (0, 'kindergarten'), (1, 'primary'), (2, 'secondary')) AS t(level_id, level)"
     model = {name: (levels if name == "levels" else f"SELECT * FROM {name}") for name in MODEL_TABLES}

@@ -196,6 +196,11 @@ def rates_per_thousand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rates_per_thousand(reports.coverage(_model(spark, data_dir)))
 
 
+def rate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of schools and libraries per 1,000 people across departments, per province and overall."""
+    return reports.rate_correlation(reports.rates_per_thousand(reports.coverage(_model(spark, data_dir))))
+
+
 def rates_per_thousand_capital_counted_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates over coverage_capital_counted_twice, with the capital's doubled population."""
     return reports.rates_per_thousand(reports.coverage(_model(spark, data_dir), capital_population="all"))

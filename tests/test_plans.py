@@ -14,7 +14,7 @@ READ_ONLY = [
     "top_email_provider", "libraries_by_province", "supply_vs_population", "school_distribution",
     "rates_per_thousand", "coverage_capital_counted_twice", "schools_by_level_first_flag", "dedupe_school_registry",
     "census_sections", "census_section_footers", "reconcile_commune_codes", "census_total_mismatch",
-    "unplaced_registry_rows", "departments_without_population",
+    "unplaced_registry_rows", "departments_without_population", "rate_correlation",
 ]
 
 
@@ -70,3 +70,42 @@ def test_departments_without_population_reasons(spark):
         "Bands missing": ("no_school_age_rows", 0),
         None: ("missing_total", 0),
     }
+
+
+def test_rate_correlation_matches_brute_force(spark):
+    import math
+
+    import numpy as np
+
+    from areastats.plans.reports import rate_correlation
+
+    rows = [
+        ("A", 1, "a1", 1.0, 2.0), ("A", 2, "a2", 2.0, 3.5), ("A", 3, "a3", 3.0, 3.0), ("A", 4, "a4", 4.0, 9.0),
+        ("B", 5, "b1", 5.0, 1.0),
+        ("C", 6, "c1", 2.0, 1.0), ("C", 7, "c2", 2.0, 4.0),
+        (None, 8, "n1", 1.5, 0.5), (None, 9, "n2", 0.5, 2.5), (None, 10, "n3", 3.5, 3.5),
+        ("D", 11, "d1", None, 1.0), ("D", 12, "d2", 1.0, 2.0), ("D", 13, "d3", 2.0, 1.0),
+    ]
+    schema = "province string, department_id bigint, department string, schools_per_1000 double, libraries_per_1000 double"
+    got = {(r.scope, r.province): (r.departments, r.correlation)
+           for r in rate_correlation(spark.createDataFrame(rows, schema)).collect()}
+
+    def brute(sel):
+        pairs = [(x, y) for x, y in sel if x is not None and y is not None]
+        if len(pairs) < 2:
+            return len(pairs), None
+        xs, ys = np.array(pairs).T
+        if xs.std() == 0 or ys.std() == 0:
+            return len(pairs), None
+        return len(pairs), float(np.corrcoef(xs, ys)[0, 1])
+
+    expected = {("all", None): brute([(r[3], r[4]) for r in rows])}
+    for p in {r[0] for r in rows}:
+        expected[("province", p)] = brute([(r[3], r[4]) for r in rows if r[0] == p])
+    assert got.keys() == expected.keys()
+    for key, (n, corr) in expected.items():
+        assert got[key][0] == n, key
+        if corr is None:
+            assert got[key][1] is None, key
+        else:
+            assert math.isclose(got[key][1], corr, rel_tol=1e-9), key
