@@ -76,3 +76,41 @@ def test_capital_population_adds_up(spark, sf0001):
         + model.departments.where(F.col("department_id").between(2001, 2999)).agg(F.sum("pop_total")).first()[0]
     )
     assert covered == expected
+
+
+RATE = st.one_of(st.none(), st.integers(0, 4).map(float), st.floats(0, 50, allow_nan=False).map(lambda v: round(v, 3)))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["A", "B", "C", None]), RATE, RATE), min_size=1, max_size=60))
+def test_rate_correlation_matches_numpy(spark, rows):
+    import math
+
+    import numpy as np
+
+    from areastats.plans.reports import rate_correlation
+
+    df = spark.createDataFrame(
+        [(p, i, f"d{i}", x, y) for i, (p, x, y) in enumerate(rows)],
+        "province string, department_id long, department string, schools_per_1000 double, libraries_per_1000 double",
+    )
+    got = {(r.scope, r.province): (r.departments, r.correlation) for r in rate_correlation(df).collect()}
+
+    def by_hand(selected):
+        pairs = [(x, y) for _, x, y in selected if x is not None and y is not None]
+        if len(pairs) < 2:
+            return len(pairs), None
+        xs, ys = np.array(pairs).T
+        if np.all(xs == xs[0]) or np.all(ys == ys[0]):
+            return len(pairs), None
+        return len(pairs), float(np.corrcoef(xs, ys)[0, 1])
+
+    expected = {("all", None): by_hand(rows)}
+    expected.update({("province", p): by_hand([r for r in rows if r[0] == p]) for p in {r[0] for r in rows}})
+    assert got.keys() == expected.keys()
+    for key, (n, corr) in expected.items():
+        assert got[key][0] == n
+        if corr is None:
+            assert got[key][1] is None
+        else:
+            assert math.isclose(got[key][1], corr, rel_tol=1e-7, abs_tol=1e-7)
