@@ -69,7 +69,8 @@ def departments_without_population(departments: DataFrame, rules: Rules = DEFAUL
     """Conformed departments whose census population cannot carry a rate.
 
     Rates per 1,000 people skip departments with no usable total, so they vanish
-    from those reports without a trace; this lists them for review first.  A
+    from those reports without a trace; a capital commune is not skipped but
+    leaves a gap in the capital's merged row.  This lists both for review.  A
     department is listed once, under the first reason that applies:
     'missing_total' (no printed total, or one that is not a number),
     'zero_total' (a printed total of 0, as for rows added by the rules), or
