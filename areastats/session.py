@@ -1,19 +1,16 @@
-"""Spark session helpers and the shared output folder.
+"""Spark session helpers and the shared folder for stored tables.
 
-Jobs that write tables put them under one shared folder.  It is taken from the
-session: ``spark.areastats.output.dir`` when set, else a subfolder of the
-checkpoint folder the cluster names in ``spark.checkpoint.dir``, else a
-subfolder of the SQL warehouse (``spark.sql.warehouse.dir``), where Spark keeps
-managed tables.  Nothing here invents a machine-local folder.
+Everything a job stores goes to a folder that all machines of the cluster
+share: ``spark.areastats.output.dir`` when set, else the folder named in
+``spark.checkpoint.dir``.  Nothing here invents a machine-local folder.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.areastats.output.dir"
+CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "areastats", **conf: str) -> SparkSession:
@@ -42,33 +39,34 @@ def build_session(master: str | None = None, app_name: str = "areastats", **conf
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The checkpoint folder the session was started with, if any."""
+def shared_dir(spark: SparkSession) -> str | None:
+    """The folder the session keeps checkpoints in, the same for every session with the same settings."""
+    configured = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    if configured:
+        return configured.rstrip("/")
+    # Spark adds a folder of its own for each session below the one it was given.
     current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return current.rstrip("/").rpartition("/")[0] if current else None
 
 
-def output_dir(spark: SparkSession, *parts: str) -> str:
-    """Folder for tables written by the jobs, joined with ``parts``."""
-    root = spark.conf.get(OUTPUT_DIR_KEY, None)
-    if not root:
-        base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-        root = base.rstrip("/") + "/areastats"
-    return "/".join([root.rstrip("/"), *parts]) if parts else root
+def prepare_checkpoints(spark: SparkSession) -> bool:
+    """Make sure ``DataFrame.checkpoint`` works; False when no folder is configured."""
+    if not spark.sparkContext.getCheckpointDir():
+        folder = shared_dir(spark)
+        if not folder:
+            return False
+        spark.sparkContext.setCheckpointDir(folder)
+    return True
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is configured."""
-    current = checkpoint_dir(spark)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    os.makedirs(fallback, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
+def output_dir(spark: SparkSession, *parts: str) -> str:
+    """Folder for tables written by the jobs, joined with ``parts``; the same in a restarted session."""
+    root = spark.conf.get(OUTPUT_DIR_KEY, None) or shared_dir(spark)
+    if not root:
+        raise ValueError(f"set {OUTPUT_DIR_KEY} or {CHECKPOINT_DIR_KEY} to a folder that all machines share")
+    if not spark.conf.get(OUTPUT_DIR_KEY, None):
+        root += "/areastats"
+    return "/".join([root.rstrip("/"), *parts])
 
 
 def stored_or_none(df: DataFrame) -> DataFrame | None:
@@ -78,9 +76,4 @@ def stored_or_none(df: DataFrame) -> DataFrame | None:
     stored rows survive the loss of an executor, and later plans read them
     instead of recomputing ``df``.
     """
-    spark = df.sparkSession
-    if not checkpoint_dir(spark):
-        return None
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    return df.checkpoint(eager=True)
+    return df.checkpoint(eager=True) if prepare_checkpoints(df.sparkSession) else None
