@@ -4,21 +4,24 @@ Every line of a text is a chain of words tagged clean or toxic.  A word's
 emission weight is the sum of the weights of its features (the word and its
 first letters, so inflected and disguised forms of a stem are recognised);
 transition weights tie neighbours.  Forward-backward gives each word's
-marginal probability of being toxic.  A document's score is its highest
-marginal; runs of words above one half are the offending spans.
+marginal probability of being toxic; runs of words above one half are the
+offending spans.  A document's marginals aggregate to their highest value,
+their sum and their density, and a few boosted trees turn these into its score:
+a stray word that merely looks toxic weighs less than several.
 
 Training needs labelled words.  Where only whole documents are labelled,
 ``mark_toxic_words`` finds the word features that toxic documents have and
 clean ones lack, and tags words with such a feature inside toxic documents.
 
-Defined results: a NULL or empty text scores 0 and has no spans; repeated rows
-get equal results; without labelled toxic documents every score is 0.
+Defined results: a NULL or empty text has no spans and the lowest score;
+repeated rows get equal results; without labelled toxic documents every score is
+close to 0.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -26,8 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
+from areastats.llm.boosting import Trees, fit_trees
+
 PUNCTUATION = "\"'.,;:!?()[]{}<>|*#$%&-_/\\"
-PREFIXES = (3, 4, 5)
+PREFIXES = (3, 4, 5, 6, 7)
+#: Features that say less than this are dropped, so that most words need no look-up of their features.
+LEAST_WEIGHT = 0.5
 SPANS = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
 
 
@@ -39,11 +46,15 @@ def word_features(word: str) -> list[str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Feature weights in favour of the toxic tag, the bias, and log transition weights [from, to]."""
+    """Feature weights in favour of the toxic tag, the bias, log transition weights [from, to], and the score's trees."""
 
     weights: dict[str, float]
     bias: float
     transitions: np.ndarray
+    trees: Trees | None = None
+
+
+_HARMLESS = ToxicityModel({}, -30.0, np.zeros((2, 2)))
 
 
 def marginals(emission: np.ndarray, lengths: np.ndarray, transitions: np.ndarray):
@@ -91,11 +102,11 @@ def marginals(emission: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
     return tagged, both, entered
 
 
-def fit_crf(lines: Iterable[tuple[list[str], list[int]]], rounds: int = 60, penalty: float = 1e-3) -> ToxicityModel:
+def fit_crf(lines: Iterable[tuple[list[str], list[int]]], rounds: int = 40, penalty: float = 1e-3) -> ToxicityModel:
     """Fit by gradient ascent on the likelihood of the tags (1: toxic) of the given lines of words."""
     lines = [(words, tags) for words, tags in lines if words]
     if not any(any(tags) for _, tags in lines):
-        return ToxicityModel({}, -30.0, np.zeros((2, 2)))
+        return _HARMLESS
     lengths = np.array([len(words) for words, _ in lines])
     tags = np.concatenate([tags for _, tags in lines]).astype(float)
     known: dict[str, int] = {}
@@ -128,12 +139,12 @@ def fit_crf(lines: Iterable[tuple[list[str], list[int]]], rounds: int = 60, pena
         ]) - penalty * len(tags) / 1000 * theta
         squares += gradient**2
         theta += 0.5 * gradient / np.sqrt(squares)
-    weights = {name: float(theta[i]) for name, i in known.items() if abs(theta[i]) > 1e-3}
+    weights = {name: float(theta[i]) for name, i in known.items() if abs(theta[i]) >= LEAST_WEIGHT}
     return ToxicityModel(weights, float(theta[-5]), theta[-4:].reshape(2, 2))
 
 
 def mark_toxic_words(
-    examples: DataFrame, text: str = "text", label: str = "toxic", min_documents: int = 5, max_features: int = 5_000
+    examples: DataFrame, text: str = "text", label: str = "toxic", min_documents: int = 4, max_features: int = 5_000
 ) -> set[str]:
     """Word features found in at least ``min_documents`` toxic documents and rarely in clean ones.
 
@@ -154,21 +165,22 @@ def mark_toxic_words(
     counted = found.groupBy("feature").agg(F.sum("toxic").alias("n1"), F.sum(1 - F.col("toxic")).alias("n0"))
     strong = counted.where(
         (F.length("feature") >= min(PREFIXES)) & (F.col("n1") >= min_documents)
-        & (F.col("n1") / F.lit(total.toxic) > 30 * (F.col("n0") + 1) / F.lit(clean))
+        & (F.col("n1") / F.lit(total.toxic) > 15 * (F.col("n0") + 1) / F.lit(clean))
     )
     return {r.feature for r in strong.orderBy(F.desc("n1"), "feature").limit(max_features).collect()}
 
 
-def fit_toxicity(examples: DataFrame, text: str = "text", label: str = "toxic", max_lines: int = 10_000) -> ToxicityModel:
+def fit_toxicity(examples: DataFrame, text: str = "text", label: str = "toxic", max_lines: int = 4_000) -> ToxicityModel:
     """Fit the field on whole labelled documents.
 
     Words are tagged by ``mark_toxic_words``.  The field then learns from at
     most ``max_lines`` lines of each label, the first by a hash of the line;
     longer lines than 3,000 characters serve the counts only.
     """
+    examples = examples.select(text, label).checkpoint()  # read several times
     marked = mark_toxic_words(examples, text, label)
     if not marked:
-        return ToxicityModel({}, -30.0, np.zeros((2, 2)))
+        return _HARMLESS
     lines = examples.where(F.col(label).isin(0, 1)).select(
         F.col(label).cast("int").alias("toxic"), F.explode(F.split(F.lower(text), "\n")).alias("line")
     ).where(F.length("line").between(1, 3_000))
@@ -179,32 +191,46 @@ def fit_toxicity(examples: DataFrame, text: str = "text", label: str = "toxic",
     for row in rows:
         words = row.line.split()
         tagged.append((words, [int(row.toxic and any(f in marked for f in word_features(w))) for w in words]))
-    return fit_crf(tagged)
+    model = fit_crf(tagged)
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def totals(texts: pd.Series) -> pd.Series:
+        return pd.Series(tag_texts(texts, model)[0].tolist(), dtype=object)
+
+    known = examples.where(F.col(label).isin(0, 1)).select(
+        F.col(label).cast("double").alias("y"), totals(F.col(text)).alias("x")
+    ).collect()
+    x = np.array([row.x for row in known]).reshape(len(known), 3)
+    return replace(model, trees=fit_trees(x, np.array([row.y for row in known]), trees=30, depth=3))
 
 
-def tag_texts(texts: Iterable[str | None], model: ToxicityModel) -> tuple[list[float], list[list[tuple[int, int]]]]:
-    """Score and toxic spans (character offsets, end exclusive) of each whole text."""
+def tag_texts(texts: Iterable[str | None], model: ToxicityModel) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
+    """Highest, total and mean marginal, and the toxic spans (character offsets, end exclusive), of each whole text."""
     emissions, lengths, owners, texts = [], [], [], list(texts)
     memo: dict[str, float] = {}
     weights = model.weights
+    heads = {name.lstrip("=")[:PREFIXES[0]] for name in weights}
     for i, text in enumerate(texts):
         for line in (text or "").split("\n"):
             words = line.lower().split()
             if words:
-                for word in words:
-                    if word not in memo:
-                        memo[word] = model.bias + sum(weights.get(f, 0.0) for f in word_features(word))
+                for word in set(words).difference(memo):
+                    memo[word] = model.bias
+                    if word.strip(PUNCTUATION)[: PREFIXES[0]] in heads:
+                        memo[word] += sum(weights.get(f, 0.0) for f in word_features(word))
                 emissions.append(np.fromiter(map(memo.__getitem__, words), dtype=float, count=len(words)))
                 lengths.append(len(words))
                 owners.append(i)
-    scores, spans = [0.0] * len(texts), [[] for _ in texts]
+    totals, spans = np.zeros((len(texts), 3)), [[] for _ in texts]
     if not lengths:
-        return scores, spans
+        return totals, spans
     tagged, _, _ = marginals(np.concatenate(emissions), np.array(lengths), model.transitions)
     ends = np.cumsum(lengths)
     highest = np.maximum.reduceat(tagged, ends - lengths)
-    for i, value in zip(owners, highest.tolist()):
-        scores[i] = max(scores[i], value)
+    np.maximum.at(totals[:, 0], owners, highest)
+    # Words that are surely clean would add up over a long text.
+    totals[:, 1] = np.bincount(owners, np.add.reduceat(np.where(tagged > 0.05, tagged, 0), ends - lengths), len(texts))
+    totals[:, 2] = totals[:, 1] / np.maximum(np.bincount(owners, lengths, len(texts)), 1)
     flagged = {owners[k] for k in np.flatnonzero(highest > 0.5)}
     position = dict.fromkeys(flagged, 0)
     for k, i in enumerate(owners):
@@ -224,7 +250,7 @@ def tag_texts(texts: Iterable[str | None], model: ToxicityModel) -> tuple[list[f
                     else:
                         found.append((start, end))
                 position[i] = end
-    return scores, spans
+    return totals, spans
 
 
 def score_toxicity(
@@ -237,9 +263,9 @@ def score_toxicity(
     def tags(texts: pd.Series) -> pd.DataFrame:
         scores, found = [], []
         for start in range(0, len(texts), 1_000):
-            part = tag_texts(texts.iloc[start: start + 1_000], model)
-            scores += part[0]
-            found += [[{"start": a, "end": b} for a, b in one] for one in part[1]]
+            totals, toxic = tag_texts(texts.iloc[start: start + 1_000], model)
+            scores += (model.trees.scores(totals) if model.trees else totals[:, 0]).tolist()
+            found += [[{"start": a, "end": b} for a, b in one] for one in toxic]
         return pd.DataFrame({"score": pd.Series(scores, dtype=float), "spans": pd.Series(found, dtype=object)})
 
     return (
