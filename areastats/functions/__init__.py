@@ -1,23 +1,20 @@
 """Column expressions used by the cleaning pipeline and the reports."""
 
-from areastats.functions.codes import cast_key, parent_code, rate_per, trailing_code
+from areastats.functions.codes import parent_code, rate_per, trailing_code
 from areastats.functions.text import (
     ascii_fold,
     differs_ignore_case,
     email_provider,
     integer_or_null,
-    is_integer_text,
     relabel,
     year_prefix,
 )
 
 __all__ = [
     "ascii_fold",
-    "cast_key",
     "differs_ignore_case",
     "email_provider",
     "integer_or_null",
-    "is_integer_text",
     "parent_code",
     "rate_per",
     "relabel",

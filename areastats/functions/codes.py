@@ -15,7 +15,7 @@ def _col(c: ColumnOrName) -> Column:
 def trailing_code(text: ColumnOrName, width: int = 5) -> Column:
     """The last ``width`` characters as a long (leading zeros dropped); NULL if not digits."""
     tail = F.right(_col(text), F.lit(width))
-    return F.when(tail.rlike(rf"^[0-9]{{{width}}}$"), tail.cast("long"))
+    return F.when(tail.rlike(rf"^[0-9]{{{width}}}\z"), tail.cast("long"))
 
 
 def parent_code(code: ColumnOrName, digits: int = 3) -> Column:
@@ -27,8 +27,3 @@ def parent_code(code: ColumnOrName, digits: int = 3) -> Column:
 def rate_per(count: ColumnOrName, base: ColumnOrName, per: int = 1000) -> Column:
     """``per * count / base`` as a double; NULL when the base is NULL or 0."""
     return F.try_divide(_col(count).cast("double") * F.lit(float(per)), _col(base).cast("double"))
-
-
-def cast_key(code: ColumnOrName, to: str = "long") -> Column:
-    """Convert a join key between text and integer; unparseable text gives NULL."""
-    return _col(code).try_cast(to)

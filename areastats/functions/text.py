@@ -13,13 +13,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
 # Text between the last '@' and the first '.' after it, the dot being required.
 _PROVIDER_PATTERN = r"@([^@.]*)\.[^@]*$"
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # ICU4J is a Spark dependency; its static decompose(text, compat) with compat=true is NFKD.
 _NORMALIZER_CLASS = "com.ibm.icu.text.Normalizer"
 _NON_ASCII_PATTERN = r"[^\x00-\x7F]"
@@ -43,12 +42,7 @@ def email_provider(email: ColumnOrName) -> Column:
 def year_prefix(text: ColumnOrName) -> Column:
     """First four characters as a long when all four are ASCII digits, else NULL."""
     head = F.substring(_col(text), 1, 4)
-    return F.when(head.rlike(r"^[0-9]{4}$"), head.cast("long"))
-
-
-def is_integer_text(text: ColumnOrName) -> Column:
-    """True when the text is an optional sign followed by digits; NULL text gives False."""
-    return F.coalesce(_col(text).rlike(_INTEGER_PATTERN), F.lit(False))
+    return F.when(head.rlike(r"^[0-9]{4}\z"), head.cast("long"))
 
 
 def integer_or_null(text: ColumnOrName) -> Column:
@@ -83,6 +77,3 @@ def relabel(col: ColumnOrName, mapping: Mapping[str, str]) -> Column:
         pairs.extend([F.lit(key), F.lit(value)])
     lookup = F.create_map(*pairs)
     return F.coalesce(F.try_element_at(lookup, _col(col)), _col(col))
-
-
-STRING = T.StringType()

@@ -17,77 +17,6 @@ def _cols(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def group_count(df: DataFrame, keys: str | Sequence[str], col: str, alias: str = "count") -> DataFrame:
-    """Non-missing values of ``col`` per group; rows with a missing key are dropped."""
-    keys = _cols(keys)
-    return df.na.drop(subset=keys).groupBy(*keys).agg(F.count(col).alias(alias))
-
-
-def conditional_counts(df: DataFrame, keys: str | Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
-    """One count per named condition and group; 0 when nothing matches."""
-    return df.groupBy(*_cols(keys)).agg(*[F.count_if(c).alias(name) for name, c in conditions.items()])
-
-
-def distinct_counts(df: DataFrame, keys: str | Sequence[str], cols: Mapping[str, str]) -> DataFrame:
-    """Exact distinct counts (NULL ignored) of each column, per group.
-
-    With a single column the rows are first reduced to distinct (key, value)
-    pairs, which partial aggregation does before any shuffle, then counted.
-    """
-    keys = _cols(keys)
-    if len(cols) == 1:
-        (alias, col), = cols.items()
-        return (
-            df.select(*keys, col)
-            .where(F.col(col).isNotNull())
-            .distinct()
-            .groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias(alias))
-        )
-    return df.groupBy(*keys).agg(*[F.count_distinct(c).alias(a) for a, c in cols.items()])
-
-
-def banded_sums(
-    df: DataFrame,
-    keys: str | Sequence[str],
-    by: str,
-    measure: str,
-    bands: Mapping[str, tuple[int, int]],
-) -> DataFrame:
-    """Sum ``measure`` over closed bands of ``by``; an empty band gives 0."""
-    return df.groupBy(*_cols(keys)).agg(
-        *[
-            F.coalesce(F.sum(F.when(F.col(by).between(lo, hi), F.col(measure))), F.lit(0)).cast("long").alias(name)
-            for name, (lo, hi) in bands.items()
-        ]
-    )
-
-
-def subtotal(
-    df: DataFrame,
-    where: Column,
-    labels: Mapping[str, Column],
-    measures: Mapping[str, Column],
-    keep_members: bool = True,
-) -> DataFrame:
-    """Sum a subset of rows into one labelled row.
-
-    ``labels`` give the literal columns of the new row and ``measures`` its
-    aggregates.  The row is added beside the members or replaces them.
-    """
-    total = df.where(where).agg(*[m.alias(n) for n, m in measures.items()])
-    for name, value in labels.items():
-        total = total.withColumn(name, value)
-    total = total.select(*df.columns)
-    base = df if keep_members else df.where(~F.coalesce(where, F.lit(False)))
-    return base.unionByName(total)
-
-
-def group_median(df: DataFrame, keys: str | Sequence[str], col: str, alias: str = "median") -> DataFrame:
-    """Exact median per group, interpolated for even counts."""
-    return df.groupBy(*_cols(keys)).agg(F.median(col).alias(alias))
-
-
 def box_stats(df: DataFrame, keys: str | Sequence[str], col: str, whisker: float = 1.5) -> DataFrame:
     """Box-plot statistics per group of observations.
 
@@ -140,18 +69,19 @@ def box_stats(df: DataFrame, keys: str | Sequence[str], col: str, whisker: float
     )
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Remove duplicate rows (over ``cols`` when given); NULLs compare equal."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def first_per_key(df: DataFrame, keys: str | Sequence[str], order_by: str, values: Sequence[str]) -> DataFrame:
-    """Per key, the ``values`` of the row with the smallest ``order_by``; NULL keys dropped."""
+    """Per key, the ``values`` of the row with the smallest ``order_by``; NULL keys dropped.
+
+    Repeated values are reduced first by an aggregate that needs no sort; only
+    the distinct ones meet ``min_by``, which sorts where values are text.
+    """
     keys = _cols(keys)
     picked = F.min_by(F.struct(*[F.col(c) for c in values]), F.col(order_by)).alias("__first")
     return (
         df.where(F.col(order_by).isNotNull())
         .na.drop(subset=keys)
+        .groupBy(*keys, *values)
+        .agg(F.min(order_by).alias(order_by))
         .groupBy(*keys)
         .agg(picked)
         .select(*keys, *[F.col("__first." + c).alias(c) for c in values])

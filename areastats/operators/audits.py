@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastats.functions.text import ascii_fold
+from areastats.functions.text import ascii_fold, differs_ignore_case
 
 
 def audit_dependency(df: DataFrame, key: str, value: str, alias: str | None = None) -> DataFrame:
@@ -72,10 +72,12 @@ def audit_name_mismatch(
     dim = dimension.select(F.col(key), F.col(dimension_name).alias("model_department"))
     joined = fact.select(*keep, key, F.col(fact_name).alias("registry_department")).join(dim, key, "inner")
     a, b = F.col("registry_department"), F.col("model_department")
-    differs = F.coalesce(F.lower(a) != F.lower(b), F.lit(False))
+    differs = F.coalesce(differs_ignore_case(a, b), F.lit(False))
     found = joined.where(differs)
     if fold:
-        # Names equal ignoring case stay equal after folding, so only the rows that differ
-        # before folding are folded.
-        found = found.where(F.coalesce(F.lower(ascii_fold(a)) != F.lower(ascii_fold(b)), F.lit(False)))
+        # Names equal ignoring case stay equal after folding, and the rest repeat a few spellings:
+        # each distinct pair of names is folded once.
+        pairs = found.select("registry_department", "model_department").distinct()
+        differing = pairs.where(F.coalesce(differs_ignore_case(ascii_fold(a), ascii_fold(b)), F.lit(False)))
+        found = found.join(differing, ["registry_department", "model_department"], "left_semi")
     return found.select(*keep, key, "registry_department", "model_department")

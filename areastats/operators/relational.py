@@ -1,8 +1,4 @@
-"""Projections, filters, reshaping, joins and set operations.
-
-Most of these are one Spark call; they exist so that the pipeline reads in the
-terms of the domain and so that each can be tested on its own.
-"""
+"""Flag columns to rows, corrections, code reconciliation and size-checked joins."""
 
 from __future__ import annotations
 
@@ -12,36 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, columns: Sequence[str], rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Keep ``columns`` in order and rename some of them."""
-    out = df.select(*columns)
-    return out.withColumnsRenamed(dict(rename)) if rename else out
-
-
-def column_range(df: DataFrame, start: str | int, stop: str | int | None = None) -> DataFrame:
-    """Keep a run of columns: by name (``stop`` included) or by position (``stop`` excluded)."""
-    names = df.columns
-    if isinstance(start, str):
-        i = names.index(start)
-        j = len(names) if stop is None else names.index(stop) + 1
-        return df.select(*names[i:j])
-    return df.select(*names[slice(start, stop)])
-
-
-def filter_compare(df: DataFrame, **conditions) -> DataFrame:
-    """Filter on equalities and closed ranges: ``col=value`` or ``col=(low, high)``; all must hold."""
-    cond = F.lit(True)
-    for name, value in conditions.items():
-        c = F.col(name)
-        cond = cond & (c.between(*value) if isinstance(value, tuple) else c == value)
-    return df.where(cond)
-
-
-def filter_any_flag(df: DataFrame, flags: Sequence[str]) -> DataFrame:
-    """Keep rows where at least one flag equals 1; a NULL flag counts as unset."""
-    return df.where(any_flag_set(flags))
-
-
 def any_flag_set(flags: Sequence[str]) -> Column:
     """At least one flag equals 1, for use in filters and ``when``.
 
@@ -56,30 +22,6 @@ def any_flag_set(flags: Sequence[str]) -> Column:
     return cond if cond is not None else F.lit(False)
 
 
-def filter_pattern(df: DataFrame, col: str, pattern: str, kind: str = "like", negate: bool = False) -> DataFrame:
-    """Filter on a prefix, a SQL ``LIKE`` pattern or a regex; a NULL value never matches."""
-    c = F.col(col)
-    if kind == "prefix":
-        cond = c.startswith(pattern)
-    elif kind == "like":
-        cond = c.like(pattern)
-    elif kind == "regex":
-        cond = c.rlike(pattern)
-    else:
-        raise ValueError(f"unknown pattern kind {kind!r}")
-    cond = F.coalesce(cond, F.lit(False))
-    return df.where(~cond & c.isNotNull() if negate else cond)
-
-
-def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows where any listed column is NULL (or NaN)."""
-    out = df.na.drop(subset=list(cols))
-    for c in cols:
-        if dict(df.dtypes)[c] in ("double", "float"):
-            out = out.where(~F.isnan(F.col(c)))
-    return out
-
-
 def flags_to_bridge(
     df: DataFrame,
     key: str,
@@ -173,47 +115,6 @@ def reconcile_codes(
     )
 
 
-def join_hierarchy(fact: DataFrame, *steps: tuple[DataFrame, str]) -> DataFrame:
-    """Inner equi-joins from a fact up a hierarchy, one (dimension, key) per step."""
-    out = fact
-    for dim, key in steps:
-        out = out.join(dim, key, "inner")
-    return out
-
-
-def join_left(dimension: DataFrame, *facts: tuple[DataFrame, str]) -> DataFrame:
-    """Left equi-joins from a dimension, so members without facts survive."""
-    out = dimension
-    for fact, key in facts:
-        out = out.join(fact, key, "left")
-    return out
-
-
 def attach_aligned(left: DataFrame, right: DataFrame, ordinal: str = "ordinal") -> DataFrame:
     """Put two tables side by side row for row on an explicit ordinal; the shorter is padded."""
     return left.join(right, ordinal, "full")
-
-
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """SQL ``UNION``: by position, duplicates removed."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.union(df)
-    return out.distinct()
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Stack tables by column name, keeping duplicates."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out
-
-
-def sort_rows(df: DataFrame, keys: Sequence[tuple[str | Column, str]]) -> DataFrame:
-    """Sort on several keys, each ``'asc'`` or ``'desc'``, missing values last."""
-    order = []
-    for key, direction in keys:
-        c = F.col(key) if isinstance(key, str) else key
-        order.append(c.asc_nulls_last() if direction == "asc" else c.desc_nulls_last())
-    return df.orderBy(*order)

@@ -19,7 +19,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areastats.functions.text import is_integer_text
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
 _B = "__sec_bucket"
@@ -126,37 +125,3 @@ def section_part(
         f"WHEN {before_footer} AND coalesce({footer_like}, false) THEN 'footer' "
         f"WHEN {before_footer} THEN 'detail' ELSE 'after' END"
     )
-
-
-def split_section_footer(
-    df: DataFrame,
-    is_marker: Column,
-    is_footer: Column,
-    partition_by: Sequence[str] = ("file",),
-    order_by: str = "row_no",
-    value_col: str = "value",
-    first_detail_offset: int = 3,
-) -> tuple[DataFrame, DataFrame]:
-    """Separate each section's detail rows from its footer.
-
-    Returns ``(details, footers)``: the rows at or past
-    ``first_detail_offset`` that come before the footer (all of them when
-    there is none), and one row per section with ``footer_row_no`` and
-    ``footer_value`` (NULL when the section has no footer).
-    """
-    parts = list(partition_by)
-    sections = assign_sections(
-        df, is_marker, {}, partition_by=parts, order_by=order_by, track={"__prev_footer": is_footer}
-    ).withColumn("__footer_like", is_footer)
-    sections = sections.withColumn("__part", section_part("offset", "__footer_like", "__prev_footer", first_detail_offset))
-    details = sections.where(F.col("__part") == "detail").drop("__part", "__prev_footer", "__footer_like")
-    footer = F.when(F.col("__part") == "footer", F.struct(F.col(order_by).alias("r"), F.col(value_col).alias("v")))
-    footers = sections.groupBy(*parts, MARKER_ROW).agg(F.max(footer).alias("__f")).select(
-        *parts, MARKER_ROW, F.col("__f.r").alias("footer_row_no"), F.col("__f.v").alias("footer_value")
-    )
-    return details, footers
-
-
-def integer_label_footer(label: str = "label") -> Column:
-    """Footer rule of the census report: a label that is not an integer (NULL included)."""
-    return ~is_integer_text(label)

@@ -97,3 +97,20 @@ def departments_without_population(departments: DataFrame, rules: Rules = DEFAUL
         "department_id", "department", "province_id", "pop_total",
         school_age.alias("school_age_population"), reason.alias("reason"),
     ).where(F.col("reason").isNotNull())
+
+
+def registry_freshness(school_registry: DataFrame, cutoff: str = "2020-01-01 00:00:00") -> DataFrame:
+    """Per province, the oldest and newest change of a school record and the share of records older than ``cutoff``.
+
+    Records without a time do not count; a province that has only such records
+    gets NULLs.
+    """
+    from pyspark.sql import functions as F
+
+    changed = F.col("updated_at")
+    stale = F.count_if(changed < F.lit(cutoff).cast(dict(school_registry.dtypes)["updated_at"]))
+    return school_registry.groupBy("province").agg(
+        F.min(changed).alias("oldest"),
+        F.max(changed).alias("newest"),
+        F.try_divide(stale.cast("double"), F.count(changed).cast("double")).alias("stale_share"),
+    )

@@ -19,6 +19,7 @@ from areastats.operators.relational import broadcast_if_bounded
 from areastats.plans import checks, reports
 from areastats.plans.model import Model, build_model
 from areastats.plans.rules import DEFAULT_RULES, Rules
+from areastats.session import stored
 from areastats.sources.tables import Inputs
 
 
@@ -50,7 +51,8 @@ def _row_counts(spark: SparkSession, written: Mapping[str, str], name_col: str)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.select(name_col, F.col("rows").cast("long").alias("rows"))
+    # Counted now: a later run may replace the tables while the caller still holds the summary.
+    return stored(out.select(name_col, F.col("rows").cast("long").alias("rows")))
 
 
 def build_model_tables(
@@ -64,10 +66,11 @@ def build_model_tables(
     model = build_model(spark, inputs, rules, store_dimension=False)
     written = {name: f"{out_dir}/{name}" for name in Model.NAMES}
     departments = write_table(model.departments, written["departments"])
-    stored = {"departments": broadcast_if_bounded(departments, rules.dimension_broadcast_rows)}
+    tables = {"departments": broadcast_if_bounded(departments, rules.dimension_broadcast_rows)}
     rest = {name: (getattr(model, name), written[name]) for name in Model.NAMES if name != "departments"}
-    stored.update(write_tables(rest))
-    return _row_counts(spark, written, "table"), Model(**stored)
+    tables.update(write_tables(rest))
+    tables["school_places"] = model.school_places
+    return _row_counts(spark, written, "table"), Model(**tables)
 
 
 def registry_checks(inputs: Inputs, model: Model, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
@@ -91,24 +94,8 @@ def registry_quality_report(
     write_tables({name: (df, written[name]) for name, df in found.items()})
     summary = _row_counts(spark, written, "check").withColumnRenamed("rows", "findings")
     summary_path = f"{out_dir}/registry_quality_report"
-    stored = write_table(summary, summary_path)
-    return stored, {**written, "registry_quality_report": summary_path}
-
-
-def report_tables(model: Model, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """The eight reports over one model, by name."""
-    by_level = reports.schools_by_level(model, rules)
-    covered = reports.coverage(model, rules)
-    return {
-        "schools_by_level": by_level,
-        "libraries_since": reports.libraries_since(model, rules),
-        "coverage": covered,
-        "top_email_provider": reports.top_email_provider(model),
-        "libraries_by_province": reports.libraries_by_province(model),
-        "supply_vs_population": reports.supply_vs_population(by_level),
-        "school_distribution": reports.school_distribution(model, rules),
-        "rates_per_thousand": reports.rates_per_thousand(covered),
-    }
+    write_table(summary, summary_path)
+    return summary, {**written, "registry_quality_report": summary_path}
 
 
 def area_analysis_run(

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from areastats.functions.codes import parent_code, trailing_code
 from areastats.functions.text import ascii_fold, email_provider, integer_or_null, year_prefix
 from areastats.operators.aggregates import first_per_key
 from areastats.operators.ids import assign_row_id
-from areastats.operators.relational import broadcast_if_bounded, flags_to_bridge, override_rows, reconcile_codes
+from areastats.operators.relational import any_flag_set, broadcast_if_bounded, flags_to_bridge, override_rows, reconcile_codes
 from areastats.operators.sections import MARKER_ROW, assign_sections, section_part
 from areastats.plans.rules import DEFAULT_RULES, Rules
 from areastats.session import stored_or_none
@@ -37,10 +38,11 @@ class Model:
     dense ids, so it is only built when a report asks for it.
     """
 
+    EXTRAS = ("library_facts", "school_places")
     NAMES = ("provinces", "departments", "libraries", "schools", "levels", "school_levels")
 
     def __init__(self, **tables):
-        unknown = set(tables) - set(self.NAMES) - {"library_facts"}
+        unknown = set(tables) - set(self.NAMES) - set(self.EXTRAS)
         if unknown:
             raise TypeError(f"unknown model tables: {sorted(unknown)}")
         self._sources = tables
@@ -64,6 +66,11 @@ class Model:
         """Library rows for counting: the libraries table, or the same rows without ids when given."""
         return self._get("library_facts") if "library_facts" in self._sources else self.libraries
 
+    @property
+    def school_places(self) -> DataFrame:
+        """Each kept school's levels and department codes, one row per school."""
+        return self._get("school_places")
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self._get(name) for name in self.NAMES}
 
@@ -118,6 +125,22 @@ def build_school_levels(school_registry: DataFrame, rules: Rules = DEFAULT_RULES
     return flags_to_bridge(kept_school_rows(school_registry, rules), "school_id", rules.level_flags)
 
 
+def school_places(school_registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per kept school: its distinct department codes, and a flag ``level_<id>`` per level it offers anywhere."""
+    return (
+        kept_school_rows(school_registry, rules)
+        .where(F.col("school_id").isNotNull())
+        .groupBy("school_id")
+        .agg(
+            F.collect_set("department_id").alias("department_ids"),
+            *[
+                F.max(F.coalesce(any_flag_set(flags), F.lit(False))).alias(f"level_{level}")
+                for level, flags in rules.level_flags.items()
+            ],
+        )
+    )
+
+
 def build_levels(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The level lookup table."""
     schema = T.StructType([T.StructField("level_id", T.LongType()), T.StructField("level", T.StringType())])
@@ -130,11 +153,12 @@ def build_levels(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> DataFrame
 def is_marker(rules: Rules = DEFAULT_RULES, label: str = "label"):
     """A census section marker: the label starts with the marker text and ends in the code digits."""
     return F.expr(
-        f"coalesce(startswith(`{label}`, '{rules.marker_prefix}') AND `{label}` RLIKE '[0-9]{{{rules.code_width}}}$', false)"
+        f"coalesce(startswith(`{label}`, '{rules.marker_prefix}') AND `{label}` RLIKE '[0-9]{{{rules.code_width}}}\\\\z', false)"
     )
 
 
-INTEGER_SQL = "^[+-]?[0-9]+$"
+# For SQL text, where a backslash is written twice.
+INTEGER_SQL = r"^[+-]?[0-9]+\\z"
 
 
 FOOTER_TRACK = "previous_footer_like"
@@ -147,12 +171,11 @@ def census_sections(census_cells: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     row), 'footer' (the printed total) or 'after' (rows below the footer).
     """
     footer_like = f"NOT coalesce(label RLIKE '{INTEGER_SQL}', false)"
-    width = rules.code_width
     sections = assign_sections(
         census_cells,
         is_marker(rules),
         {
-            "section_code": F.expr(f"CASE WHEN right(label, {width}) RLIKE '^[0-9]{{{width}}}$' THEN CAST(right(label, {width}) AS BIGINT) END"),
+            "section_code": trailing_code("label", rules.code_width),
             "section_name": F.col("value"),
         },
         partition_by=["file"],
@@ -275,10 +298,8 @@ def build_departments(
     folded = summed.select(
         "department_id",
         F.when(F.col("is_total"), F.col("department")).otherwise(ascii_fold("department")).alias("department"),
-        F.expr(
-            f"CASE WHEN is_total THEN CAST({int(rules.capital_province_id)} AS BIGINT) "
-            "ELSE CAST(floor(CAST(department_id AS DECIMAL(20, 0)) / 1000) AS BIGINT) END"
-        ).alias("province_id"),
+        F.when(F.col("is_total"), F.lit(rules.capital_province_id).cast("long"))
+        .otherwise(parent_code("department_id")).alias("province_id"),
         *POPULATION_COLUMNS,
     )
     schema = T.StructType(
@@ -347,4 +368,5 @@ def build_model(
         schools=schools,
         levels=lambda: build_levels(spark, rules),
         school_levels=lambda: build_school_levels(inputs.school_registry, rules),
+        school_places=lambda: school_places(inputs.school_registry, rules),
     )

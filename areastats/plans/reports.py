@@ -51,16 +51,14 @@ def schools_by_level(model: Model, rules: Rules = DEFAULT_RULES, ordered: bool =
     Rows are sorted by province, then most primaries first; ``ordered=False``
     skips that global sort for callers that reorder the rows themselves.
     """
-    placed = model.schools.where(F.col("school_id").isNotNull()).select("school_id", "department_id").distinct()
+    # One row per school, so only the registry's grouping by school moves many rows.
     by_level = (
-        placed.join(model.school_levels, "school_id", "inner")
-        .select("department_id", "school_id", "level_id")
-        .distinct()
+        model.school_places.select(F.explode("department_ids").alias("department_id"), "level_0", "level_1", "level_2")
         .groupBy("department_id")
         .agg(
-            F.expr("count_if(level_id = 0) AS kindergartens"),
-            F.expr("count_if(level_id = 1) AS primaries"),
-            F.expr("count_if(level_id = 2) AS secondaries"),
+            F.count_if("level_0").alias("kindergartens"),
+            F.count_if("level_1").alias("primaries"),
+            F.count_if("level_2").alias("secondaries"),
         )
     )
     departments = _with_province(
@@ -114,6 +112,23 @@ def supply_vs_population(by_level: DataFrame) -> DataFrame:
     )
 
 
+def school_supply_gaps(points: DataFrame) -> DataFrame:
+    """Per point of ``supply_vs_population``, the schools its population would have at its level's average rate.
+
+    ``gap`` is the schools above (or, negative, below) that number; both are
+    NULL in a level without population.
+    """
+    rates = points.groupBy("level").agg(
+        F.try_divide(F.sum("schools").cast("double"), F.sum("population").cast("double")).alias("rate")
+    )
+    # At most one row per level.
+    expected = F.col("rate") * F.coalesce("population", F.lit(0))
+    return points.join(F.broadcast(rates), "level").select(
+        "level", "province", "department_id", "department", "population", "schools",
+        expected.alias("expected_schools"), (F.col("schools") - expected).alias("gap"),
+    )
+
+
 # ---------------------------------------------------------------- libraries
 
 
@@ -157,13 +172,16 @@ def libraries_by_province(model: Model) -> DataFrame:
 # ---------------------------------------------------------------- coverage
 
 
-def coverage(model: Model, rules: Rules = DEFAULT_RULES, capital_population: str = "communes") -> DataFrame:
+def coverage(
+    model: Model, rules: Rules = DEFAULT_RULES, capital_population: str = "communes", ordered: bool = True
+) -> DataFrame:
     """Per department, distinct schools, libraries and population, the capital merged into one row.
 
     The capital row counts schools and libraries over every capital code.
     Its population is the communes' sum (``capital_population='communes'``),
     or, with ``'all'``, the sum over every capital code including the
-    capital's own total row, which counts its people twice.
+    capital's own total row, which counts its people twice.  ``ordered=False``
+    skips the final sort for callers that reorder the rows themselves.
     """
     lo, hi = rules.capital_range
     code = F.col("department_id")
@@ -197,18 +215,20 @@ def coverage(model: Model, rules: Rules = DEFAULT_RULES, capital_population: str
         .groupBy("is_total", "department_id", "department", "province_id")
         .agg(F.expr("CAST(sum(pop_total) AS BIGINT) AS population"))
     )
-    placed = rows.join(model.provinces.select("province_id", "province"), "province_id", "left").where(
-        F.col("is_total") | F.col("province").isNotNull()
+    placed = rows.join(model.provinces.select("province_id", "province", F.lit(True).alias("known")), "province_id", "left").where(
+        F.col("is_total") | F.col("known")
     )
     province = F.when(F.col("is_total"), F.lit(rules.capital_province)).otherwise(F.col("province"))
-    return (
+    covered = (
         placed.select(province.alias("province"), "department_id", "department", "population")
         .join(schools, "department_id", "left")
         .join(libraries, "department_id", "left")
         .select("province", "department_id", "department", _zero("schools"), _zero("libraries"), "population")
-        .orderBy(F.col("schools").desc(), F.col("libraries").desc(), F.col("province").asc_nulls_last(),
-                 F.col("department").asc_nulls_last(), "department_id")
     )
+    if not ordered:
+        return covered
+    return covered.orderBy(F.col("schools").desc(), F.col("libraries").desc(), F.col("province").asc_nulls_last(),
+                           F.col("department").asc_nulls_last(), "department_id")
 
 
 def rates_per_thousand(coverage_rows: DataFrame, per: int = 1000) -> DataFrame:

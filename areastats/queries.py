@@ -8,13 +8,13 @@ whole jobs also write their outputs under the session's output folder (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.plans import census, checks, jobs, reports
 from areastats.plans import model as m
 from areastats.plans.rules import DEFAULT_RULES, first_flag_rules
-from areastats.session import output_dir
+from areastats.session import output_dir, publish
 from areastats.sources import landing
 from areastats.sources.tables import read_inputs, read_table
 
@@ -38,12 +38,12 @@ def build_school_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_libraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per library registry row with a dense id, e-mail provider and founding year."""
-    return m.build_libraries(read_table(spark, data_dir, "library_registry"))
+    return publish(m.build_libraries(read_table(spark, data_dir, "library_registry")), "tables", "libraries")
 
 
 def build_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province dimension: the first name seen for each province code."""
-    return m.build_provinces(read_table(spark, data_dir, "library_registry"))
+    return publish(m.build_provinces(read_table(spark, data_dir, "library_registry")), "tables", "provinces")
 
 
 def build_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,8 @@ def build_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conformed department dimension."""
-    inputs = read_inputs(spark, data_dir)
-    schools = m.build_schools(inputs.school_registry)
-    return m.build_departments(m.build_population(inputs.census_cells), schools)
+    model = m.build_model(spark, read_inputs(spark, data_dir), store_dimension=False)
+    return publish(model.departments, "tables", "departments")
 
 
 def dedupe_school_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +99,14 @@ def attach_population_by_position(spark: SparkSession, data_dir: str) -> DataFra
 
 def audit_department_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Library department codes carrying more than one name."""
-    return checks.audit_department_names(read_table(spark, data_dir, "library_registry"))
+    found = checks.audit_department_names(read_table(spark, data_dir, "library_registry"))
+    return publish(found, "tables", "audit_department_names")
 
 
 def schools_without_modality(spark: SparkSession, data_dir: str) -> DataFrame:
     """School registry rows with no modality flag."""
-    return checks.schools_without_modality(read_table(spark, data_dir, "school_registry"))
+    found = checks.schools_without_modality(read_table(spark, data_dir, "school_registry"))
+    return publish(found, "tables", "schools_without_modality")
 
 
 def profile_library_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +143,11 @@ def departments_without_population(spark: SparkSession, data_dir: str) -> DataFr
     return checks.departments_without_population(_model(spark, data_dir).departments)
 
 
+def registry_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province, how recently its school records changed and the share that is stale."""
+    return checks.registry_freshness(read_table(spark, data_dir, "school_registry"))
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -186,6 +192,11 @@ def supply_vs_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.supply_vs_population(reports.schools_by_level(_model(spark, data_dir), ordered=False))
 
 
+def school_supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department and level, schools above or below what the country's average rate would give its children."""
+    return reports.school_supply_gaps(supply_vs_population(spark, data_dir))
+
+
 def school_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province, box statistics of schools per department."""
     return reports.school_distribution(_model(spark, data_dir))
@@ -193,17 +204,17 @@ def school_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rates_per_thousand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schools and libraries per 1,000 people."""
-    return reports.rates_per_thousand(reports.coverage(_model(spark, data_dir)))
+    return reports.rates_per_thousand(reports.coverage(_model(spark, data_dir), ordered=False))
 
 
 def rate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of schools and libraries per 1,000 people across departments, per province and overall."""
-    return reports.rate_correlation(reports.rates_per_thousand(reports.coverage(_model(spark, data_dir))))
+    return reports.rate_correlation(reports.rates_per_thousand(reports.coverage(_model(spark, data_dir), ordered=False)))
 
 
 def rates_per_thousand_capital_counted_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates over coverage_capital_counted_twice, with the capital's doubled population."""
-    return reports.rates_per_thousand(reports.coverage(_model(spark, data_dir), capital_population="all"))
+    return reports.rates_per_thousand(reports.coverage(_model(spark, data_dir), capital_population="all", ordered=False))
 
 
 # ---------------------------------------------------------------- whole jobs
@@ -228,44 +239,56 @@ def area_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landed files
 
+# The decoded workbooks of the last listing, by application, folder and state of the files.
+_decoded: dict[tuple, DataFrame] = {}
+
+
+def _workbook_cells(spark: SparkSession, data_dir: str, where: Column) -> DataFrame:
+    """Decoded rows of the landed workbooks that match ``where``.
 
-def _landed_workbooks(spark: SparkSession, data_dir: str, where, name: str) -> DataFrame:
-    files = read_table(spark, data_dir, "raw_files").where(where)
-    return landing.land(landing.decode_workbooks(files), output_dir(spark, "landing", name))
+    All workbooks are decoded together and published once; further queries
+    read those rows for as long as the listing of files stays the same.
+    """
+    files = read_table(spark, data_dir, "raw_files").where(landing.is_workbook())
+    state = files.agg(
+        F.count("*"), F.sum(F.xxhash64("path", "length", "modification_time").cast("decimal(38,0)"))
+    ).first()
+    key = (spark.sparkContext.applicationId, data_dir, *state)
+    if key not in _decoded:
+        _decoded.clear()
+        _decoded[key] = publish(landing.decode_workbooks(files), "landing", "workbook_cells")
+    return _decoded[key].where(where)
+
+
+def _library_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = read_table(spark, data_dir, "raw_files").where(F.col("path").endswith(".csv"))
+    return publish(landing.parse_library_files(files), "landing", "library_csv")
 
 
 def ingest_library_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed library records parsed from the landed CSV files, with file and record position."""
-    files = read_table(spark, data_dir, "raw_files").where(F.col("path").endswith(".csv"))
-    landed = landing.land(landing.parse_library_files(files), output_dir(spark, "landing", "library_csv"))
-    return landing.library_records(landed)
+    return landing.library_records(_library_files(spark, data_dir))
 
 
 def library_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Library CSV records set aside because their field count differs from the header."""
-    files = read_table(spark, data_dir, "raw_files").where(F.col("path").endswith(".csv"))
-    landed = landing.land(landing.parse_library_files(files), output_dir(spark, "landing", "library_csv"))
-    return landing.library_quarantine(landed)
+    return landing.library_quarantine(_library_files(spark, data_dir))
 
 
 def ingest_census_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed workbook decoded to one row of cell texts per non-empty sheet row."""
-    landed = _landed_workbooks(spark, data_dir, landing.is_workbook(), "workbook_cells")
-    return landing.decoded_cells(landed)
+    return landing.decoded_cells(_workbook_cells(spark, data_dir, F.lit(True)))
 
 
 def workbook_decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed workbooks that could not be decoded, with the error."""
-    landed = _landed_workbooks(spark, data_dir, landing.is_workbook(), "workbook_cells")
-    return landing.decode_failures(landed)
+    return landing.decode_failures(_workbook_cells(spark, data_dir, F.lit(True)))
 
 
 def census_cells_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded census workbooks as (file, row_no, label, value)."""
-    landed = _landed_workbooks(
-        spark, data_dir, landing.is_workbook() & F.col("path").contains("/poblacion/"), "census_workbook_cells"
-    )
-    return landing.census_cells_from_workbooks(landing.decoded_cells(landed))
+    cells = _workbook_cells(spark, data_dir, F.col("path").contains("/poblacion/"))
+    return landing.census_cells_from_workbooks(landing.decoded_cells(cells))
 
 
 def population_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +298,7 @@ def population_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_school_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed school records read from the landed registry workbooks."""
-    landed = _landed_workbooks(spark, data_dir, F.col("path").contains("/establecimientos/"), "school_workbook_cells")
-    records, quarantine = landing.school_records(landing.decoded_cells(landed))
-    landing.land(quarantine, output_dir(spark, "landing", "school_workbook_quarantine"))
-    return landing.land(records, output_dir(spark, "landing", "school_records"))
+    cells = _workbook_cells(spark, data_dir, F.col("path").contains("/establecimientos/"))
+    records, quarantine = landing.school_records(landing.decoded_cells(cells))
+    publish(quarantine, "landing", "school_workbook_quarantine")
+    return publish(records, "landing", "school_records")

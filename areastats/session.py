@@ -69,11 +69,29 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def stored_or_none(df: DataFrame) -> DataFrame | None:
-    """``df`` stored with a reliable checkpoint, or None when the session has no checkpoint folder.
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` stored with a reliable checkpoint in the shared folder.
+
+    The stored rows survive the loss of an executor, and belong to this result
+    alone: no other query or later run replaces them.
+    """
+    spark = df.sparkSession
+    if not prepare_checkpoints(spark):
+        spark.sparkContext.setCheckpointDir(output_dir(spark, "checkpoints"))
+    return df.checkpoint()
+
 
-    The checkpoint is written to the shared folder the session names, so the
-    stored rows survive the loss of an executor, and later plans read them
-    instead of recomputing ``df``.
+def publish(df: DataFrame, *name: str) -> DataFrame:
+    """Write ``df`` as a named table, replacing an earlier run's, and return its rows.
+
+    The table keeps its place over restarts.  The returned rows are a copy of
+    their own, so they stay readable after the table is written again.
     """
-    return df.checkpoint(eager=True) if prepare_checkpoints(df.sparkSession) else None
+    rows = stored(df)
+    rows.write.mode("overwrite").parquet(output_dir(df.sparkSession, *name))
+    return rows
+
+
+def stored_or_none(df: DataFrame) -> DataFrame | None:
+    """``df`` stored as ``stored`` does, or None when the session has no checkpoint folder."""
+    return stored(df) if prepare_checkpoints(df.sparkSession) else None
