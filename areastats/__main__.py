@@ -1,7 +1,8 @@
-"""Run one named query: ``python -m areastats QUERY DATA_DIR [--show N] [--out PATH]``.
+"""Run one named query: ``python -m areastats QUERY DATA_DIR [--show N] [--out PATH] [--shared-dir PATH]``.
 
 Without ``--out`` the first rows are shown; with it the result is written as
-Parquet to PATH (replacing what is there).
+Parquet to PATH (replacing what is there).  Queries that publish tables need
+``--shared-dir`` unless the Spark configuration names such a folder.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import argparse
 
 from areastats import queries
-from areastats.session import build_session
+from areastats.session import CHECKPOINT_DIR_KEY, build_session
 
 
 def main(argv=None) -> None:
@@ -21,8 +22,10 @@ def main(argv=None) -> None:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--out")
     parser.add_argument("--master")
+    parser.add_argument("--shared-dir", help="folder that all machines share, for published tables and checkpoints")
     args = parser.parse_args(argv)
-    spark = build_session(args.master)
+    conf = {CHECKPOINT_DIR_KEY: args.shared_dir} if args.shared_dir else {}
+    spark = build_session(args.master, **conf)
     df = getattr(queries, args.query)(spark, args.data_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
