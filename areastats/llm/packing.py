@@ -34,8 +34,25 @@ ROWS_PER_RANGE = 50_000
 #: Words remembered by one Python worker; the store starts anew when it is full.
 REMEMBERED_WORDS = 1_000_000
 
-_known: dict[str, dict[str, bytes]] = {}
-_tokenizers: dict[str, object] = {}
+
+class _WordIds(dict):
+    """Ids of words as bytes, tokenised when first asked for."""
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        # One word at a time: the tokenizer's batch calls start threads beyond the task's own core.
+        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self[word] = ids
+        return ids
+
+
+_known: dict[str, _WordIds] = {}
 
 
 def token_ids(texts: list[str], tokenizer_file: str) -> Iterator[bytes]:
@@ -44,22 +61,11 @@ def token_ids(texts: list[str], tokenizer_file: str) -> Iterator[bytes]:
     For tokenizers that never join characters over a space or line feed.
     Stretches between them are tokenised once and remembered.
     """
-    from tokenizers import Tokenizer
-
-    if tokenizer_file not in _tokenizers:
-        _tokenizers[tokenizer_file] = Tokenizer.from_file(tokenizer_file)
-        _known[tokenizer_file] = {}
-    tokenizer, known = _tokenizers[tokenizer_file], _known[tokenizer_file]
+    if tokenizer_file not in _known:
+        _known[tokenizer_file] = _WordIds(tokenizer_file)
+    known = _known[tokenizer_file]
     for text in texts:
-        words = text.replace("\n", " ").split(" ")
-        new = list({word for word in words if word not in known})
-        if new:
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-        yield b"".join(map(known.__getitem__, words))
+        yield b"".join(map(known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def cut_into_pieces(
