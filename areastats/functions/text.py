@@ -63,6 +63,15 @@ def ascii_fold(text: ColumnOrName) -> Column:
     return F.when(c.isNotNull(), F.regexp_replace(decomposed, _NON_ASCII_PATTERN, ""))
 
 
+def match_key(text: ColumnOrName) -> Column:
+    """The text as names and addresses are compared: ASCII-folded, lower case, no outer spaces.
+
+    Text that is ASCII already skips the normalizer.
+    """
+    c = _col(text)
+    return F.trim(F.lower(F.when(c.rlike(_NON_ASCII_PATTERN), ascii_fold(c)).otherwise(c)))
+
+
 def differs_ignore_case(a: ColumnOrName, b: ColumnOrName) -> Column:
     """True when the lower-cased texts differ; NULL when either side is NULL."""
     return F.lower(_col(a)) != F.lower(_col(b))

@@ -55,6 +55,7 @@ def query_bodies() -> dict[str, str]:
         "build_population", "build_departments", "dedupe_school_registry",
         "census_sections", "census_section_footers", "reconcile_commune_codes",
         "census_total_mismatch", "unplaced_registry_rows", "departments_without_population",
+        "libraries_in_schools", "recover_department_codes",
     ]
     bodies = {name: _read(name) for name in plain}
     by_level = _read("schools_by_level")

@@ -129,3 +129,29 @@ obs AS (
     FROM dept_prov d JOIN schools s ON s.department_id = d.department_id
     GROUP BY d.province_id, d.province, d.department_id
 )
+,
+-- Names and addresses as they are compared: no accents, lower case, no outer spaces; empty ones equal nothing.
+match_names AS (
+    SELECT name, nullif(trim(lower(regexp_replace(
+        strip_accents(replace(replace(name, 'º', 'o'), 'ª', 'a')), '[^\x00-\x7F]', '', 'g'))), '') AS key
+    FROM (
+        SELECT department AS name FROM departments UNION SELECT department FROM school_registry
+        UNION SELECT department FROM library_registry UNION SELECT province FROM school_registry
+        UNION SELECT province FROM library_registry UNION SELECT address FROM school_registry
+        UNION SELECT address FROM library_registry
+    ) WHERE name IS NOT NULL
+),
+addresses AS (
+    SELECT source, id, CASE WHEN department_id BETWEEN 2000 AND 2999 THEN 2000 ELSE department_id END AS code,
+           regexp_replace(key, ' +', ' ', 'g') AS address
+    FROM (
+        SELECT 'library' AS source, row_no AS id, department_id, address FROM library_registry
+        UNION ALL SELECT 'school', school_id, department_id, address FROM school_registry
+    ) r JOIN match_names ON name = r.address
+),
+unplaced AS (
+    SELECT DISTINCT * FROM (
+        SELECT 'school' AS source, school_id AS record_id, province, department, department_id AS registry_code FROM school_registry
+        UNION ALL SELECT 'library', row_no, province, department, department_id FROM library_registry
+    ) WHERE registry_code IS NULL OR registry_code NOT IN (SELECT department_id FROM departments WHERE department_id IS NOT NULL)
+)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastats.plans import census, checks, jobs, reports
+from areastats.plans import census, checks, jobs, matching, reports
 from areastats.plans import model as m
 from areastats.plans.rules import DEFAULT_RULES, first_flag_rules
 from areastats.session import output_dir, publish
@@ -143,6 +143,21 @@ def departments_without_population(spark: SparkSession, data_dir: str) -> DataFr
     return checks.departments_without_population(_model(spark, data_dir).departments)
 
 
+def recover_department_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry rows with a missing or unknown department code, and the code their names point to."""
+    inputs = read_inputs(spark, data_dir)
+    return matching.recover_department_codes(
+        inputs.library_registry, inputs.school_registry, _model(spark, data_dir).departments
+    )
+
+
+def libraries_in_schools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Libraries at the address of a school of the same department."""
+    return matching.libraries_in_schools(
+        read_table(spark, data_dir, "library_registry"), read_table(spark, data_dir, "school_registry")
+    )
+
+
 def registry_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province, how recently its school records changed and the share that is stale."""
     return checks.registry_freshness(read_table(spark, data_dir, "school_registry"))
