@@ -47,6 +47,19 @@ def test_common_lines_deplete_a_document(spark):
     assert {r.doc_id for r in found.where("depleted").collect()} == set(range(30))
 
 
+def test_common_lines_are_removed(spark, documents, nothing):
+    menu = [make_text(i, 12) for i in range(10)]
+    own = {i: make_text(1000 + i, 24).split("\n") for i in range(30)}
+    rows = [(i, "\n".join([menu[0].upper(), *own[i], "", *menu[1:]]), "a") for i in own]
+    rows += [(100, "\n".join(menu), "a"), (101, menu[0], "b"), (102, None, "a"), (103, "", "a")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in quality_rules.remove_common_lines(frame).collect()}
+    assert found == {**{i: "\n".join([*lines, ""]) for i, lines in own.items()}, 100: "", 101: menu[0], 102: None, 103: ""}
+    unchanged = quality_rules.remove_common_lines(documents)
+    assert unchanged.columns == documents.columns and unchanged.exceptAll(documents).count() == 0
+    assert quality_rules.remove_common_lines(nothing).count() == 0
+
+
 def test_next_text_in_id_order(documents, texts, nothing):
     rows = attach_next_text(documents.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()
     order = sorted(texts)
