@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastats.plans import census, checks, jobs, matching, reports
+from areastats.plans import census, checks, jobs, landed, matching, reports
 from areastats.plans import model as m
 from areastats.plans.rules import DEFAULT_RULES, first_flag_rules
-from areastats.session import output_dir, publish
+from areastats.session import output_dir, publish, stored
 from areastats.sources import landing
-from areastats.sources.tables import read_inputs, read_table
+from areastats.sources.tables import Inputs, read_inputs, read_table
 
 
 def _model(spark: SparkSession, data_dir: str, rules=DEFAULT_RULES) -> m.Model:
@@ -317,3 +317,28 @@ def ingest_school_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     records, quarantine = landing.school_records(landing.decoded_cells(cells))
     publish(quarantine, "landing", "school_workbook_quarantine")
     return publish(records, "landing", "school_records")
+
+
+def landed_files_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage from the landed files alone; typed inputs, model, audits and reports are written on the way."""
+    library_files = _library_files(spark, data_dir)
+    publish(landing.library_quarantine(library_files), "landing", "library_csv_quarantine")
+    cells = _workbook_cells(spark, data_dir, F.lit(True))
+    publish(landing.decode_failures(cells), "landing", "workbook_failures")
+    census_cells = landing.decoded_cells(cells.where(F.col("path").contains("/poblacion/"))).select(
+        F.col("path").alias("file"), "row_no", F.get("cells", F.lit(1)).alias("label"), F.get("cells", F.lit(2)).alias("value")
+    )
+    inputs = Inputs(
+        school_registry=publish(
+            landed.school_registry(ingest_school_workbooks(spark, data_dir)), "landing", "school_registry"
+        ),
+        library_registry=publish(
+            landed.library_registry(landing.library_records(library_files)), "landing", "library_registry"
+        ),
+        census_cells=publish(
+            landed.latest_census_cells(census_cells, read_table(spark, data_dir, "raw_files")), "landing", "census_cells"
+        ),
+    )
+    folder = output_dir(spark, "landed_run")
+    jobs.area_analysis_run(spark, inputs, folder)
+    return stored(spark.read.parquet(f"{folder}/reports/coverage"))
