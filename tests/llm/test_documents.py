@@ -140,6 +140,22 @@ def test_repeated_passages_go_once(spark, documents, texts, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_repeated_passages_inside_lines_and_short_copies_go(spark):
+    a, b, c, d, e, f = (make_text(i, 8, 8).capitalize() for i in range(6))
+    clauses = ", ".join(make_text(i, 12, 12)[:-1] for i in range(10, 14))
+    rows = [
+        (1, f"{d} {a} {b}  {c}\n{e}"), (2, f"{e}  {f}\n{f} {a} {b} {c} {d}  {e}\n{d}"), (3, f"{a.upper()} {b} {c}"),
+        (4, d), (5, f" {d}"), (6, f"{d}\n{f}"), (7, f"{d}\n\n{f}"), (8, "Yes. No. Yes. No."), (9, "Oh. Yes. No. Yes."),
+        (10, f"{clauses}."), (11, f"Before this, {clauses}, and after."), (12, ""), (13, ""),
+    ]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed_lines) for r in line_dedup.remove_repeated_lines(frame).collect()}
+    assert found[2] == (f"{e}  {f}\n{f} {d}  {e}\n{d}", 1) and found[3] == ("", 1)
+    assert found[5] == ("", 1) and found[7] == ("", 3)
+    assert found[11][1] == 1 and len(found[11][0]) < len(clauses) / 2
+    assert all(found[i] == (text, 0) for i, text in rows if i not in (2, 3, 5, 7, 11))
+
+
 def test_mix_follows_weights_and_shares_shortages(spark, nothing):
     sizes = {("a", "x"): 4000, ("a", "y"): 100, ("b", "x"): 3000, ("b", None): 3000}
     rows = [(k * 100_000 + i, level, leaf, "w " * 5) for k, ((level, leaf), n) in enumerate(sizes.items()) for i in range(n)]
