@@ -16,8 +16,8 @@ can name the same one.  Work grows with the number of distinct fingerprints,
 however large a group of copies is.
 
 Defined results: NULL, empty and blank texts have fingerprint zero and link
-like any other; rows with equal ids count as one document; a NULL id takes part
-through its text but never names a component unless all ids there are NULL.
+like any other; a NULL id takes part through its text but never names a
+component unless all ids there are NULL.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -98,6 +98,15 @@ def link_fingerprints(distinct: DataFrame) -> DataFrame:
     return groups.select(F.explode("members").alias("a"), F.array_min("members").alias("b")).where("a != b")
 
 
+def _linked(hashed: DataFrame, first: Column) -> DataFrame:
+    """(fingerprint, component, first): the smallest ``first`` of each fingerprint, and the component it belongs to."""
+    distinct = hashed.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    components = connected_components(link_fingerprints(distinct.select("fingerprint")))
+    return distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+
+
 def group_near_duplicates(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3
 ) -> DataFrame:
@@ -109,18 +118,22 @@ def group_near_duplicates(
     hashed = add_simhash(
         documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle_words=shingle_words
     ).drop("text").checkpoint()
-    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    components = connected_components(link_fingerprints(distinct.select("fingerprint")))
-    linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = _linked(hashed, F.col("doc_id"))
+    smallest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
     classes = linked.join(smallest, "component").select("fingerprint", "component_id")
     return hashed.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3) -> DataFrame:
-    """One document of each group: the one with the smallest id.  Rows with a NULL id are kept."""
-    groups = group_near_duplicates(documents, doc_id, text, shingle_words)
-    later = groups.where("doc_id != component_id").select(F.col("doc_id").alias("__later")).distinct()
-    return documents.join(later, documents[doc_id] == later["__later"], "left_anti")
+    """One row of each group: the one with the smallest id, then the smallest hash of the text.  NULL ids come last."""
+    row = {"__id": F.col(doc_id), "__hash": F.xxhash64(text)}
+    hashed = add_simhash(
+        documents.select(F.col(text).alias("text"), *[column.alias(name) for name, column in row.items()]),
+        shingle_words=shingle_words,
+    ).drop("text").checkpoint()
+    place = F.struct(F.col("__id").isNull().alias("unnamed"), F.col("__id").alias("id"), F.col("__hash").alias("hash"))
+    chosen = _linked(hashed, place).groupBy("component").agg(F.min("first").alias("first")).select("first.id", "first.hash")
+    marked = documents.withColumns(row)
+    kept = marked.join(chosen, marked["__id"].eqNullSafe(chosen["id"]) & (marked["__hash"] == chosen["hash"]), "left_semi")
+    # Rows with equal id and text are all chosen; one stays.
+    return kept.dropDuplicates(list(row)).drop(*row)

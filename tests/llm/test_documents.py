@@ -113,6 +113,13 @@ def test_simhash_groups(documents, texts, nothing):
     assert simhash.group_near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (make_text(i) for i in range(4))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, a), (3, d), (None, d)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c), (3, d)], key=str)
+
+
 def test_links_reach_along_chains_and_no_further(spark):
     # Each value is two bits from the one before; the last is three from its nearest.
     chain = [0]
