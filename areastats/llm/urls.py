@@ -25,9 +25,11 @@ from areastats.llm.boosting import Trees, fit_trees
 
 #: Words in host names of casinos, pill shops, trackers and the like, to label URLs where no labels are at hand.
 UNWANTED_WORDS = (
-    "ads", "adserver", "adult", "bet", "betting", "bonus", "casino", "cheap", "click", "escort", "farm", "gambling",
-    "jackpot", "loan", "loans", "lottery", "payday", "pharmacy", "pills", "poker", "porn", "replica", "sex", "slots",
-    "spam", "track", "tracker", "tracking", "viagra", "warez", "win", "xxx",
+    "ads", "adserver", "adservers", "adult", "adults", "bet", "bets", "betting", "bonus", "bonuses", "casino", "casinos",
+    "cheap", "click", "clicks", "escort", "escorts", "farm", "farms", "gamble", "gambling", "jackpot", "jackpots", "loan",
+    "loans", "lotteries", "lottery", "payday", "pharmacies", "pharmacy", "pill", "pills", "poker", "porn", "replica",
+    "replicas", "sex", "slot", "slots", "spam", "track", "tracker", "trackers", "tracking", "viagra", "warez", "win", "wins",
+    "xxx",
 )
 
 

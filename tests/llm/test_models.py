@@ -94,6 +94,14 @@ def test_url_rules_and_looks(spark):
     assert all((found[u].host, found[u].path, found[u].rule) == ("", "", None) for u in (None, "", "no scheme"))
 
 
+def test_every_kind_of_unwanted_host_is_labelled(spark):
+    unwanted = ["m.casino-win", "free-bets", "m.ads-track", "www.spam-farm", "www.cheap-pills", "blog.adult-x"]
+    rows = [(f"https://{host}.example{i}.org/en/", 1) for i, host in enumerate(unwanted)]
+    rows += [("https://blog.better-alphabets.org/bets", 0), ("https://www.example.com/casino", 0)]
+    frame = spark.createDataFrame(rows, "url string, y int")
+    assert all(r.y == r.label for r in frame.withColumn("label", urls.label_by_words(frame.url)).collect())
+
+
 def test_main_text_of_unseen_pages(spark):
     model = html.fit_extractor()
     pages = {
