@@ -37,6 +37,13 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SKIPPED = frozenset(
     "script style title noscript template svg iframe select button textarea object canvas math audio video".split()
 )
+#: Of these, the ones whose content browsers read as text: without an end tag they run to the end of the page.
+RAW_TEXT = frozenset("script style title textarea iframe".split())
+#: Comments and raw text, to pass over, and the tags of the other skipped elements.
+PAIRED = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW_TEXT))})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)({'|'.join(sorted(SKIPPED - RAW_TEXT))})(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I,
+)
 BLOCKS = frozenset(
     "html body div p section article main aside nav header footer ul ol li dl dt dd table thead tbody tfoot tr td th "
     "h1 h2 h3 h4 h5 h6 form fieldset blockquote pre figure figcaption details summary dialog address hgroup menu center".split()
@@ -72,10 +79,33 @@ def _names(attributes: str) -> frozenset[str]:
     return frozenset(part.lower() for part in NAME_PARTS.findall(found))
 
 
+def _skipped_ends(page: str) -> dict[int, int]:
+    """Where each skipped element that has an end tag ends, by the position after its start tag."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {}
+    for match in PAIRED.finditer(page):
+        tag = (match.group(3) or "").lower()
+        if not tag:
+            continue
+        starts = opened.setdefault(tag, [])
+        if not match.group(2):
+            if not _is_empty(tag, match.group(4)):
+                starts.append(match.end())
+        elif starts:
+            ends[starts.pop()] = match.end()
+    return ends
+
+
+def _is_empty(tag: str, attributes: str) -> bool:
+    """Whether a slash closes the start tag itself, which only drawings and formulas allow."""
+    return tag in ("svg", "math") and attributes.endswith("/")
+
+
 def read_page(page: str) -> Element:
     """The page's block elements under one root; white space is kept as found."""
     root = current = Element("html", frozenset(), None)
     position, in_link, size = 0, False, len(page)
+    ends: dict[int, int] | None = None
     while position < size:
         match = MARKUP.search(page, position)
         end = match.start() if match else size
@@ -91,8 +121,12 @@ def read_page(page: str) -> Element:
         if not tag:
             continue
         if tag in SKIPPED and not closing:
-            over = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, position)
-            position = over.end() if over else size
+            if tag in RAW_TEXT:
+                over = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, position)
+                position = over.end() if over else size
+            else:
+                ends = _skipped_ends(page) if ends is None else ends
+                position = ends.get(position, position)
             current.controls += tag in ("select", "button", "textarea")
             current.content.append(" ")
         elif tag == "a":

@@ -113,3 +113,17 @@ def test_main_text_of_unseen_pages(spark):
     }
     found = html.extract_main_text(spark.createDataFrame([(p, "x") for p in pages], "html string, text string"), model)
     assert {r.html: r.text for r in found.collect()} == pages
+
+
+def test_only_raw_text_without_an_end_tag_hides_the_rest_of_a_page():
+    def text(page):
+        root = html.read_page(page)
+        return html._text(root, {id(element) for element in html._elements(root)})
+
+    for tag in ("<svg class='x'/>", "<math/>", "<button>", "<select name=a>", "<object data='a'>", "<BUTTON type=submit>"):
+        assert text(f"<p>One.</p>{tag}<p>Two.</p>") == "One. Two."
+    assert text("<p>One.</p><svg/><p>Two.</p><svg><text>no</text></svg><p>Three.</p>") == "One. Two. Three."
+    assert text("<button><p>One.</p><button>no</button><p>Two.</p>") == "One. Two."
+    assert text("<p>One.</p><svg><svg>no</svg>no</svg><script>'<svg>'</script><p>Two.</p>") == "One. Two."
+    for tag in ("script", "style", "title", "textarea", "iframe"):
+        assert text(f"<p>One.</p><{tag}><p>no</p>") == "One."
