@@ -77,7 +77,8 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the rules keep it."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text", "source")
     return quality_rules.apply_quality_rules(documents).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "depleted", "kept"
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_removed_lines",
+        "base_failed", "depleted", "kept",
     )
 
 

@@ -45,6 +45,7 @@ def test_common_lines_deplete_a_document(spark):
     found = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     # Copies of one text do not make its own lines common.
     assert {r.doc_id for r in found.where("depleted").collect()} == set(range(30))
+    assert {r.doc_id: r.n_removed_lines for r in found.collect()} == {i: 10 if i < 30 else 0 for i, _, _ in rows}
 
 
 def test_common_lines_are_removed(spark, documents, nothing):
