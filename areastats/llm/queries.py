@@ -1,4 +1,4 @@
-"""Named queries over the ``documents``, ``labels`` and ``pages`` tables of a data folder."""
+"""Named queries over the corpus tables of a data folder: documents, labels, pages, embeddings and conversations."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from areastats.llm import fingerprints, html, line_dedup, mixing, packing, quality, quality_rules, simhash, toxicity, urls
+from areastats.llm import (
+    conversation_tree, fingerprints, html, line_dedup, mixing, packing, quality, quality_rules, runs, simhash, toxicity, urls, vector_search,
+)
 from areastats.llm.order import attach_next_text
 from areastats.session import prepare_checkpoints
 
@@ -170,3 +172,31 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html.extract_main_text(pages, html.fit_extractor()).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, every: int = 50, k: int = 5, scale: int = 256) -> DataFrame:
+    """The ``k`` vectors with the highest inner product for every ``every``-th embedding, components in steps of 1/``scale``."""
+    vectors = read(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), vector_search.quantized("embedding", scale).alias("vector")
+    )
+    found = vector_search.search_top_k(vectors, vectors.where(F.col("id") % every == 0), k)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def prefix_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Common beginnings of conversations, and what reading each of them once would save."""
+    return conversation_tree.conversation_tree(turns, conversations)
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Per document, how many passages repeat themselves, the one that does so most, and digests of all and of the text without them.
+
+    The digest of the runs is over lines ``start,length,period``.
+    """
+    found = documents.select("doc_id", runs.periodic_runs(F.col("text")).alias("found"))
+    lines = F.transform("found.runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", runs.strongest_run(F.col("found.runs"))).select(
+        "doc_id", F.size("found.runs").cast("long").alias("n_runs"), "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+    )
