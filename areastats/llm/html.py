@@ -20,6 +20,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -30,7 +31,9 @@ from pyspark.sql.types import StringType
 
 from areastats.llm.boosting import Trees, fit_trees
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+MARKUP = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*)")
+#: The rest of a tag; a quoted value may hold its closing bracket.
+TAG_REST = re.compile(r"""(?:[^>"']++|"[^"]*"|'[^']*')*+>""")
 NAMES = re.compile(r"""(?:class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is never prose.
@@ -39,11 +42,7 @@ SKIPPED = frozenset(
 )
 #: Of these, the ones whose content browsers read as text: without an end tag they run to the end of the page.
 RAW_TEXT = frozenset("script style title textarea iframe".split())
-#: Comments and raw text, to pass over, and the tags of the other skipped elements.
-PAIRED = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW_TEXT))})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    rf"|<(/?)({'|'.join(sorted(SKIPPED - RAW_TEXT))})(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I,
-)
+RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW_TEXT}
 BLOCKS = frozenset(
     "html body div p section article main aside nav header footer ul ol li dl dt dd table thead tbody tfoot tr td th "
     "h1 h2 h3 h4 h5 h6 form fieldset blockquote pre figure figcaption details summary dialog address hgroup menu center".split()
@@ -65,10 +64,12 @@ CONTENT_NAMES = frozenset("article body content entry main post story text artic
 class Element:
     """A block element: its own text runs, and elements, in page order."""
 
-    __slots__ = ("tag", "names", "parent", "content", "links", "controls", "size", "ends", "blocks", "articles", "paragraphs")
+    __slots__ = ("tag", "names", "parent", "scope", "content", "links", "controls", "size", "ends", "blocks", "articles", "paragraphs")
 
     def __init__(self, tag: str, names: frozenset[str], parent: Element | None):
         self.tag, self.names, self.parent = tag, names, parent
+        #: How many elements of each tag are open from the nearest one of ``SCOPES`` on.
+        self.scope: Counter[str] = parent.scope if parent and tag not in SCOPES else Counter()
         self.content: list[str | Element] = []
         self.links = self.controls = self.size = self.ends = self.blocks = self.articles = self.paragraphs = 0
 
@@ -79,20 +80,50 @@ def _names(attributes: str) -> frozenset[str]:
     return frozenset(part.lower() for part in NAME_PARTS.findall(found))
 
 
-def _skipped_ends(page: str) -> dict[int, int]:
+def _markup(page: str) -> list[tuple[int, int, bool, str, str]]:
+    """(start, end, closing, tag, attributes) of all tags; comments and the like have no tag, raw text belongs to its start tag.
+
+    Reading takes time in proportion to the page.  Once a tag doesn't end
+    outside quotes, quotes are no longer looked at.
+    """
+    found, position, last, quotes = [], 0, page.rfind(">"), True
+    while match := MARKUP.search(page, position):
+        start, position = match.span()
+        closing, tag, attributes = bool(match.group(1)), (match.group(2) or "").lower(), ""
+        if match.group() == "<!--":
+            end = page.find("-->", position)
+            position = end + 3 if end >= 0 else len(page)
+        elif position > last:
+            # Nothing ends from here on but a comment, which hides all that follows.
+            start = page.find("<!--", position)
+            if start >= 0:
+                found.append((start, len(page), False, "", ""))
+            break
+        else:
+            rest = TAG_REST.match(page, position) if tag and quotes else None
+            quotes = quotes and (rest is not None or not tag)
+            end = rest.end() if rest else page.index(">", position) + 1
+            attributes, position = page[position: end - 1], end
+            if tag in RAW_TEXT and not closing:
+                over = RAW_TEXT_ENDS[tag].search(page, position)
+                position = over.end() if over else len(page)
+        found.append((start, position, closing, tag, attributes))
+    return found
+
+
+def _skipped_ends(markup: list[tuple[int, int, bool, str, str]]) -> dict[int, int]:
     """Where each skipped element that has an end tag ends, by the position after its start tag."""
     ends: dict[int, int] = {}
     opened: dict[str, list[int]] = {}
-    for match in PAIRED.finditer(page):
-        tag = (match.group(3) or "").lower()
-        if not tag:
+    for _, end, closing, tag, attributes in markup:
+        if tag not in SKIPPED or tag in RAW_TEXT:
             continue
         starts = opened.setdefault(tag, [])
-        if not match.group(2):
-            if not _is_empty(tag, match.group(4)):
-                starts.append(match.end())
+        if not closing:
+            if not _is_empty(tag, attributes):
+                starts.append(end)
         elif starts:
-            ends[starts.pop()] = match.end()
+            ends[starts.pop()] = end
     return ends
 
 
@@ -101,31 +132,34 @@ def _is_empty(tag: str, attributes: str) -> bool:
     return tag in ("svg", "math") and attributes.endswith("/")
 
 
+def _leave(element: Element, above: Element, open_tags: Counter[str]) -> Element:
+    """Close ``element`` and all around it up to ``above``, which stays open."""
+    while element is not above:
+        open_tags[element.tag] -= 1
+        element.scope[element.tag] -= 1
+        element = element.parent
+    return above
+
+
 def read_page(page: str) -> Element:
     """The page's block elements under one root; white space is kept as found."""
     root = current = Element("html", frozenset(), None)
-    position, in_link, size = 0, False, len(page)
+    position, in_link, markup = 0, False, _markup(page)
+    # Elements are only looked for on the way up if there is one.
+    open_tags: Counter[str] = Counter()
     ends: dict[int, int] | None = None
-    while position < size:
-        match = MARKUP.search(page, position)
-        end = match.start() if match else size
-        if end > position:
-            text = html.unescape(page[position:end])
+    for start, end, closing, tag, attributes in [*markup, (len(page), len(page), False, "", "")]:
+        if start < position:
+            continue  # within a skipped element
+        if start > position:
+            text = html.unescape(page[position:start])
             current.content.append(text)
             if in_link:
                 current.links += len(text.strip())
-        if not match:
-            break
-        position = match.end()
-        closing, tag, attributes = match.group(1), (match.group(2) or "").lower(), match.group(3) or ""
-        if not tag:
-            continue
+        position = end
         if tag in SKIPPED and not closing:
-            if tag in RAW_TEXT:
-                over = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, position)
-                position = over.end() if over else size
-            else:
-                ends = _skipped_ends(page) if ends is None else ends
+            if tag not in RAW_TEXT:
+                ends = _skipped_ends(markup) if ends is None else ends
                 position = ends.get(position, position)
             current.controls += tag in ("select", "button", "textarea")
             current.content.append(" ")
@@ -140,21 +174,23 @@ def read_page(page: str) -> Element:
             if tag in ("html", "body") and tag == current.tag:
                 continue
             closed = CLOSES.get(tag) or ("p",)
-            at = current
-            while at.parent and at.tag not in closed and at.tag not in SCOPES:
-                at = at.parent
-            if at.tag in closed and at.parent:
-                current = at.parent
+            if any(current.scope[name] for name in closed):
+                at = current
+                while at.tag not in closed:
+                    at = at.parent
+                current = _leave(current, at.parent, open_tags)
             element = Element(tag, _names(attributes), current)
+            open_tags[tag] += 1
+            element.scope[tag] += 1
             current.content.append(element)
             current = element
         elif tag in BLOCKS:
             in_link = False
-            at = current
-            while at.parent and at.tag != tag:
-                at = at.parent
-            if at.tag == tag and at.parent:
-                current = at.parent
+            if open_tags[tag]:
+                at = current
+                while at.tag != tag:
+                    at = at.parent
+                current = _leave(current, at.parent, open_tags)
     return root
 
 

@@ -153,7 +153,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without passages that an earlier document, or an earlier part of it, already has."""
-    return line_dedup.remove_repeated_lines(read(spark, data_dir, "documents"))
+    cut = line_dedup.remove_repeated_lines(read(spark, data_dir, "documents"))
+    n_chars = F.when(F.col("n_removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", n_chars)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,11 @@ PUNCTUATION = "\"'.,;:!?()[]{}<>|*#$%&-_/\\"
 PREFIXES = (3, 4, 5, 6, 7)
 #: Features that say less than this are dropped, so that most words need no look-up of their features.
 LEAST_WEIGHT = 0.5
+#: Chains of more words are scanned by combining steps instead of one word after another.
+LONG_CHAIN = 1_000
+#: For training, longer lines are cut into pieces of so many words, and their words to so many characters.
+LONG_LINE = 3_000
+PIECE_WORDS, WORD_CHARACTERS = 400, 100
 SPANS = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
 
 
@@ -57,6 +62,31 @@ class ToxicityModel:
 _HARMLESS = ToxicityModel({}, -30.0, np.zeros((2, 2)))
 
 
+def _products(steps: np.ndarray) -> np.ndarray:
+    """For each 2 x 2 matrix its product with all before it, up to a factor, in a logarithmic number of rounds.
+
+    ``steps`` has the four elements of the matrices as rows.
+    """
+    distance = 1
+    while distance < steps.shape[1]:
+        (a, b, c, d), (p, q, r, s) = steps[:, distance:], steps[:, :-distance]
+        joined = np.stack([a * p + b * r, a * q + b * s, c * p + d * r, c * q + d * s])
+        steps = np.concatenate([steps[:, :distance], joined / joined.sum(axis=0)], axis=1)
+        distance *= 2
+    return steps
+
+
+def _long_chain(odds: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forward and backward shares of the toxic tag over one chain."""
+    later, same = odds[1:], np.ones(len(odds) - 1)
+    a, b, c, d = _products(np.stack([later * step[1, 1], later * step[0, 1], same * step[1, 0], same * step[0, 0]]))
+    toxic, clean = np.append(odds[0], a * odds[0] + b), np.append(1.0, c * odds[0] + d)
+    later = later[::-1]
+    a, b, c, d = _products(np.stack([later * step[1, 1], same * step[1, 0], later * step[0, 1], same * step[0, 0]]))
+    toxic_after, clean_after = np.append((a + b)[::-1], 1.0), np.append((c + d)[::-1], 1.0)
+    return toxic / (toxic + clean), toxic_after / (toxic_after + clean_after)
+
+
 def marginals(emission: np.ndarray, lengths: np.ndarray, transitions: np.ndarray):
     """Forward-backward over many chains at once.
 
@@ -65,9 +95,10 @@ def marginals(emission: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
     and, for all but the first word of a chain, of (toxic, toxic) and
     (clean, toxic) with the word before it (0 for first words).
     """
-    order = np.argsort(-lengths, kind="stable")
-    starts = (np.cumsum(lengths) - lengths)[order]
-    sizes = lengths[order]
+    all_starts = np.cumsum(lengths) - lengths
+    short = np.flatnonzero(lengths <= LONG_CHAIN)
+    order = short[np.argsort(-lengths[short], kind="stable")]
+    starts, sizes = all_starts[order], lengths[order]
     odds = np.exp(np.clip(emission, -30, 30))
     step = np.exp(transitions)
     forward = np.empty(len(emission))
@@ -89,11 +120,14 @@ def marginals(emission: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
         toxic = step[1, 1] * weight * after + step[1, 0] * (1 - after)
         clean = step[0, 1] * weight * after + step[0, 0] * (1 - after)
         backward[at] = toxic / (toxic + clean)
+    for chain in np.flatnonzero(lengths > LONG_CHAIN):
+        at = slice(all_starts[chain], all_starts[chain] + lengths[chain])
+        forward[at], backward[at] = _long_chain(odds[at], step)
     joint = forward * backward
     tagged = joint / (joint + (1 - forward) * (1 - backward))
     both, entered = np.zeros(len(emission)), np.zeros(len(emission))
     inner = np.ones(len(emission), dtype=bool)
-    inner[starts] = False
+    inner[all_starts] = False
     at = np.flatnonzero(inner)
     before, after, weight = forward[at - 1], backward[at], odds[at]
     tt, ct = before * step[1, 1] * weight * after, (1 - before) * step[0, 1] * weight * after
@@ -174,16 +208,21 @@ def fit_toxicity(examples: DataFrame, text: str = "text", label: str = "toxic",
     """Fit the field on whole labelled documents.
 
     Words are tagged by ``mark_toxic_words``.  The field then learns from at
-    most ``max_lines`` lines of each label, the first by a hash of the line;
-    longer lines than 3,000 characters serve the counts only.
+    most ``max_lines`` lines of each label, the first by a hash of the line.
+    Lines of more than ``LONG_LINE`` characters take part in pieces.
     """
     examples = examples.select(text, label).checkpoint()  # read several times
     marked = mark_toxic_words(examples, text, label)
     if not marked:
         return _HARMLESS
+    words = F.transform(F.split("line", r"\s+"), lambda word: F.substring(word, 1, WORD_CHARACTERS))
+    pieces = F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(words) - 1) / PIECE_WORDS).cast("int")),
+        lambda i: F.array_join(F.slice(words, i * PIECE_WORDS + 1, PIECE_WORDS), " "),
+    )
     lines = examples.where(F.col(label).isin(0, 1)).select(
         F.col(label).cast("int").alias("toxic"), F.explode(F.split(F.lower(text), "\n")).alias("line")
-    ).where(F.length("line").between(1, 3_000))
+    ).select("toxic", F.explode(F.when(F.length("line") <= LONG_LINE, F.array("line")).otherwise(pieces)).alias("line")).where("line != ''")
     rows = []
     for value in (0, 1):
         rows += lines.where(F.col("toxic") == value).orderBy(F.xxhash64("line"), "line").limit(max_lines).collect()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 
 import numpy as np
 
@@ -127,3 +128,37 @@ def test_only_raw_text_without_an_end_tag_hides_the_rest_of_a_page():
     assert text("<p>One.</p><svg><svg>no</svg>no</svg><script>'<svg>'</script><p>Two.</p>") == "One. Two."
     for tag in ("script", "style", "title", "textarea", "iframe"):
         assert text(f"<p>One.</p><{tag}><p>no</p>") == "One."
+
+
+def test_long_chains_give_the_same_marginals(monkeypatch):
+    pick = np.random.default_rng(3)
+    emission, transitions, lengths = pick.normal(size=900) * 3, pick.normal(size=(2, 2)), np.array([1, 500, 2, 397])
+    one_by_one = toxicity.marginals(emission, lengths, transitions)
+    monkeypatch.setattr(toxicity, "LONG_CHAIN", 1)
+    assert all(np.allclose(a, b, atol=1e-12) for a, b in zip(one_by_one, toxicity.marginals(emission, lengths, transitions)))
+
+
+def test_texts_without_line_breaks_train_the_field(spark):
+    long = lambda i: " ".join(make_text(1000 * i + k).replace("\n", " ") for k in range(8))
+    rows = [(long(i), 0) for i in range(1, 40)] + [(long(i) + " zorruna zorrunok " * 3 + long(i + 1), 1) for i in range(50, 70)]
+    assert min(len(text) for text, _ in rows) > toxicity.LONG_LINE
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    totals, spans = toxicity.tag_texts([long(90) + " zorruna", long(91)], model)
+    assert len(spans[0]) == 1 and not spans[1]
+
+
+def test_broken_pages_are_read_in_linear_time():
+    pages = {
+        "unclosed": lambda n: "i <n and " * n, "stray": lambda n: "<div>" * (n // 9) + "</ul>x" * n, "nested": lambda n: "<td><p><td>" + "<pre>" * n,
+        "quotes": lambda n: '<b ">" ' * n, "skipped": lambda n: "<svg " * n + ">", "open quote": lambda n: "<b " * n + '">"',
+    }
+
+    def seconds(page):
+        start = time.process_time()
+        html.read_page(page)
+        return time.process_time() - start
+
+    for name, page in pages.items():
+        # Four times the page would take sixteen times as long if each tag looked through the rest.
+        assert seconds(page(40_000)) < 8 * seconds(page(10_000)) + 0.5, name
+    assert "".join(html.read_page("1 < 2 <n and").content) == "1 < 2 <n and"
