@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -88,6 +88,34 @@ def first_per_key(df: DataFrame, keys: str | Sequence[str], order_by: str, value
     )
 
 
+def distinct_counts(df: DataFrame, keys: str | Sequence[str], cols: Mapping[str, str], rows: str) -> DataFrame:
+    """Per group, its ``rows`` and the exact number of distinct non-NULL values of several columns.
+
+    ``cols`` maps each result to its column.  One pass: every row is repeated
+    once per column, so the columns' values are told apart and counted side by
+    side, before and after a single shuffle per phase.
+    """
+    keys = _cols(keys)
+    counts = [F.count_distinct(F.col(c)).alias(name) for name, c in cols.items()]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(rows), *counts)
+
+
+def top_values(df: DataFrame, keys: str | Sequence[str], value: str, k: int) -> DataFrame:
+    """Per group, the ``k`` non-NULL values that most rows hold: keys, rank (from 1), value, n and share.
+
+    A tie goes to the smaller value.  ``share`` is out of all rows of the group
+    with a value.  Tasks keep at most k values of a group before the last
+    shuffle.
+    """
+    keys = _cols(keys)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy(*keys).agg(F.sum("n").alias("__all"))
+    order = Window.partitionBy(*keys).orderBy(F.col("n").desc(), value)
+    top = counts.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k)
+    share = (F.col("n").cast("double") / F.col("__all")).alias("share")
+    return top.join(totals, keys).select(*keys, "rank", value, "n", share)
+
+
 def most_frequent(
     df: DataFrame,
     keys: str | Sequence[str],

@@ -1,12 +1,14 @@
 """Dense 0-based row ids in the order of a key, without a single-task sort.
 
 A global ``row_number()`` window puts every row in one task.  Instead the key
-range is cut into buckets of roughly equal size at approximate quantiles, each
-bucket is numbered by a window partitioned by bucket, and every bucket's offset
-is the running total of the bucket sizes before it.  The bucket table has one
-row per bucket, so the offsets are computed and broadcast at a size bounded by
-the bucket count.  The boundaries are plain literals once computed, so a
-recomputed task gives the same ids.
+range is cut into buckets of roughly equal size, each bucket is numbered by a
+window partitioned by bucket, and every bucket's offset is the running total of
+the bucket sizes before it.  The bucket table has one row per bucket, so the
+offsets are computed and broadcast at a size bounded by the bucket count.
+
+Numbers are cut at approximate quantiles, which are plain literals once
+computed.  Other keys are dealt out by Spark's range partitioning; the rows are
+stored with their range, so a recomputed task gives the same ids.
 """
 
 from __future__ import annotations
@@ -17,12 +19,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from areastats.session import stored
+
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 _BUCKET = "__id_bucket"
 _OFFSET = "__id_offset"
 
 
-def _with_bucket(df: DataFrame, keys: list[str], buckets: int, n: int) -> DataFrame:
+def _with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     if buckets <= 1:
         return df.withColumn(_BUCKET, F.lit(0))
     numeric = dict(df.dtypes)[keys[0]] in ("tinyint", "smallint", "int", "bigint", "float", "double")
@@ -41,24 +45,9 @@ def _with_bucket(df: DataFrame, keys: list[str], buckets: int, n: int) -> DataFr
         return bucketed.withColumn(
             _BUCKET, F.when(F.col(keys[0]).isNull(), F.lit(-1)).otherwise(F.col(_BUCKET).cast("int"))
         )
-    # Any sortable keys: boundaries taken from a bounded sample, as range partitioning does.
-    sample_rows = 20 * buckets
-    sample = (
-        df.select(*keys)
-        .sample(False, min(1.0, sample_rows / max(n, 1)), seed=17)
-        .orderBy(*[F.col(k).asc_nulls_first() for k in keys])
-        .collect()
-    )
-    if not sample:
-        return df.withColumn(_BUCKET, F.lit(0))
-    step = len(sample) / buckets
-    picked = sorted({tuple(sample[int(i * step)]) for i in range(1, buckets) if int(i * step) < len(sample)})
-    types = dict(df.dtypes)
-    bounds = F.array(
-        *[F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(keys, row)]) for row in picked]
+    return stored(
+        df.repartitionByRange(buckets, *[F.col(k).asc_nulls_first() for k in keys]).withColumn(_BUCKET, F.spark_partition_id())
     )
-    current = F.struct(*[F.col(k).alias(k) for k in keys])
-    return df.withColumn(_BUCKET, F.size(F.filter(bounds, lambda b: b <= current)))
 
 
 def assign_row_id(
@@ -70,13 +59,12 @@ def assign_row_id(
     """Add ``id_col``: the 0-based rank of each row by ``order_by`` ascending.
 
     The ids are dense and unique; they follow the key order exactly when the
-    keys are unique.  A numeric first key is cut at approximate quantiles;
-    other keys at boundaries drawn from a bounded sample.
+    keys are unique.  The work for a row doesn't depend on the number of buckets.
     """
     keys = [order_by] if isinstance(order_by, str) else list(order_by)
     n = df.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
-    tagged = _with_bucket(df, keys, buckets, n)
+    tagged = _with_bucket(df, keys, buckets)
     sizes = tagged.groupBy(_BUCKET).count()
     offsets = sizes.select(
         _BUCKET,

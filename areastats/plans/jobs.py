@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from areastats.operators.relational import broadcast_if_bounded
 from areastats.plans import checks, reports
-from areastats.plans.model import Model, build_model
+from areastats.plans.model import Model, build_model, places_from_tables
 from areastats.plans.rules import DEFAULT_RULES, Rules
 from areastats.session import stored
 from areastats.sources.tables import Inputs
@@ -69,7 +69,7 @@ def build_model_tables(
     tables = {"departments": broadcast_if_bounded(departments, rules.dimension_broadcast_rows)}
     rest = {name: (getattr(model, name), written[name]) for name in Model.NAMES if name != "departments"}
     tables.update(write_tables(rest))
-    tables["school_places"] = model.school_places
+    tables["school_places"] = places_from_tables(tables["schools"], tables["school_levels"], rules)
     return _row_counts(spark, written, "table"), Model(**tables)
 
 

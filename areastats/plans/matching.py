@@ -29,6 +29,86 @@ def libraries_in_schools(library_registry: DataFrame, school_registry: DataFrame
     return libraries.join(schools, ["area", "address_key"]).select("row_no", "school_id").distinct()
 
 
+#: Edits up to which names are matched by looking up what is left after deletions.
+INDEXED_EDITS = 2
+
+
+def _deletions(name: str) -> Column:
+    """All texts left after deleting up to ``INDEXED_EDITS`` characters."""
+    left = F.array(F.col(name))
+    for _ in range(INDEXED_EDITS):
+        shorter = F.flatten(F.transform(left, lambda text: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))),
+            lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))),
+        )))
+        left = F.array_union(left, shorter)
+    return left
+
+
+def nearest_names(names: DataFrame, known: DataFrame) -> DataFrame:
+    """For each row of ``names`` (own_id, name, own_distance) the (known_id, known_name, distance) that differs in the fewest edits.
+
+    A tie goes to the row's ``own_id``, then to the smallest.  Two names within
+    two edits have a text in common that is left after at most two deletions in
+    each, so most names meet few others.  Only a name with nothing so near is
+    compared with those whose length allows a distance of ``own_distance``.
+    """
+    distance = F.levenshtein("name", "known_name").cast("long")
+    longest = known.agg(F.max(F.length("known_name"))).first()[0] or 0
+    # Longer names can't be within reach of the index.
+    indexed = names.where(F.length("name") <= longest + INDEXED_EDITS).withColumn("left", F.explode(_deletions("name")))
+    index = known.withColumn("left", F.explode(_deletions("known_name")))
+    keys = ["own_id", "name", "own_distance"]
+    best = F.min(F.struct("distance", (F.col("known_id") != F.col("own_id")).alias("other"), "known_id", "known_name")).alias("best")
+
+    def pick(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("distance", distance).groupBy(*keys).agg(best)
+
+    near = pick(indexed.join(index, "left").select(*keys, "known_id", "known_name").distinct()).where(
+        F.col("best.distance") <= INDEXED_EDITS
+    )
+    length = F.length("name")
+    reach = F.sequence(
+        F.greatest(length - F.col("own_distance"), F.lit(0)), F.greatest(F.least(length + F.col("own_distance"), F.lit(longest)), F.lit(0)),
+    )
+    within = F.greatest(length - F.col("own_distance"), F.lit(0)) <= longest
+    far = pick(
+        names.join(near, keys, "left_anti").where(within).withColumn("n", F.explode(reach))
+        .join(known.withColumn("n", F.length("known_name").cast("long")), "n")
+    )
+    return near.unionByName(far).select(*keys, "best.known_id", "best.known_name", "best.distance")
+
+
+def department_name_suggestions(library_mismatches: DataFrame, school_mismatches: DataFrame, departments: DataFrame) -> DataFrame:
+    """For each distinct name that disagrees with its code, the department with the nearest name.
+
+    Names are compared without accents, case and outer spaces.  A
+    ``nearest_distance`` below ``own_distance`` hints at another place's name;
+    equal ones at a misspelling.
+    """
+    columns = ["department_id", "registry_department"]
+    found = (
+        library_mismatches.select(F.lit("library").alias("source"), *columns, "model_department")
+        .unionByName(school_mismatches.select(F.lit("school").alias("source"), *columns, "model_department"))
+        .groupBy("source", *columns).agg(F.count("*").alias("findings"), F.min("model_department").alias("model_department"))
+        .withColumns({"name": match_key("registry_department"), "own_name": match_key("model_department")})
+        .withColumn("own_distance", F.levenshtein("name", "own_name").cast("long"))
+    )
+    known = departments.where("department IS NOT NULL AND department_id IS NOT NULL").select(
+        F.col("department_id").alias("known_id"), "department", match_key("department").alias("known_name")
+    )
+    asked = found.select(F.col("department_id").alias("own_id"), "name", "own_distance").distinct()
+    nearest = nearest_names(asked, known.select("known_id", "known_name").distinct()).withColumnRenamed("own_id", "department_id")
+    named = known.groupBy("known_id", "known_name").agg(F.min("department").alias("nearest_department"))
+    return (
+        found.join(nearest, ["department_id", "name", "own_distance"]).join(named, ["known_id", "known_name"])
+        .select(
+            "source", *columns, "findings", "own_distance", F.col("known_id").alias("nearest_department_id"),
+            "nearest_department", F.col("distance").alias("nearest_distance"),
+        )
+    )
+
+
 def _unplaced(registry: DataFrame, source: str, record_id: str, known: DataFrame) -> DataFrame:
     rows = registry.select(
         F.lit(source).alias("source"), F.col(record_id).alias("record_id"), "province", "department", "department_id"

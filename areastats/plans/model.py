@@ -141,6 +141,17 @@ def school_places(school_registry: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     )
 
 
+def places_from_tables(schools: DataFrame, school_levels: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of ``school_places``, put together from the two stored tables."""
+    departments = schools.where("school_id IS NOT NULL").groupBy("school_id").agg(
+        F.collect_set("department_id").alias("department_ids")
+    )
+    levels = school_levels.groupBy("school_id").agg(
+        *[F.max(F.col("level_id") == level).alias(f"level_{level}") for level in rules.level_flags]
+    )
+    return departments.join(levels, "school_id")
+
+
 def build_levels(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The level lookup table."""
     schema = T.StructType([T.StructField("level_id", T.LongType()), T.StructField("level", T.StringType())])

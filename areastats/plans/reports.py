@@ -9,12 +9,12 @@ registry from landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areastats.functions.codes import rate_per
-from areastats.functions.text import relabel
-from areastats.operators.aggregates import box_stats, most_frequent
+from areastats.functions.codes import parent_code, rate_per
+from areastats.functions.text import email_provider, relabel, year_prefix
+from areastats.operators.aggregates import box_stats, distinct_counts, most_frequent, top_values
 from areastats.plans.model import Model
 from areastats.plans.rules import DEFAULT_RULES, Rules
 
@@ -157,6 +157,49 @@ def top_email_provider(model: Model) -> DataFrame:
     )
 
 
+def email_provider_ranking(model: Model, k: int = 3) -> DataFrame:
+    """Per department with any, its ``k`` most used e-mail providers and their share of its libraries with a provider."""
+    top = top_values(model.library_facts.where("department_id IS NOT NULL"), "department_id", "email_provider", k)
+    return _with_province(model.departments, model.provinces).join(top, "department_id").select(
+        "province", "department_id", "department", "rank", "email_provider", F.col("n").alias("libraries"), "share"
+    )
+
+
+def newest_libraries(model: Model, library_registry: DataFrame, k: int = 3) -> DataFrame:
+    """Per department, the ``k`` libraries with the latest founding year; a tie goes to the earlier registry row.
+
+    Departments look their libraries up in a correlated subquery, which Spark
+    turns into a ranking with a limit per department before the shuffle.
+    """
+    founded = library_registry.select(
+        F.col("department_id").alias("code"), "row_no", "name", year_prefix("founded").alias("founded_year")
+    ).where("founded_year IS NOT NULL")
+    latest = (
+        founded.where(F.col("code") == F.col("area_id").outer())
+        .orderBy(F.col("founded_year").desc(), "row_no").limit(k)
+    )
+    order = Window.partitionBy("area_id").orderBy(F.col("founded_year").desc(), "row_no")
+    # The subquery must not have a column of the same name, or the condition means that one.
+    areas = _with_province(model.departments, model.provinces).withColumnRenamed("department_id", "area_id")
+    return areas.lateralJoin(latest).select(
+        "province", F.col("area_id").alias("department_id"), "department", F.row_number().over(order).cast("long").alias("rank"),
+        "row_no", "name", "founded_year",
+    )
+
+
+def library_spread(model: Model, library_registry: DataFrame) -> DataFrame:
+    """Per department with libraries, their number and how many localities, addresses and e-mail providers they have."""
+    placed = library_registry.where("department_id IS NOT NULL").select(
+        "department_id", "locality", "address", email_provider("email").alias("provider")
+    )
+    counted = distinct_counts(
+        placed, "department_id", {"localities": "locality", "addresses": "address", "email_providers": "provider"}, "libraries"
+    )
+    return _with_province(model.departments, model.provinces).join(counted, "department_id").select(
+        "province", "department_id", "department", "libraries", "localities", "addresses", "email_providers"
+    )
+
+
 def libraries_by_province(model: Model) -> DataFrame:
     """Library rows per province, reached through the library's department."""
     counts = _count_by(model.library_facts.where(F.col("department_id").isNotNull()), F.col("department_id"), "n")
@@ -231,6 +274,38 @@ def coverage(
                            F.col("department").asc_nulls_last(), "department_id")
 
 
+def area_totals(model: Model, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Schools, libraries and population of each department of ``coverage``, each province and the country.
+
+    A school listed in several departments counts once in every area that holds
+    any of them, so its areas can't be added up: they are counted together, in
+    one pass over grouping sets.
+    """
+    departments = coverage(model, rules, ordered=False).withColumn("province_id", parent_code("department_id"))
+    lo, hi = rules.capital_range
+    code = F.col("department_id")
+    area = F.when(code.between(lo, hi), F.lit(rules.capital_code).cast("long")).otherwise(code)
+    names = ["province_id", "province", "department_id", "department"]
+    schools = (
+        model.schools.where("school_id IS NOT NULL").select("school_id", area.alias("department_id")).distinct()
+        .join(departments.select(*names), "department_id")
+    )
+    nothing = F.lit(None).cast("long")
+    facts = schools.select(*names, "school_id", nothing.alias("libraries"), nothing.alias("population")).unionByName(
+        departments.select(*names, nothing.alias("school_id"), "libraries", "population")
+    )
+    kinds = F.when(F.grouping("province_id") == 1, "country").when(F.grouping("department_id") == 1, "province")
+    return (
+        facts.groupingSets([names, names[:2], []], *names)
+        .agg(
+            kinds.otherwise("department").alias("level"), F.count_distinct("school_id").alias("schools"),
+            F.sum("libraries").alias("libraries"), F.sum("population").alias("population"),
+        )
+        .where(F.col("libraries").isNotNull())  # the country's row comes even without departments
+        .select("level", *names, "schools", "libraries", "population")
+    )
+
+
 def rates_per_thousand(coverage_rows: DataFrame, per: int = 1000) -> DataFrame:
     """Schools and libraries per ``per`` people, for rows with a known, non-zero population."""
     return (

@@ -56,6 +56,7 @@ def query_bodies() -> dict[str, str]:
         "census_sections", "census_section_footers", "reconcile_commune_codes",
         "census_total_mismatch", "unplaced_registry_rows", "departments_without_population",
         "libraries_in_schools", "recover_department_codes",
+        "email_provider_ranking", "newest_libraries", "library_spread",
     ]
     bodies = {name: _read(name) for name in plain}
     by_level = _read("schools_by_level")
@@ -64,6 +65,9 @@ def query_bodies() -> dict[str, str]:
     cov = _read("coverage")
     bodies["coverage"] = cov.format(capital_from=2001)
     bodies["coverage_capital_counted_twice"] = cov.format(capital_from=2000)
+    bodies["area_totals"] = _read("area_totals").format(coverage=bodies["coverage"])
+    mismatches = {name: bodies[name] for name in ("library_name_mismatch", "school_name_mismatch")}
+    bodies["department_name_suggestions"] = _read("department_name_suggestions").format(**mismatches)
     rates = _read("rates_per_thousand")
     bodies["rates_per_thousand"] = rates.format(coverage=bodies["coverage"])
     bodies["rates_per_thousand_capital_counted_twice"] = rates.format(coverage=bodies["coverage_capital_counted_twice"])

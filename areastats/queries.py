@@ -28,12 +28,12 @@ def _model(spark: SparkSession, data_dir: str, rules=DEFAULT_RULES) -> m.Model:
 
 def build_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular schools offering at least one level: distinct (school, department code, name)."""
-    return m.build_schools(read_table(spark, data_dir, "school_registry"))
+    return publish(m.build_schools(read_table(spark, data_dir, "school_registry")), "tables", "schools")
 
 
 def build_school_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bridge from kept schools to the levels they offer."""
-    return m.build_school_levels(read_table(spark, data_dir, "school_registry"))
+    return publish(m.build_school_levels(read_table(spark, data_dir, "school_registry")), "tables", "school_levels")
 
 
 def build_libraries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +143,16 @@ def departments_without_population(spark: SparkSession, data_dir: str) -> DataFr
     return checks.departments_without_population(_model(spark, data_dir).departments)
 
 
+def department_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest known name for each department name that disagrees with its code."""
+    model = _model(spark, data_dir)
+    return matching.department_name_suggestions(
+        checks.library_name_mismatch(read_table(spark, data_dir, "library_registry"), model.departments),
+        checks.school_name_mismatch(model.schools, model.departments),
+        model.departments,
+    )
+
+
 def recover_department_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry rows with a missing or unknown department code, and the code their names point to."""
     inputs = read_inputs(spark, data_dir)
@@ -187,6 +197,11 @@ def coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.coverage(_model(spark, data_dir))
 
 
+def area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schools, libraries and population of every department, province and the country."""
+    return reports.area_totals(_model(spark, data_dir))
+
+
 def coverage_capital_counted_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """coverage with the capital's population summed over its total row and its communes."""
     return reports.coverage(_model(spark, data_dir), capital_population="all")
@@ -197,6 +212,21 @@ def top_email_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_email_provider(_model(spark, data_dir))
 
 
+def email_provider_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department, the three e-mail providers that most libraries use, with their shares."""
+    return reports.email_provider_ranking(_model(spark, data_dir))
+
+
+def newest_libraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department, the three libraries founded last."""
+    return reports.newest_libraries(_model(spark, data_dir), read_table(spark, data_dir, "library_registry"))
+
+
+def library_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department, how many localities, addresses and e-mail providers its libraries have."""
+    return reports.library_spread(_model(spark, data_dir), read_table(spark, data_dir, "library_registry"))
+
+
 def libraries_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Library count per province, through the library's department."""
     return reports.libraries_by_province(_model(spark, data_dir))
