@@ -6,12 +6,15 @@ and count them without failing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastats.functions.text import ascii_fold, differs_ignore_case
+from areastats.session import stored
 
 
 def audit_dependency(df: DataFrame, key: str, value: str, alias: str | None = None) -> DataFrame:
@@ -35,6 +38,59 @@ def audit_dependency(df: DataFrame, key: str, value: str, alias: str | None = No
     return grouped.where((F.col("__n") > 1) | F.col(key).isNull()).select(key, values.alias(alias))
 
 
+def _violations(hashed: DataFrame, pairs: Sequence[tuple[tuple[int, ...], int]]) -> list[int]:
+    """For each (columns, dependent) the rows to remove so that equal columns imply an equal dependent."""
+    numbered = [{"pair": i, "columns": list(columns), "dependent": d} for i, (columns, d) in enumerate(pairs)]
+    given = F.from_json(F.lit(json.dumps(numbered)), "array<struct<pair: int, columns: array<int>, dependent: int>>")
+    entries = F.transform(given, lambda p: F.struct(
+        p["pair"].alias("pair"), F.xxhash64(F.transform(p["columns"], lambda i: F.get("h", i))).alias("key"),
+        F.get("h", p["dependent"]).alias("value"),
+    ))
+    kept = (
+        hashed.select(F.inline(entries)).groupBy("pair", "key", "value").count()
+        .groupBy("pair", "key").agg(F.max("count").alias("kept")).groupBy("pair").agg(F.sum("kept").alias("kept"))
+    )
+    found = {row.pair: row.kept for row in kept.collect()}
+    return [found[i] for i in range(len(pairs))]
+
+
+def column_dependencies(df: DataFrame, max_share: float = 0.05, pairs_per_job: int = 2_000) -> DataFrame:
+    """Which columns determine which others, when up to ``max_share`` of the rows may break the rule.
+
+    One row (determinant, dependent, violations) per column and smallest set of
+    columns that determines it; ``violations`` is the number of rows to remove
+    for the rule to hold exactly.  An empty set means a nearly constant column.
+    NULL equals NULL; values are compared by their 64-bit hashes.
+
+    Sets grow by one column at a time.  A set is only counted for a column that
+    none of its subsets determines, so known rules are never looked at again.
+    What comes to the driver depends on the number of columns alone.
+    """
+    names = sorted(df.columns)
+    hashed = stored(df.select(F.array(*[F.xxhash64(F.col(c).isNull(), F.col(c)) for c in names]).alias("h")))
+    n = hashed.count()
+    rules: list[tuple[list[str], str, int]] = []
+    # Sets of the last size that don't determine a column.
+    failing: dict[int, set[tuple[int, ...]]] = {}
+    asked: list[tuple[tuple[int, ...], int]] = [((), d) for d in range(len(names))] if n else []
+    while asked:
+        kept = [k for start in range(0, len(asked), pairs_per_job) for k in _violations(hashed, asked[start: start + pairs_per_job])]
+        failing = {d: set() for d in range(len(names))}
+        for (columns, dependent), rows in zip(asked, kept):
+            if n - rows <= max_share * n:
+                rules.append(([names[i] for i in columns], names[dependent], n - rows))
+            else:
+                failing[dependent].add(columns)
+        asked = [(columns, d) for d, sets in failing.items() for columns in _one_larger(sets, set(range(len(names))) - {d})]
+    return df.sparkSession.createDataFrame(rules, "determinant array<string>, dependent string, violations long")
+
+
+def _one_larger(sets: set[tuple[int, ...]], columns: Iterable[int]) -> list[tuple[int, ...]]:
+    """The sets of one more column of which all subsets of the old size are among ``sets``."""
+    larger = ((*s, c) for s in sets for c in columns if not s or c > s[-1])
+    return sorted(s for s in larger if all(part in sets for part in combinations(s, len(s) - 1)))
+
+
 def audit_all_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows in which every listed column is NULL, all columns unchanged."""
     cond = F.lit(True)

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.operators.relational import broadcast_if_bounded
-from areastats.plans import checks, reports
+from areastats.plans import checks, matching, reports
 from areastats.plans.model import Model, build_model, places_from_tables
 from areastats.plans.rules import DEFAULT_RULES, Rules
 from areastats.session import stored
@@ -56,14 +57,15 @@ def _row_counts(spark: SparkSession, written: Mapping[str, str], name_col: str)
 
 
 def build_model_tables(
-    spark: SparkSession, inputs: Inputs, out_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, out_dir: str, rules: Rules = DEFAULT_RULES, counted: Inputs | None = None
 ) -> tuple[DataFrame, Model]:
     """Write the six model tables; return (table, rows) and the stored model.
 
     The department dimension is written first; the other tables are
-    independent of each other and are written side by side.
+    independent of each other and are written side by side.  ``counted`` may
+    give other registries for the schools and libraries.
     """
-    model = build_model(spark, inputs, rules, store_dimension=False)
+    model = build_model(spark, inputs, rules, store_dimension=False, counted=counted)
     written = {name: f"{out_dir}/{name}" for name in Model.NAMES}
     departments = write_table(model.departments, written["departments"])
     tables = {"departments": broadcast_if_bounded(departments, rules.dimension_broadcast_rows)}
@@ -99,16 +101,16 @@ def registry_quality_report(
 
 
 def area_analysis_run(
-    spark: SparkSession, inputs: Inputs, out_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, out_dir: str, rules: Rules = DEFAULT_RULES, counted: Inputs | None = None
 ) -> DataFrame:
     """Model tables, audits and the eight reports, each written once; (output, rows) per output.
 
     Reports that build on another report (points from schools by level, rates
     from coverage) read that report as written.
     """
-    _, model = build_model_tables(spark, inputs, f"{out_dir}/model", rules)
+    _, model = build_model_tables(spark, inputs, f"{out_dir}/model", rules, counted)
     written = {name: f"{out_dir}/model/{name}" for name in Model.NAMES}
-    _, audit_paths = registry_quality_report(spark, inputs, f"{out_dir}/audits", model, rules)
+    _, audit_paths = registry_quality_report(spark, counted or inputs, f"{out_dir}/audits", model, rules)
     written.update(audit_paths)
 
     def path(name: str) -> str:
@@ -134,3 +136,29 @@ def area_analysis_run(
         }
     )
     return _row_counts(spark, written, "output")
+
+
+def recovered_area_analysis(spark: SparkSession, inputs: Inputs, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The whole analysis after giving registry rows the department code their names point to.
+
+    Writes both repaired registries, ``changed_rows`` with old and new codes, and
+    all that ``area_analysis_run`` writes.  Returns each row of ``coverage`` with
+    its counts before and after.
+    """
+    given = build_model(spark, inputs, rules)
+    before = stored(reports.coverage(given, rules, ordered=False))
+    recovered = stored(matching.recover_department_codes(inputs.library_registry, inputs.school_registry, given.departments))
+    repaired, changed = {}, []
+    for source, name, record_id in (("school", "school_registry", "school_id"), ("library", "library_registry", "row_no")):
+        rows = stored(matching.with_recovered_codes(getattr(inputs, name), record_id, recovered.where(F.col("source") == source)))
+        repaired[name] = write_table(rows.drop("old_department_id"), f"{out_dir}/{name}")
+        changed.append(rows.where("NOT old_department_id <=> department_id").select(
+            F.lit(source).alias("source"), F.col(record_id).alias("record_id"), "old_department_id", "department_id"
+        ))
+    write_table(changed[0].unionByName(changed[1]), f"{out_dir}/changed_rows")
+    area_analysis_run(spark, inputs, f"{out_dir}/run", rules, replace(inputs, **repaired))
+    after = spark.read.parquet(f"{out_dir}/run/reports/coverage").select("department_id", "schools", "libraries")
+    old = [F.col(c).alias(f"{c}_before") for c in ("schools", "libraries")]
+    return stored(before.select("province", "department_id", "department", "population", *old).join(after, "department_id").select(
+        "province", "department_id", "department", "population", "schools", "schools_before", "libraries", "libraries_before"
+    ))

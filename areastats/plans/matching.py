@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areastats.functions.text import match_key
+from areastats.operators.components import connected_components
 from areastats.plans.rules import DEFAULT_RULES, Rules
 
 
@@ -109,6 +113,45 @@ def department_name_suggestions(library_mismatches: DataFrame, school_mismatches
     )
 
 
+def libraries_sharing_contacts(library_registry: DataFrame) -> DataFrame:
+    """Groups of registry rows linked by an e-mail address, phone number or web address in common.
+
+    (row_no, group_row_no, group_size) for rows with a link, the group named by
+    its smallest row.  Rows with a common contact all link to the first of
+    them, so a contact that many rows share gives one link each.
+    """
+    typed = lambda kind, values: F.transform(values, lambda v: F.concat(F.lit(kind), v))
+    emails = F.filter(F.split(F.lower("email"), r"[\s,;]+"), lambda piece: piece.contains("@"))
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    web = F.trim(F.lower("web"))
+    nothing = F.array().cast("array<string>")
+    contacts = F.concat(
+        F.coalesce(typed("e", emails), nothing),
+        F.when(F.length(digits) >= 6, typed("p", F.array(digits))).otherwise(nothing),
+        F.when(web != "", typed("w", F.array(web))).otherwise(nothing),
+    )
+    held = library_registry.select("row_no", F.explode(F.array_distinct(contacts)).alias("contact"))
+    first = held.groupBy("contact").agg(F.min("row_no").alias("b"), F.max("row_no").alias("last")).where("b != last")
+    groups = connected_components(held.join(first, "contact").select(F.col("row_no").alias("a"), "b"))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("row_no"), F.col("component").alias("group_row_no"), "group_size"
+    )
+
+
+def with_recovered_codes(registry: DataFrame, record_id: str, recovered: DataFrame) -> DataFrame:
+    """``registry`` with the department codes that ``recover_department_codes`` found for its rows, and ``old_department_id``."""
+    same = {"record_id": record_id, "province": "province", "department": "department", "registry_code": "department_id"}
+    found = recovered.where("status = 'matched'").select(
+        *[F.col(c).alias(f"found_{c}") for c in same], F.col("department_id").alias("found_code")
+    )
+    condition = reduce(and_, [registry[own].eqNullSafe(found[f"found_{c}"]) for c, own in same.items()])
+    return registry.join(found, condition, "left").select(
+        *[F.coalesce("found_code", c).alias(c) if c == "department_id" else registry[c] for c in registry.columns],
+        registry["department_id"].alias("old_department_id"),
+    )
+
+
 def _unplaced(registry: DataFrame, source: str, record_id: str, known: DataFrame) -> DataFrame:
     rows = registry.select(
         F.lit(source).alias("source"), F.col(record_id).alias("record_id"), "province", "department", "department_id"

@@ -357,14 +357,17 @@ def department_dimension(departments: DataFrame, rules: Rules = DEFAULT_RULES) -
 
 
 def build_model(
-    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES, store_dimension: bool = True
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES, store_dimension: bool = True,
+    counted: Inputs | None = None,
 ) -> Model:
     """All six model tables over the same inputs, each built when first used.
 
     With ``store_dimension`` the departments are stored and size-checked
     (``department_dimension``); a job that writes the model itself passes
-    False and checks the written table instead.
+    False and checks the written table instead.  Schools and libraries are those
+    of ``counted`` if given; areas always come from ``inputs``.
     """
+    counted = counted or inputs
     schools = build_schools(inputs.school_registry, rules)
 
     def departments() -> DataFrame:
@@ -374,10 +377,10 @@ def build_model(
     return Model(
         provinces=lambda: build_provinces(inputs.library_registry),
         departments=departments,
-        libraries=lambda: build_libraries(inputs.library_registry),
-        library_facts=lambda: library_facts(inputs.library_registry),
-        schools=schools,
+        libraries=lambda: build_libraries(counted.library_registry),
+        library_facts=lambda: library_facts(counted.library_registry),
+        schools=lambda: build_schools(counted.school_registry, rules),
         levels=lambda: build_levels(spark, rules),
-        school_levels=lambda: build_school_levels(inputs.school_registry, rules),
-        school_places=lambda: school_places(inputs.school_registry, rules),
+        school_levels=lambda: build_school_levels(counted.school_registry, rules),
+        school_places=lambda: school_places(counted.school_registry, rules),
     )

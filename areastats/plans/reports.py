@@ -129,6 +129,52 @@ def school_supply_gaps(points: DataFrame) -> DataFrame:
     )
 
 
+def future_school_demand(points: DataFrame, future_departments: DataFrame) -> DataFrame:
+    """Primary and secondary points of ``supply_vs_population`` with the population to come and the schools it needs.
+
+    ``future_departments`` are the departments with the bands counting those who
+    will be of a level's age (``Rules.in_years``).  ``schools_needed`` keeps
+    today's ratio of schools to population, and is NULL without population.
+    """
+    coming = future_departments.select("department_id", F.explode(F.create_map(
+        F.lit("primary"), F.col("pop_primary"), F.lit("secondary"), F.col("pop_secondary"),
+    )).alias("level", "future_population"))
+    needed = F.try_divide(F.col("schools").cast("double") * F.col("future_population"), F.col("population").cast("double"))
+    return points.join(coming, ["level", "department_id"]).select(
+        "level", "province", "department_id", "department", "population", "schools", "future_population",
+        needed.alias("schools_needed"),
+    )
+
+
+def library_supply_model(coverage_rows: DataFrame) -> DataFrame:
+    """Least squares fit of a department's libraries by its schools and its population in thousands.
+
+    Three rows (term, coefficient, std_error, n, r_squared).  NULL where the fit
+    is undefined: under four departments, or schools and population that depend
+    on each other.  Only means and covariances are gathered.
+    """
+    used = coverage_rows.where("population != 0").select(
+        F.col("schools").cast("double").alias("s"), (F.col("population") / 1000).cast("double").alias("p"),
+        F.col("libraries").cast("double").alias("y"),
+    )
+    pairs = ("ss", "pp", "sp", "sy", "py", "yy")
+    moments = used.agg(
+        F.count("*").alias("n"), *[F.avg(c).alias(f"mean_{c}") for c in "spy"], *[F.covar_pop(*pair).alias(pair) for pair in pairs]
+    )
+    return (
+        moments.selectExpr("*", "CASE WHEN n >= 4 AND ss * pp - sp * sp > 1e-12 * ss * pp THEN ss * pp - sp * sp END AS det")
+        .selectExpr("*", "(sy * pp - py * sp) / det AS a", "(py * ss - sy * sp) / det AS b")
+        .selectExpr("*", "greatest(yy - a * sy - b * py, 0D) AS rest")
+        .selectExpr("*", "try_divide(rest, n - 3) AS variance")
+        .selectExpr("n", "CASE WHEN det IS NOT NULL THEN 1 - try_divide(rest, yy) END AS r_squared", """inline(array(
+            named_struct('term', 'intercept', 'coefficient', mean_y - a * mean_s - b * mean_p, 'std_error', sqrt(variance * (
+                1 + (mean_s * mean_s * pp - 2 * mean_s * mean_p * sp + mean_p * mean_p * ss) / det))),
+            named_struct('term', 'schools', 'coefficient', a, 'std_error', sqrt(variance * pp / det)),
+            named_struct('term', 'population', 'coefficient', b, 'std_error', sqrt(variance * ss / det))))""")
+        .select("term", "coefficient", "std_error", "n", "r_squared")
+    )
+
+
 # ---------------------------------------------------------------- libraries
 
 

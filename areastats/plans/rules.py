@@ -7,7 +7,7 @@ labels all live here, in one value that callers may replace.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -71,13 +71,16 @@ class Rules:
     dimension_broadcast_rows: int = 100_000
 
 
+    def in_years(self, years: int) -> Rules:
+        """Rules whose bands count the people who will be of each band's age after ``years``."""
+        return replace(self, bands={name: (max(lo - years, 0), hi - years) for name, (lo, hi) in self.bands.items()})
+
+
 DEFAULT_RULES = Rules()
 
 
 def first_flag_rules(rules: Rules = DEFAULT_RULES) -> Rules:
     """Rules under which only the plain secondary flag makes a school secondary."""
-    from dataclasses import replace
-
     flags = dict(rules.level_flags)
     flags[2] = ("has_secondary",)
     return replace(rules, level_flags=flags)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areastats.operators.audits import column_dependencies
 from areastats.plans import census, checks, jobs, landed, matching, reports
 from areastats.plans import model as m
 from areastats.plans.rules import DEFAULT_RULES, first_flag_rules
@@ -168,6 +169,16 @@ def libraries_in_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def libraries_sharing_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of library rows with an e-mail address, phone number or web address in common."""
+    return matching.libraries_sharing_contacts(read_table(spark, data_dir, "library_registry"))
+
+
+def library_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the library registry determine which others, for all but a few rows."""
+    return column_dependencies(read_table(spark, data_dir, "library_registry"))
+
+
 def registry_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province, how recently its school records changed and the share that is stale."""
     return checks.registry_freshness(read_table(spark, data_dir, "school_registry"))
@@ -242,6 +253,17 @@ def school_supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.school_supply_gaps(supply_vs_population(spark, data_dir))
 
 
+def future_school_demand(spark: SparkSession, data_dir: str, years: int = 5) -> DataFrame:
+    """Per department, people of primary and secondary age in ``years`` and the schools that would keep today's ratio."""
+    coming = _model(spark, data_dir, DEFAULT_RULES.in_years(years)).departments
+    return reports.future_school_demand(supply_vs_population(spark, data_dir), coming)
+
+
+def library_supply_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a department's libraries depend on its schools and its population."""
+    return reports.library_supply_model(reports.coverage(_model(spark, data_dir), ordered=False))
+
+
 def school_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province, box statistics of schools per department."""
     return reports.school_distribution(_model(spark, data_dir))
@@ -282,6 +304,11 @@ def area_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.area_analysis_run(spark, read_inputs(spark, data_dir), output_dir(spark, "run"))
 
 
+def recovered_area_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis redone with department codes recovered from names; coverage before and after."""
+    return jobs.recovered_area_analysis(spark, read_inputs(spark, data_dir), output_dir(spark, "recovered_run"))
+
+
 # ---------------------------------------------------------------- landed files
 
 # The decoded workbooks of the last listing, by application, folder and state of the files.

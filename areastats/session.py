@@ -7,6 +7,10 @@ share: ``spark.areastats.output.dir`` when set, else the folder named in
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.areastats.output.dir"
@@ -59,6 +63,24 @@ def prepare_checkpoints(spark: SparkSession) -> bool:
     return True
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the machines of a cluster, once for each application, so that only the driver needs it installed."""
+    context = spark.sparkContext
+    if context.master.split("[")[0] == "local" or context.applicationId in _shipped:
+        return
+    package = Path(__file__).parent
+    # Spark hands the file on to the executors.
+    archive = Path(tempfile.mkdtemp()) / f"{package.name}.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for module in package.rglob("*.py"):
+            out.write(module, module.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _shipped.add(context.applicationId)
+
+
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for tables written by the jobs, joined with ``parts``; the same in a restarted session."""
     root = spark.conf.get(OUTPUT_DIR_KEY, None) or shared_dir(spark)

@@ -38,3 +38,42 @@ def test_codes_are_recovered_from_names(spark):
         ("school", 8, 0, "unmatched", None),
         ("school", 9, 1, "matched", 6007),
     ]
+
+
+def test_contacts_link_rows_in_groups(spark):
+    from areastats.plans.matching import libraries_sharing_contacts
+
+    # Made-up contacts: a chain over an address, a phone and a web site, and texts that link nothing.
+    rows = [
+        (1, "A@x.example; b@x.example", None, None), (2, "c@x.example,a@X.example", "(011) 4-555", " "), (3, None, "0114555", "WWW.Bib.example "),
+        (4, "none", "12345", "www.bib.example"), (5, "none", "12345", ""), (6, "d@x.example", None, None), (7, "d@x.example d@x.example", "", None),
+        (8, "e@x.example", None, None),
+    ]
+    found = libraries_sharing_contacts(spark.createDataFrame(rows, "row_no long, email string, phone string, web string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 1, 4), (6, 6, 2), (7, 6, 2)]
+
+
+def test_nearest_names_equal_comparing_all(spark):
+    import random
+
+    from areastats.plans.matching import nearest_names
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    pick = random.Random(8)
+    word = lambda: "".join(pick.choices("abc", k=pick.randint(0, 9)))
+    known = {i: word() for i in range(60)}
+    asked = {(pick.randrange(60), word()) for _ in range(150)} | {(3, "a" * 5000), (4, ""), (5, known[5])}
+    names = [(i, name, edits(name, known[i])) for i, name in asked]
+    found = nearest_names(
+        spark.createDataFrame(names, "own_id long, name string, own_distance long"),
+        spark.createDataFrame(list(known.items()), "known_id long, known_name string"),
+    ).collect()
+    expected = {(i, name): min((edits(name, k), j != i, j) for j, k in known.items()) for i, name in asked}
+    assert {(r.own_id, r.name): (r.distance, r.known_id != r.own_id, r.known_id) for r in found} == expected
