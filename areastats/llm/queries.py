@@ -13,7 +13,7 @@ from areastats.llm import (
     conversation_tree, fingerprints, html, line_dedup, mixing, packing, quality, quality_rules, runs, simhash, toxicity, urls, vector_search,
 )
 from areastats.llm.order import attach_next_text
-from areastats.session import prepare_checkpoints
+from areastats.session import prepare_checkpoints, ship_package
 
 TRAINING_DOCUMENTS = 20_000
 GOOD_FROM = 0.7
@@ -39,6 +39,7 @@ MIX_WEIGHTS = {
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     prepare_checkpoints(spark)
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
