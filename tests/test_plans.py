@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from areastats import queries
+from areastats.plans.model import build_schools
+from areastats.sources.tables import read_table
 
 # Queries that write tables or decode landed files are checked elsewhere; these only read tables.
 READ_ONLY = [
@@ -32,7 +34,7 @@ def test_plan_has_no_pair_joins_or_row_python(spark, sf0001, name):
 
 
 def test_school_filters_reach_the_scan(spark, sf0001):
-    plan = executed_plan(queries.build_schools(spark, sf0001))
+    plan = executed_plan(build_schools(read_table(spark, sf0001, "school_registry")))
     assert "PushedFilters: [IsNotNull(regular), EqualTo(regular,1)" in plan
     assert "ReadSchema: struct<school_id:bigint,department_id:bigint,department:string,regular:int" in plan
 
