@@ -5,9 +5,9 @@ combine depends only on how many there are of each length, so the plan is made
 from a histogram with one entry per length, whatever the size of the corpus.
 
 The plan takes the longest length first and looks up what fills its gap
-exactly: one piece, a pair or a triple, from an index of the lengths still
-available.  A combination found is used as often as its scarcest length
-allows.  What has no exact complement is placed by best fit, again in bulk.
+exactly in an index of the sums that one, two and three of the lengths still
+available make.  A combination found is used as often as its scarcest length
+allows, and lengths that run out leave the index.  What has no exact complement is placed by best fit, again in bulk.
 
 The plan's rows say which ranks of a length go where; every piece looks up its
 rank.  The plan has at most a few rows per length, so it is broadcast.
@@ -91,56 +91,68 @@ def cut_into_pieces(
     )
 
 
-class _Available:
-    """Counts of pieces by length, with the lengths also as bits, forwards and backwards."""
+class SumIndex:
+    """Available lengths, and how many singles, pairs and triples of them have each sum.
+
+    ``pairs[t]`` and ``triples[t]`` count ordered combinations of different or
+    equal lengths with sum ``t``.  When a length runs out, its combinations
+    leave both, so a sum that nothing fills any more is known without a search.
+    """
 
     def __init__(self, counts: dict[int, int], sequence: int):
         self.counts, self.sequence = dict(counts), sequence
-        self.bits = sum(1 << n for n in counts)
-        self.mirrored = sum(1 << (sequence - n) for n in counts)
+        self.singles = np.zeros(sequence + 1, dtype=np.int64)
+        self.singles[list(counts)] = 1
+        self.pairs = np.convolve(self.singles, self.singles)[: sequence + 1]
+        self.triples = np.convolve(self.pairs, self.singles)[: sequence + 1]
+
+    def _longer(self, sums: np.ndarray, by: int) -> np.ndarray:
+        return np.pad(sums, (by, 0))[: self.sequence + 1]
+
+    def _remove(self, length: int) -> None:
+        alone = np.zeros_like(self.singles)
+        alone[0] = 1
+        once, twice, thrice = (self._longer(alone, n * length) for n in (1, 2, 3))
+        self.triples += 3 * (self._longer(self.singles, 2 * length) - self._longer(self.pairs, length)) - thrice
+        self.pairs += twice - 2 * self._longer(self.singles, length)
+        self.singles -= once
 
     def take(self, lengths: Counter, times: int) -> None:
         for length, each in lengths.items():
             self.counts[length] -= each * times
             if not self.counts[length]:
-                self.bits ^= 1 << length
-                self.mirrored ^= 1 << (self.sequence - length)
+                self._remove(length)
 
     def times(self, lengths: Counter) -> int:
         return min(self.counts.get(length, 0) // each for length, each in lengths.items())
 
     def pair(self, total: int, besides: tuple[int, ...]) -> tuple[int, ...] | None:
         """Two available lengths with this sum, the most unequal first."""
-        both = self.bits & (self.mirrored >> (self.sequence - total)) & ((1 << (total // 2 + 1)) - 1)
-        while both:
-            low = (both & -both).bit_length() - 1
-            found = (low, total - low)
-            if self.times(Counter(besides + found)):
-                return found
-            both &= both - 1
+        if self.pairs[total]:
+            half = total // 2 + 1
+            for low in np.flatnonzero(self.singles[:half] & self.singles[total - half + 1: total + 1][::-1]).tolist():
+                if self.times(Counter((*besides, low, total - low))):
+                    return low, total - low
         return None
 
     def complement(self, length: int) -> tuple[int, ...] | None:
         """One, two or three available lengths that fill the sequence up beside ``length``."""
         gap = self.sequence - length
-        if self.times(Counter((length, gap))):
+        if self.singles[gap] and self.times(Counter((length, gap))):
             return (gap,)
         found = self.pair(gap, (length,))
-        if found:
+        if found or not self.triples[gap]:
             return found
-        rest = self.bits & ((1 << max(gap - 1, 0)) - 1)
-        while rest:
-            largest = rest.bit_length() - 1
+        for largest in np.flatnonzero(self.singles[: gap + 1] * self.pairs[gap::-1])[::-1].tolist():
             found = self.pair(gap - largest, (length, largest))
             if found:
                 return (largest, *found)
-            rest ^= 1 << largest
         return None
 
 
 def plan_sequences(counts: dict[int, int], sequence: int = SEQUENCE) -> list[tuple[int, list[int]]]:
     """How to pack ``counts`` pieces by length: (number of sequences, lengths in each)."""
-    left = _Available({n: c for n, c in counts.items() if c and n < sequence}, sequence)
+    left = SumIndex({n: c for n, c in counts.items() if c and n < sequence}, sequence)
     plan = [(counts[sequence], [sequence])] if counts.get(sequence) else []
     for length in sorted(left.counts, reverse=True):
         while left.counts[length]:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -219,6 +221,36 @@ def test_plans_place_every_piece(counts):
     assert placed == Counter({n: c for n, c in counts.items() if c})
 
 
+def test_sums_of_available_lengths():
+    counts = {3: 1, 5: 2, 7: 4, 11: 1, 12: 3, 40: 1}
+    index = packing.SumIndex(counts, 40)
+    for gone in [None, 5, 40, 12, 3, 7, 11]:
+        if gone:
+            index.take(Counter([gone]), index.counts[gone])
+        left = [n for n, c in index.counts.items() if c]
+        for size, found in ((1, index.singles), (2, index.pairs), (3, index.triples)):
+            sums = Counter(map(sum, itertools.product(left, repeat=size)))
+            assert found.tolist() == [sums[total] for total in range(41)]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_exact_complements_match_all_combinations(seed):
+    rng = random.Random(seed)
+    counts = {rng.randrange(1, 60): rng.randrange(1, 4) for _ in range(8)}
+    index = packing.SumIndex(counts, 60)
+    for length in counts:
+        fills = [
+            found
+            for size in (1, 2, 3)
+            for found in itertools.combinations_with_replacement(counts, size)
+            if length + sum(found) == 60 and not Counter((length, *found)) - Counter(counts)
+        ]
+        found = index.complement(length)
+        assert (found is None) == (not fills)
+        if fills:
+            assert tuple(sorted(found)) in {tuple(sorted(f)) for f in fills} and len(found) == len(fills[0])
+
+
 def test_edited_digest_matches_plain_python(spark, texts, tmp_path):
     from areastats.llm import queries
 
