@@ -126,14 +126,14 @@ def group_near_duplicates(
 
 def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3) -> DataFrame:
     """One row of each group: the one with the smallest id, then the smallest hash of the text.  NULL ids come last."""
-    row = {"__id": F.col(doc_id), "__hash": F.xxhash64(text)}
+    # One key that is never NULL, so that texts move once: for the join, and in the same place for repeated rows.
+    place = F.struct(
+        F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash")
+    )
     hashed = add_simhash(
-        documents.select(F.col(text).alias("text"), *[column.alias(name) for name, column in row.items()]),
-        shingle_words=shingle_words,
+        documents.select(F.col(text).alias("text"), place.alias("__place")), shingle_words=shingle_words
     ).drop("text").checkpoint()
-    place = F.struct(F.col("__id").isNull().alias("unnamed"), F.col("__id").alias("id"), F.col("__hash").alias("hash"))
-    chosen = _linked(hashed, place).groupBy("component").agg(F.min("first").alias("first")).select("first.id", "first.hash")
-    marked = documents.withColumns(row)
-    kept = marked.join(chosen, marked["__id"].eqNullSafe(chosen["id"]) & (marked["__hash"] == chosen["hash"]), "left_semi")
+    chosen = _linked(hashed, F.col("__place")).groupBy("component").agg(F.min("first").alias("__place")).select("__place")
+    kept = documents.withColumn("__place", place).join(chosen, "__place", "left_semi")
     # Rows with equal id and text are all chosen; one stays.
-    return kept.dropDuplicates(list(row)).drop(*row)
+    return kept.dropDuplicates(["__place"]).drop("__place").select(*documents.columns)
