@@ -8,6 +8,8 @@ whole jobs also write their outputs under the session's output folder (see
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from areastats.plans import model as m
 from areastats.plans.rules import DEFAULT_RULES, first_flag_rules
 from areastats.session import output_dir, publish, stored
 from areastats.sources import landing
-from areastats.sources.tables import Inputs, read_inputs, read_table
+from areastats.sources.tables import Inputs, read_inputs, read_table, table_path
+from areastats.streaming.landing import load_listed_files
 
 
 def _model(spark: SparkSession, data_dir: str, rules=DEFAULT_RULES) -> m.Model:
@@ -399,3 +402,9 @@ def landed_files_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = output_dir(spark, "landed_run")
     jobs.area_analysis_run(spark, inputs, folder)
     return stored(spark.read.parquet(f"{folder}/reports/coverage"))
+
+
+def landing_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed files as a stream, each once; the ledger of what every file gave and which file it copies."""
+    place = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    return load_listed_files(spark, table_path(data_dir, "raw_files"), output_dir(spark, "landing_stream", place))
