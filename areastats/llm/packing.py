@@ -19,6 +19,7 @@ end token; repeated rows are packed as separate pieces.
 from __future__ import annotations
 
 import math
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
@@ -33,6 +34,10 @@ SEQUENCE = 2048
 ROWS_PER_RANGE = 50_000
 #: Words remembered by one Python worker; the store starts anew when it is full.
 REMEMBERED_WORDS = 1_000_000
+#: Marks that stand apart from the word before them.
+SENTENCE_MARKS = ".,;:!?"
+#: Below this character, letters have one lower-case form and no combining signs.
+LATIN_END = "\u0250"
 
 
 class _WordIds(dict):
@@ -46,8 +51,15 @@ class _WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        # One word at a time: the tokenizer's batch calls start threads beyond the task's own core.
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        letters = word.rstrip(SENTENCE_MARKS)
+        plain = letters.lower()
+        if plain != word and letters.isalpha() and max(letters) < LATIN_END:
+            # The same word in another place of a sentence, followed by marks or not.
+            ids = self[plain] + (self[word[len(letters):]] if len(letters) < len(word) else b"")
+        else:
+            # One word at a time: the tokenizer's batch calls start threads beyond the task's own core.
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
         self[word] = ids
         return ids
 
@@ -58,8 +70,9 @@ _known: dict[str, _WordIds] = {}
 def token_ids(texts: list[str], tokenizer_file: str) -> Iterator[bytes]:
     """Ids of each whole text, as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that never join characters over a space or line feed.
-    Stretches between them are tokenised once and remembered.
+    For tokenizers that ignore case and never join characters over a space, a line
+    feed or the end of a word.  Stretches between spaces are tokenised once and
+    remembered, and Latin words once for all their capitals and following marks.
     """
     if tokenizer_file not in _known:
         _known[tokenizer_file] = _WordIds(tokenizer_file)

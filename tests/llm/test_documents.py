@@ -210,6 +210,21 @@ def test_packing_round_trip(documents, texts, nothing):
     assert packing.pack_documents(nothing, file).count() == 0
 
 
+def test_remembered_words_give_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    words = [
+        "Word", "wORD.", "word?!", "...", ",", "it's", "IT'S.", "x'.", "'s", "a.b.", "a###.", "Été,", "été", "İz.", "ΣΑΣ.", "ñ;", "e\u0301.", "ºª:", "3.", "B2:",
+        "<|endoftext|>", "<|ENDOFTEXT|>.", "endoftext", "😀!", "ß.", "ẞ.", "ſ.", "don't,", "\u00a0A.", "ǅ.", "", "中文。", "中文.", "A\u200b.", "Word.",
+    ]
+    pick = random.Random(4)
+    texts = [*words, *[" ".join(pick.choices(words, k=9)) for _ in range(300)], *["\n".join(pick.choices(words, k=9)) for _ in range(50)]]
+    for text, ids in zip(texts, packing.token_ids(texts, file)):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("counts", [{2048: 3}, {1: 5000}, {1025: 7, 1023: 3, 500: 9, 523: 4}, {n: n % 7 for n in range(1, 2049)}, {700: 10, 699: 1}])
 def test_plans_place_every_piece(counts):
     plan = packing.plan_sequences(counts)
