@@ -64,7 +64,7 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Column, Column]:
-    """Name and verdict of the longest rule that fits, NULL where none does."""
+    """Name and verdict of the longest rule that fits (of equally long ones the last given), NULL where none does."""
     name, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for rule in sorted(rules, key=lambda r: len(r.name)):
         fits = ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
