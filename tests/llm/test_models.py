@@ -7,9 +7,11 @@ import random
 import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from areastats.llm import boosting, html, quality, toxicity, urls
 
+from ..conftest import data_root
 from .conftest import make_text
 
 
@@ -162,3 +164,16 @@ def test_broken_pages_are_read_in_linear_time():
         # Four times the page would take sixteen times as long if each tag looked through the rest.
         assert seconds(page(40_000)) < 8 * seconds(page(10_000)) + 0.5, name
     assert "".join(html.read_page("1 < 2 <n and").content) == "1 < 2 <n and"
+
+
+def test_url_trees_judge_unseen_hosts_of_given_pages(spark):
+    # Smaller tables name too few kinds of unwanted hosts to learn from half of them.
+    pages = spark.read.parquet(str(data_root() / "sf0.1" / "pages.parquet")).select("url")
+    host, _ = urls.url_parts(pages.url)
+    labelled = pages.withColumns({"host": host, "label": urls.label_by_words(pages.url)}).where("host != ''").distinct()
+    judged = []
+    for fold in (0, 1):
+        unseen = F.crc32("host") % 2 == fold
+        judged += urls.judge_urls(labelled.where(unseen), [], urls.fit_url_model(labelled.where(~unseen), label="label")).collect()
+    assert np.mean([r.verdict == "allow" for r in judged if not r.label]) > 0.99
+    assert np.mean([r.verdict == "block" for r in judged if r.label]) > 0.8
