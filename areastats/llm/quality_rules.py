@@ -27,6 +27,8 @@ from areastats.session import stored
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+#: Up to so many common lines are sent to every task; more are joined by host.
+BROADCAST_LINES = 100_000
 
 # Arrays that are used twice are bound to a lambda variable (a one-element array), so that they are built once.
 _REPEATED_WORDS = """
@@ -48,12 +50,15 @@ def _without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
 
+def _written_lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: _without(line, BLANKS) != "")
+
+
 def base_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (all long)."""
     whole = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(whole, r"[\x20\x09-\x0D]+"), "")
-    lines = F.filter(F.split(whole, "\n"), lambda line: _without(line, BLANKS) != "")
-    counted = documents.withColumns({"__words": words, "__lines": lines})
+    counted = documents.withColumns({"__words": words, "__lines": _written_lines(whole)})
     return counted.withColumns({
         "n_words": F.size("__words").cast("long"),
         "word_chars": F.length(_without(whole, BLANKS)).cast("long"),
@@ -68,25 +73,19 @@ def _normal(line: Column) -> Column:
 
 
 def _lines(documents: DataFrame, text: str, host: str) -> DataFrame:
-    """(host, text, line, n, chars) per text and normalised line: hashes, how often all its copies have it, and the characters there."""
-    entries = F.filter(
-        F.transform(F.split(F.col(text), "\n"), lambda line: F.struct(
-            F.xxhash64(F.col(host), _normal(line)).alias("line"), F.length(_without(line, BLANKS)).alias("chars"),
-        )),
-        lambda entry: entry["chars"] > 0,
-    )
-    return (
-        documents.select(F.xxhash64(host).alias("host"), F.xxhash64(host, text).alias("text"), F.inline(entries))
-        .groupBy("host", "text", "line").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
-    )
+    """(host, text, line) hashes: every normalised line of every different text, once."""
+    entries = F.transform(_written_lines(F.col(text)), lambda line: F.xxhash64(F.col(host), _normal(line)))
+    return documents.select(
+        F.xxhash64(host).alias("host"), F.xxhash64(host, text).alias("text"), F.explode(entries).alias("line")
+    ).distinct()
 
 
 def _common(lines: DataFrame, max_documents: int, max_line_share: float) -> DataFrame:
-    """The lines of more texts than a host's limit: ``max_documents``, or on large hosts a share of its texts."""
+    """(host, line) of more texts than a host's limit: ``max_documents``, or on large hosts a share of its texts."""
     texts = lines.select("host", "text").distinct().groupBy("host").agg(
         F.greatest(F.lit(max_documents), F.count("*") * F.lit(max_line_share)).alias("limit")
     )
-    return lines.groupBy("host", "line").agg(F.count("*").alias("texts")).join(texts, "host").where("texts > limit").select("line")
+    return lines.groupBy("host", "line").agg(F.count("*").alias("texts")).join(texts, "host").where("texts > limit").select("host", "line")
 
 
 def remove_common_lines(
@@ -95,17 +94,18 @@ def remove_common_lines(
     """``documents`` without the lines that too many different texts of their host have.
 
     Blank lines stay, and so do NULL texts; a text of common lines alone becomes empty.
+    A large host has few common lines, as each stands in a share of its texts.  They are
+    sent to the documents, so texts are only shuffled when very many hosts have some.
     """
-    lines = stored(_lines(documents, text, host))
-    found = (
-        lines.join(_common(lines, max_documents, max_line_share), "line")
-        .groupBy(F.col("text").alias("__text")).agg(F.collect_set("line").alias("__common"))
-    )
+    common = stored(_common(stored(_lines(documents, text, host)), max_documents, max_line_share))
+    by_host = common.groupBy(F.col("host").alias("__host")).agg(F.collect_set("line").alias("__common"))
+    if common.count() <= BROADCAST_LINES:
+        by_host = F.broadcast(by_host)
     rest = F.filter(
         F.split(F.col(text), "\n"),
-        lambda line: ~F.array_contains(F.col("__common"), F.xxhash64(F.col(host), _normal(line))),
+        lambda line: (_without(line, BLANKS) == "") | ~F.array_contains(F.col("__common"), F.xxhash64(F.col(host), _normal(line))),
     )
-    cut = documents.withColumn("__text", F.xxhash64(host, text)).join(found, "__text", "left")
+    cut = documents.withColumn("__host", F.xxhash64(host)).join(by_host, "__host", "left")
     left = F.when(F.col("__common").isNull(), F.col(text)).otherwise(F.array_join(rest, "\n"))
     return cut.withColumn(text, left).select(*documents.columns)
 
@@ -120,25 +120,21 @@ def apply_quality_rules(
     max_line_share: float = 0.005,
     max_common_share: float = 0.5,
 ) -> DataFrame:
-    """``documents`` with the base counts, ``n_removed_lines``, ``base_failed``, ``depleted`` and ``kept``, without their texts.
+    """``documents`` without their common lines, with the base counts, ``n_removed_lines``, ``base_failed``, ``depleted`` and ``kept``.
 
-    The base counts are those of the whole text; depletion is judged from what
-    is left without common lines.  Only counts and hashes are shuffled.
+    The base counts are those of the whole text; depletion is judged from the
+    text that is left.
     """
-    lines = stored(_lines(documents, text, host))
-    copies = documents.groupBy(F.xxhash64(host, text).alias("text")).agg(F.count("*").alias("copies"))
-    lost = (
-        lines.join(_common(lines, max_documents, max_line_share), "line")
-        .groupBy("text").agg(F.sum("n").alias("n"), F.sum("chars").alias("chars"))
-        .join(copies, "text")
-        .select(F.col("text").alias("__text"), F.expr("n div copies").alias("__lines"), F.expr("chars div copies").alias("__chars"))
-    )
-    counted = base_counts(documents, text).withColumn("__text", F.xxhash64(host, text)).drop(text).join(lost, "__text", "left")
-    left = F.col("word_chars") - F.coalesce("__chars", F.lit(0))
+    counted = base_counts(documents, text).withColumn("__lines", F.size(_written_lines(F.coalesce(text, F.lit("")))))
+    cut = remove_common_lines(counted, text, host, max_documents, max_line_share)
+    left = F.coalesce(text, F.lit(""))
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(max_repeat_share))
     return (
-        counted.withColumns({"base_failed": base_failed, "n_removed_lines": F.coalesce("__lines", F.lit(0))})
-        .withColumn("depleted", left < F.col("word_chars") * F.lit(1 - max_common_share))
+        cut.withColumns({
+            "n_removed_lines": (F.col("__lines") - F.size(_written_lines(left))).cast("long"),
+            "base_failed": base_failed,
+            "depleted": F.length(_without(left, BLANKS)) < F.col("word_chars") * F.lit(1 - max_common_share),
+        })
         .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
-        .drop("__text", "__lines", "__chars")
+        .drop("__lines")
     )

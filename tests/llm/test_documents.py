@@ -48,6 +48,17 @@ def test_common_lines_deplete_a_document(spark):
     # Copies of one text do not make its own lines common.
     assert {r.doc_id for r in found.where("depleted").collect()} == set(range(30))
     assert {r.doc_id: r.n_removed_lines for r in found.collect()} == {i: 10 if i < 30 else 0 for i, _, _ in rows}
+    # The rules hand on the texts that are left.
+    assert {r.doc_id: r.text for r in found.collect()} == {i: make_text(1000 + i, 20) if i < 30 else text for i, text, _ in rows}
+
+
+def test_common_lines_of_many_hosts_are_removed_alike(spark, monkeypatch):
+    rows = [(i, f"menu of {i % 3}\n \n{make_text(i, 60)}\nMenu  of {i % 3}", f"host{i % 3}" if i % 3 else None) for i in range(90)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for most in (quality_rules.BROADCAST_LINES, 0):
+        monkeypatch.setattr(quality_rules, "BROADCAST_LINES", most)
+        found = quality_rules.apply_quality_rules(frame).collect()
+        assert {r.doc_id: (r.text, r.n_removed_lines, r.kept) for r in found} == {i: (f" \n{make_text(i, 60)}", 2, True) for i, _, _ in rows}
 
 
 def test_common_lines_are_removed(spark, documents, nothing):
