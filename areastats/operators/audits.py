@@ -7,14 +7,23 @@ and count them without failing.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import combinations
+from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastats.functions.text import ascii_fold, differs_ignore_case
-from areastats.session import stored
+from areastats.session import ship_package, stored
+
+#: Column sets are counted in blocks of about so many rows; no group of equal rows in a block is larger.
+ROWS_PER_BLOCK = 200_000
+#: Stands for the size of a set's largest group among its dependents.
+LARGEST = -1
 
 
 def audit_dependency(df: DataFrame, key: str, value: str, alias: str | None = None) -> DataFrame:
@@ -46,14 +55,118 @@ def _violations(hashed: DataFrame, pairs: Sequence[tuple[tuple[int, ...], int]])
         p["pair"].alias("pair"), F.xxhash64(F.transform(p["columns"], lambda i: F.get("h", i))).alias("key"),
         F.get("h", p["dependent"]).alias("value"),
     ))
-    kept = (
-        hashed.select(F.inline(entries)).groupBy("pair", "key", "value").count()
-        .groupBy("pair", "key").agg(F.max("count").alias("kept")).groupBy("pair").agg(F.sum("kept").alias("kept"))
+    broken = (
+        hashed.select(F.array(*hashed.columns).alias("h")).select(F.inline(entries)).groupBy("pair", "key", "value").count()
+        .groupBy("pair", "key").agg((F.sum("count") - F.max("count")).alias("broken")).groupBy("pair").agg(F.sum("broken").alias("broken"))
     )
-    found = {row.pair: row.kept for row in kept.collect()}
+    found = {row.pair: row.broken for row in broken.collect()}
     return [found[i] for i in range(len(pairs))]
 
 
+def _repeated(key: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The groups of two or more rows, numbered from 0, and their rows: a row alone breaks no rule."""
+    _, group, size = np.unique(key, return_inverse=True, return_counts=True)
+    several = size > 1
+    kept = several[group]
+    return (np.cumsum(several) - 1)[group[kept]], rows[kept]
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+
+
+def _broken(key: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each row of ``values`` how many entries differ from the most frequent one of their group."""
+    groups, size = int(key.max()) + 1, int(values.max()) + 1
+    pairs = np.sort((np.arange(len(values))[:, None] * groups + key) * size + values, axis=1).ravel()
+    first = _starts(pairs)
+    counts = np.diff(first, append=len(pairs))
+    group = pairs[first] // size
+    start = _starts(group)
+    kept = np.bincount(group[start] // groups, np.maximum.reduceat(counts, start), len(values))
+    return len(key) - kept.astype("int64")
+
+
+def _count_sets(sets: dict[tuple[int, ...], set[int]], codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(number of the set in order, dependent, violations) where there are any; for dependent ``LARGEST`` the rows of the set's largest group."""
+    sizes = codes.max(axis=1) + 1
+    # Groups by the first 0, 1, 2... columns of the current set; the next set in order shares most of them.
+    groups = [(np.zeros(codes.shape[1], "int64"), np.arange(codes.shape[1]))]
+    last: tuple[int, ...] = ()
+    for number, columns in enumerate(sorted(sets)):
+        shared = len(commonprefix([last, columns]))
+        del groups[shared + 1:]
+        for c in columns[shared:]:
+            key, rows = groups[-1]
+            groups.append(_repeated(key * sizes[c] + codes[c, rows], rows) if len(rows) else (key, rows))
+        last = columns
+        key, rows = groups[-1]
+        if LARGEST in sets[columns]:
+            yield number, LARGEST, int(np.bincount(key).max()) if len(key) else 1
+        dependents = sorted(sets[columns] - {LARGEST})
+        if len(key) and dependents:
+            broken = _broken(key, codes[np.ix_(dependents, rows)])
+            yield from ((number, d, n) for d, n in zip(dependents, broken.tolist()) if n)
+
+
+def _count_block(by: dict[int, dict[tuple[int, ...], set[int]]], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What ``_count_sets`` finds in the rows of one block, for the sets of each way of dealing."""
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    *columns, ways = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    found = []
+    for way, sets in by.items():
+        rows = np.flatnonzero(ways == way)
+        if len(rows):
+            codes = np.stack([np.unique(column[rows], return_inverse=True)[1] for column in columns])
+            found += [(way, *counted) for counted in _count_sets(sets, codes)]
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(x, "int64") for x in zip(*found)], ["way", "set", "dependent", "n"])
+
+
+class _Blocks:
+    """The rows dealt out in blocks by the values of some columns, each way kept for the next sets."""
+
+    def __init__(self, hashed: DataFrame, n: int) -> None:
+        self.hashed, self.n = hashed, n
+        self.ways: list[tuple[int, ...]] = []
+        #: Rows dealt out, with the numbers of the ways they were dealt.
+        self.dealt: list[tuple[range, DataFrame]] = []
+
+    def _deal(self, ways: list[tuple[int, ...]]) -> None:
+        first = len(self.ways)
+        self.ways += ways
+        # No columns: rows lie anywhere.
+        keys = [F.xxhash64(*map(str, way)) if way else F.col("row") for way in ways]
+        copies = F.inline(F.array(*[F.struct(F.lit(first + i).cast("long").alias("way"), key.alias("key")) for i, key in enumerate(keys)]))
+        parts = max(2 * self.hashed.sparkSession.sparkContext.defaultParallelism, len(ways) * self.n // ROWS_PER_BLOCK)
+        rows = self.hashed.withColumn("row", F.monotonically_increasing_id()).select(*self.hashed.columns, copies)
+        self.dealt.append((range(first, len(self.ways)), rows.repartition(parts, "way", "key").drop("key").persist()))
+
+    def count(self, by: dict[tuple[int, ...], dict[tuple[int, ...], set[int]]]) -> dict[tuple[tuple[int, ...], int], int]:
+        """Sums over all blocks of what ``_count_sets`` finds, for sets listed by the columns that deal out the rows.
+
+        Violations are exact if those columns belong to the set, as equal rows then meet in one block; else the sum is
+        a lower bound.  The sum of the largest groups is an upper bound of the largest.  What is missing is 0.
+        """
+        if new := [way for way in by if way not in self.ways]:
+            self._deal(new)
+        found = []
+        for numbers, rows in self.dealt:
+            if wanted := {i: by[self.ways[i]] for i in numbers if self.ways[i] in by}:
+                found.append(rows.mapInArrow(partial(_count_block, wanted), "way long, set long, dependent long, n long"))
+        if not found:
+            return {}
+        ordered = {self.ways.index(way): sorted(sets) for way, sets in by.items()}
+        sums = reduce(DataFrame.union, found).groupBy("way", "set", "dependent").agg(F.sum("n").alias("n")).collect()
+        return {(ordered[r.way][r.set], r.dependent): r.n for r in sums}
+
+    def release(self) -> None:
+        for _, rows in self.dealt:
+            rows.unpersist()
+
+
 def column_dependencies(df: DataFrame, max_share: float = 0.05, pairs_per_job: int = 2_000) -> DataFrame:
     """Which columns determine which others, when up to ``max_share`` of the rows may break the rule.
 
@@ -65,26 +178,65 @@ def column_dependencies(df: DataFrame, max_share: float = 0.05, pairs_per_job: i
     Sets grow by one column at a time.  A set is only counted for a column that
     none of its subsets determines, so known rules are never looked at again.
     What comes to the driver depends on the number of columns alone.
+
+    Most sets hold a few columns whose values spread the rows well.  Rows dealt
+    out by these are counted block by block, without a shuffle for each set.
+    Other sets have a group too large for one block: violations within blocks
+    rule most of them out, and the rest are counted by a shuffle.
     """
     names = sorted(df.columns)
-    hashed = stored(df.select(F.array(*[F.xxhash64(F.col(c).isNull(), F.col(c)) for c in names]).alias("h")))
+    ship_package(df.sparkSession)
+    hashed = stored(df.select(*[F.xxhash64(F.col(c).isNull(), F.col(c)).alias(str(i)) for i, c in enumerate(names)]))
     n = hashed.count()
+    blocks = _Blocks(hashed, n)
     rules: list[tuple[list[str], str, int]] = []
-    # Sets of the last size that don't determine a column.
-    failing: dict[int, set[tuple[int, ...]]] = {}
-    asked: list[tuple[tuple[int, ...], int]] = [((), d) for d in range(len(names))] if n else []
-    while asked:
-        kept = [k for start in range(0, len(asked), pairs_per_job) for k in _violations(hashed, asked[start: start + pairs_per_job])]
-        failing = {d: set() for d in range(len(names))}
-        for (columns, dependent), rows in zip(asked, kept):
-            if n - rows <= max_share * n:
-                rules.append(([names[i] for i in columns], names[dependent], n - rows))
-            else:
-                failing[dependent].add(columns)
-        asked = [(columns, d) for d, sets in failing.items() for columns in _one_larger(sets, set(range(len(names))) - {d})]
+    # Sets that spread the rows, with a bound of their largest group.
+    spread: dict[tuple[int, ...], int] = {}
+    asked: dict[tuple[int, ...], set[int]] = {(): set(range(len(names)))} if n else {}
+    try:
+        while asked:
+            ways = {columns: _best_spread(columns, spread) for columns in asked}
+            unknown = {s: asked[s] | {LARGEST} for s, way in ways.items() if way is None}
+            bounds = blocks.count({(): unknown} if unknown else {})
+            spread |= {s: bounds[s, LARGEST] for s in unknown if bounds[s, LARGEST] <= min(n // 8, ROWS_PER_BLOCK)}
+            by: dict[tuple[int, ...], dict[tuple[int, ...], set[int]]] = {}
+            # Violations of what may be a rule, and the pairs that only a shuffle can count.
+            exact: dict[tuple[tuple[int, ...], int], int] = {}
+            left = []
+            for columns, dependents in asked.items():
+                possible = {d for d in dependents if bounds.get((columns, d), 0) <= max_share * n}
+                way = ways[columns] or (columns if columns in spread else None)
+                if way and possible:
+                    by.setdefault(way, {})[columns] = possible
+                    exact |= {(columns, d): 0 for d in possible}
+                elif possible:
+                    left += [(columns, d) for d in sorted(possible)]
+            exact |= blocks.count(by)
+            for start in range(0, len(left), pairs_per_job):
+                some = left[start: start + pairs_per_job]
+                exact |= zip(some, _violations(hashed, some))
+            # Sets of this size that don't determine a column.
+            failing: dict[int, set[tuple[int, ...]]] = {d: set() for d in range(len(names))}
+            for columns, dependents in asked.items():
+                for d in dependents:
+                    if exact.get((columns, d), n) <= max_share * n:
+                        rules.append(([names[i] for i in columns], names[d], exact[columns, d]))
+                    else:
+                        failing[d].add(columns)
+            asked = {}
+            for d, sets in failing.items():
+                for columns in _one_larger(sets, set(range(len(names))) - {d}):
+                    asked.setdefault(columns, set()).add(d)
+    finally:
+        blocks.release()
     return df.sparkSession.createDataFrame(rules, "determinant array<string>, dependent string, violations long")
 
 
+def _best_spread(columns: tuple[int, ...], spread: dict[tuple[int, ...], int]) -> tuple[int, ...] | None:
+    """The part of ``columns`` that spreads the rows best, if any does."""
+    return min((s for s in spread if set(s) <= set(columns)), key=lambda s: (spread[s], s), default=None)
+
+
 def _one_larger(sets: set[tuple[int, ...]], columns: Iterable[int]) -> list[tuple[int, ...]]:
     """The sets of one more column of which all subsets of the old size are among ``sets``."""
     larger = ((*s, c) for s in sets for c in columns if not s or c > s[-1])
