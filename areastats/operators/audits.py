library_column_dependencies: skip column sets that smaller sets already rule out

Symptom: Finding column dependencies read and grouped every block of rows again for thousands of column sets whose answer was already known.
Evidence: Over 60,000 registry rows, 43,000 pairs of a column set and a dependent were counted; three quarters of the CPU time went into that counting.
Fix: Violations counted for smaller sets give a lower bound for larger ones; pairs whose bound exceeds the limit fail without being counted.
Effect: at 1 GB of input CPU 1917 -> 1040 s, shuffle 1.07 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 7.02 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 16798 -> 11240 s, shuffle 20.03 -> 19.05 GB, spill 11.99 -> 10.07 GB, read 131.38 -> 127.08 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 1678 -> 1141 MB; with hot keys, at 1 GB of input CPU 2023 -> 1400 s, shuffle 1.58 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 9.50 -> 9.30 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -167,6 +167,43 @@ class _Blocks:
             rows.unpersist()
 
 
+class _KnownViolations:
+    """Bounds for the violations of larger sets, from those counted for smaller ones."""
+
+    def __init__(self, n: int) -> None:
+        self.n = n
+        self.least: dict[tuple[tuple[int, ...], int], int] = {}
+        self.most: dict[tuple[tuple[int, ...], int], int] = {}
+
+    def add(self, least: dict[tuple[tuple[int, ...], int], int], exact: dict[tuple[tuple[int, ...], int], int]) -> None:
+        self.least |= least | exact
+        self.most |= exact
+
+    def at_least(self, columns: tuple[int, ...], dependent: int) -> int:
+        """For every column c of the set: violations of the rest for the dependent, less those of the rest for c.
+
+        Once the rows are gone that keep the rest from determining c, and c with the rest from determining
+        the dependent, the rest alone determines the dependent.
+        """
+        pair = columns, dependent
+        if pair not in self.least:
+            rests = _one_smaller(columns)
+            self.least[pair] = max([0, *(self.least.get((rest, dependent), 0) - self.at_most(rest, c) for rest, c in rests)])
+        return self.least[pair]
+
+    def at_most(self, columns: tuple[int, ...], dependent: int) -> int:
+        """A column more never adds violations."""
+        pair = columns, dependent
+        if pair not in self.most:
+            self.most[pair] = min([self.n, *(self.at_most(rest, dependent) for rest, _ in _one_smaller(columns))])
+        return self.most[pair]
+
+
+def _one_smaller(columns: tuple[int, ...]) -> list[tuple[tuple[int, ...], int]]:
+    """Each column of the set, after the set without it."""
+    return [(columns[:i] + columns[i + 1:], c) for i, c in enumerate(columns)]
+
+
 def column_dependencies(df: DataFrame, max_share: float = 0.05, pairs_per_job: int = 2_000) -> DataFrame:
     """Which columns determine which others, when up to ``max_share`` of the rows may break the rule.
 
@@ -176,7 +213,8 @@ def column_dependencies(df: DataFrame, max_share: float = 0.05, pairs_per_job: i
     NULL equals NULL; values are compared by their 64-bit hashes.
 
     Sets grow by one column at a time.  A set is only counted for a column that
-    none of its subsets determines, so known rules are never looked at again.
+    none of its subsets determines, so known rules are never looked at again,
+    and only if the violations of its subsets leave it a chance.
     What comes to the driver depends on the number of columns alone.
 
     Most sets hold a few columns whose values spread the rows well.  Rows dealt
@@ -189,22 +227,26 @@ def column_dependencies(df: DataFrame, max_share: float = 0.05, pairs_per_job: i
     hashed = stored(df.select(*[F.xxhash64(F.col(c).isNull(), F.col(c)).alias(str(i)) for i, c in enumerate(names)]))
     n = hashed.count()
     blocks = _Blocks(hashed, n)
+    allowed = max_share * n
     rules: list[tuple[list[str], str, int]] = []
     # Sets that spread the rows, with a bound of their largest group.
     spread: dict[tuple[int, ...], int] = {}
+    known = _KnownViolations(n)
     asked: dict[tuple[int, ...], set[int]] = {(): set(range(len(names)))} if n else {}
     try:
         while asked:
+            # Smaller sets already tell that the other pairs have too many violations.
+            undecided = {s: {d for d in dependents if known.at_least(s, d) <= allowed} for s, dependents in asked.items()}
             ways = {columns: _best_spread(columns, spread) for columns in asked}
-            unknown = {s: asked[s] | {LARGEST} for s, way in ways.items() if way is None}
+            unknown = {s: undecided[s] | {LARGEST} for s, way in ways.items() if way is None}
             bounds = blocks.count({(): unknown} if unknown else {})
             spread |= {s: bounds[s, LARGEST] for s in unknown if bounds[s, LARGEST] <= min(n // 8, ROWS_PER_BLOCK)}
             by: dict[tuple[int, ...], dict[tuple[int, ...], set[int]]] = {}
             # Violations of what may be a rule, and the pairs that only a shuffle can count.
             exact: dict[tuple[tuple[int, ...], int], int] = {}
             left = []
-            for columns, dependents in asked.items():
-                possible = {d for d in dependents if bounds.get((columns, d), 0) <= max_share * n}
+            for columns, dependents in undecided.items():
+                possible = {d for d in dependents if bounds.get((columns, d), 0) <= allowed}
                 way = ways[columns] or (columns if columns in spread else None)
                 if way and possible:
                     by.setdefault(way, {})[columns] = possible
@@ -215,11 +257,12 @@ def column_dependencies(df: DataFrame, max_share: float = 0.05, pairs_per_job: i
             for start in range(0, len(left), pairs_per_job):
                 some = left[start: start + pairs_per_job]
                 exact |= zip(some, _violations(hashed, some))
+            known.add(bounds, exact)
             # Sets of this size that don't determine a column.
             failing: dict[int, set[tuple[int, ...]]] = {d: set() for d in range(len(names))}
             for columns, dependents in asked.items():
                 for d in dependents:
-                    if exact.get((columns, d), n) <= max_share * n:
+                    if exact.get((columns, d), n) <= allowed:
                         rules.append(([names[i] for i in columns], names[d], exact[columns, d]))
                     else:
                         failing[d].add(columns)
