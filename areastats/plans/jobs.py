recovered_area_analysis: repair registries without shuffling and storing them twice

Symptom: Giving registry rows their recovered department code shuffled every column of both registries and stored a second copy of them, and the departments were built twice.
Evidence: With 2.2 million school rows, the join by record wrote 223 of the 352 MB that the whole job shuffled.
Fix: The code found depends only on a row's names and old code, so rows look it up in a table of those, broadcast only after a count shows that it is small; the second analysis takes the departments that the first one built.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1120 -> 896 s, shuffle 3.67 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.66 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4231 -> 3242 s, shuffle 21.62 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 20.87 -> 21.92 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1116 -> 956 s, shuffle 3.67 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.65 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -57,17 +57,19 @@ def _row_counts(spark: SparkSession, written: Mapping[str, str], name_col: str)
 
 
 def build_model_tables(
-    spark: SparkSession, inputs: Inputs, out_dir: str, rules: Rules = DEFAULT_RULES, counted: Inputs | None = None
+    spark: SparkSession, inputs: Inputs, out_dir: str, rules: Rules = DEFAULT_RULES, counted: Inputs | None = None,
+    departments: DataFrame | None = None,
 ) -> tuple[DataFrame, Model]:
     """Write the six model tables; return (table, rows) and the stored model.
 
     The department dimension is written first; the other tables are
     independent of each other and are written side by side.  ``counted`` may
-    give other registries for the schools and libraries.
+    give other registries for the schools and libraries, and ``departments``
+    the dimension of ``inputs`` if it is built already.
     """
     model = build_model(spark, inputs, rules, store_dimension=False, counted=counted)
     written = {name: f"{out_dir}/{name}" for name in Model.NAMES}
-    departments = write_table(model.departments, written["departments"])
+    departments = write_table(model.departments if departments is None else departments, written["departments"])
     tables = {"departments": broadcast_if_bounded(departments, rules.dimension_broadcast_rows)}
     rest = {name: (getattr(model, name), written[name]) for name in Model.NAMES if name != "departments"}
     tables.update(write_tables(rest))
@@ -101,14 +103,15 @@ def registry_quality_report(
 
 
 def area_analysis_run(
-    spark: SparkSession, inputs: Inputs, out_dir: str, rules: Rules = DEFAULT_RULES, counted: Inputs | None = None
+    spark: SparkSession, inputs: Inputs, out_dir: str, rules: Rules = DEFAULT_RULES, counted: Inputs | None = None,
+    departments: DataFrame | None = None,
 ) -> DataFrame:
     """Model tables, audits and the eight reports, each written once; (output, rows) per output.
 
     Reports that build on another report (points from schools by level, rates
     from coverage) read that report as written.
     """
-    _, model = build_model_tables(spark, inputs, f"{out_dir}/model", rules, counted)
+    _, model = build_model_tables(spark, inputs, f"{out_dir}/model", rules, counted, departments)
     written = {name: f"{out_dir}/model/{name}" for name in Model.NAMES}
     _, audit_paths = registry_quality_report(spark, counted or inputs, f"{out_dir}/audits", model, rules)
     written.update(audit_paths)
@@ -148,15 +151,16 @@ def recovered_area_analysis(spark: SparkSession, inputs: Inputs, out_dir: str, r
     given = build_model(spark, inputs, rules)
     before = stored(reports.coverage(given, rules, ordered=False))
     recovered = stored(matching.recover_department_codes(inputs.library_registry, inputs.school_registry, given.departments))
+    codes = broadcast_if_bounded(stored(matching.codes_by_name(recovered)), rules.dimension_broadcast_rows)
     repaired, changed = {}, []
     for source, name, record_id in (("school", "school_registry", "school_id"), ("library", "library_registry", "row_no")):
-        rows = stored(matching.with_recovered_codes(getattr(inputs, name), record_id, recovered.where(F.col("source") == source)))
+        rows = matching.with_recovered_codes(getattr(inputs, name), codes)
         repaired[name] = write_table(rows.drop("old_department_id"), f"{out_dir}/{name}")
         changed.append(rows.where("NOT old_department_id <=> department_id").select(
             F.lit(source).alias("source"), F.col(record_id).alias("record_id"), "old_department_id", "department_id"
         ))
     write_table(changed[0].unionByName(changed[1]), f"{out_dir}/changed_rows")
-    area_analysis_run(spark, inputs, f"{out_dir}/run", rules, replace(inputs, **repaired))
+    area_analysis_run(spark, inputs, f"{out_dir}/run", rules, replace(inputs, **repaired), given.departments)
     after = spark.read.parquet(f"{out_dir}/run/reports/coverage").select("department_id", "schools", "libraries")
     old = [F.col(c).alias(f"{c}_before") for c in ("schools", "libraries")]
     return stored(before.select("province", "department_id", "department", "population", *old).join(after, "department_id").select(

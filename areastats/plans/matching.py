@@ -139,14 +139,22 @@ def libraries_sharing_contacts(library_registry: DataFrame) -> DataFrame:
     )
 
 
-def with_recovered_codes(registry: DataFrame, record_id: str, recovered: DataFrame) -> DataFrame:
-    """``registry`` with the department codes that ``recover_department_codes`` found for its rows, and ``old_department_id``."""
-    same = {"record_id": record_id, "province": "province", "department": "department", "registry_code": "department_id"}
-    found = recovered.where("status = 'matched'").select(
-        *[F.col(c).alias(f"found_{c}") for c in same], F.col("department_id").alias("found_code")
-    )
-    condition = reduce(and_, [registry[own].eqNullSafe(found[f"found_{c}"]) for c, own in same.items()])
-    return registry.join(found, condition, "left").select(
+def codes_by_name(recovered: DataFrame) -> DataFrame:
+    """The code that ``recover_department_codes`` found for each combination of names and registry code.
+
+    The code found depends on nothing else, so this table grows with the number
+    of spellings, not with the registries.
+    """
+    return recovered.where("status = 'matched'").select(
+        *[F.col(c).alias(f"found_{c}") for c in ("province", "department", "registry_code")], F.col("department_id").alias("found_code")
+    ).distinct()
+
+
+def with_recovered_codes(registry: DataFrame, codes: DataFrame) -> DataFrame:
+    """``registry`` with the department codes that ``codes_by_name`` has for its rows, and ``old_department_id``."""
+    same = {"province": "province", "department": "department", "registry_code": "department_id"}
+    condition = reduce(and_, [registry[own].eqNullSafe(codes[f"found_{c}"]) for c, own in same.items()])
+    return registry.join(codes, condition, "left").select(
         *[F.coalesce("found_code", c).alias(c) if c == "department_id" else registry[c] for c in registry.columns],
         registry["department_id"].alias("old_department_id"),
     )

@@ -40,6 +40,34 @@ def test_codes_are_recovered_from_names(spark):
     ]
 
 
+def test_recovered_codes_reach_every_row_without_moving_the_registry(spark):
+    from areastats.operators.relational import broadcast_if_bounded
+    from areastats.plans.matching import codes_by_name, with_recovered_codes
+    from areastats.session import stored
+
+    libraries = spark.createDataFrame(
+        [(1, 6, "Sur", 6007, "Azul")], "row_no long, province_id long, province string, department_id long, department string"
+    )
+    # Repeated rows, known codes, an unknown one, and missing ids and names.
+    rows = [
+        (9, "sur", None, "AZUL"), (9, "sur", None, "AZUL"), (None, "Sur", 999, "azul"), (7, "Sur", 6014, "azul"),
+        (6, "Sur", 999, None), (None, None, None, None), (5, "Sur", None, "Lejos"),
+    ]
+    schools = spark.createDataFrame(rows, "school_id long, province string, department_id long, department string")
+    departments = spark.createDataFrame(
+        [(6007, "Azul", 6), (6014, "Nandu", 6)], "department_id long, department string, province_id long"
+    )
+    codes = stored(codes_by_name(stored(recover_department_codes(libraries, schools, departments))))
+    assert codes.count() == 2
+    repaired = with_recovered_codes(schools, broadcast_if_bounded(codes, 10))
+    found = {(r.school_id, r.province, r.old_department_id, r.department): r.department_id for r in repaired.collect()}
+    assert repaired.count() == len(rows) and set(found) == set(rows)
+    assert all(code == (6007 if row in (rows[0], rows[2]) else row[2]) for row, code in found.items())
+    # All columns of the registry would go through the shuffle of a join by record.
+    plan = repaired._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_contacts_link_rows_in_groups(spark):
     from areastats.plans.matching import libraries_sharing_contacts
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from areastats import queries
+from areastats.plans import model
 from areastats.plans.reports import library_supply_model
 from areastats.plans.rules import DEFAULT_RULES
 from areastats.session import output_dir
@@ -38,8 +39,12 @@ def test_future_demand_counts_those_who_grow_into_the_ages(spark, sf0001):
         assert r.schools_needed == (r.schools * r.future_population / r.population if r.population else None)
 
 
-def test_recovered_codes_add_to_the_counts(spark, sf0001):
+def test_recovered_codes_add_to_the_counts(spark, sf0001, monkeypatch):
+    build, built = model.build_departments, []
+    monkeypatch.setattr(model, "build_departments", lambda *given: built.append(1) or build(*given))
     rows = queries.recovered_area_analysis(spark, sf0001).collect()
+    # Both analyses share the areas, which come from the census and the given schools.
+    assert len(built) == 1
     before = {r.department_id: r for r in queries.coverage(spark, sf0001).collect()}
     assert len(rows) == len(before)
     assert all((r.schools_before, r.libraries_before) == (before[r.department_id].schools, before[r.department_id].libraries) for r in rows)
